@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-_PID, _POS = "__ml_pid", "__ml_pos"
+_PID, _POS = "__ml_pid", "__ml_localpos"
 
 
 def _order(cols):

@@ -6,11 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..constants import HOSPITAL_A, HOSPITAL_B
 from ..functions import unified_id
 from ..operators import cleanse, derive
 from ..operators.versions import KEY, current_versions
-from ..runtime import observe_rows_by
+from ..runtime import log_counts_by
 from ..sources import landing
 
 DATE_COLUMNS = ("ServiceDate", "VisitDate", "PaidDate", "InsertDate", "ModifiedDate")
@@ -21,7 +20,8 @@ def _with_patient_key(df: DataFrame) -> DataFrame:
 
 
 def transaction_extract(spark: SparkSession, data_dir: str, lo: dt.date | None = None,
-                        hi: dt.date | None = None, date_col: str = "ServiceDate") -> DataFrame:
+                        hi: dt.date | None = None, date_col: str = "ServiceDate",
+                        log_counts: bool = False) -> DataFrame:
     """Current version of every transaction of both hospitals, with ``source`` and
     ``unified_patient_id``.
 
@@ -29,7 +29,8 @@ def transaction_extract(spark: SparkSession, data_dir: str, lo: dt.date | None =
     in ``[lo, hi]`` are returned. The range is pushed into the scans: rows in
     range are read with the filter, and rows out of range are read only for
     the keys that have a row in range (a semi join), because a later version
-    out of range must still replace an earlier one in range.
+    out of range must still replace an earlier one in range. ``log_counts``
+    logs the rows read per hospital.
     """
     if lo is None or hi is None:
         df = current_versions(landing.raw_transactions(spark, data_dir))
@@ -43,9 +44,9 @@ def transaction_extract(spark: SparkSession, data_dir: str, lo: dt.date | None =
         keys = inside.select(*KEY).distinct()
         candidates = inside.unionByName(outside.join(keys, KEY, "left_semi"))
         df = current_versions(candidates).where(in_range)
-    df = _with_patient_key(df)
-    df, _ = observe_rows_by(df, "transaction_extract", "source", [HOSPITAL_A, HOSPITAL_B])
-    return df
+    if log_counts:
+        log_counts_by(landing.raw_transactions(spark, data_dir).select("source"), "transaction_extract read")
+    return _with_patient_key(df)
 
 
 def transform_transactions(df: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def transaction_extract_date_range(spark: SparkSession, data_dir: str, lo: dt.da
                                    hi: dt.date | None = dt.date(2023, 6, 30),
                                    date_col: str = "ServiceDate") -> DataFrame:
     """Current transactions whose ``date_col`` falls in ``[lo, hi]`` (both included)."""
-    return transaction_extract(spark, data_dir, lo, hi, date_col)
+    return transaction_extract(spark, data_dir, lo, hi, date_col, log_counts=True)
 
 
 def unified_patient_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_patients_snapshot(spark: SparkSession, data_dir: str, batch: dt.date | None = None) -> DataFrame:
     """Patient dimension of one cleaned snapshot, without history."""
     from .patients import patient_transform
-    return dims.dim_patients_snapshot(patient_transform(spark, data_dir, batch))
+    return dims.dim_patients_snapshot(patient_transform(spark, data_dir, batch, log_removed=False))
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str, start: int = 0) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger("medledger")
 
@@ -88,31 +88,16 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
-def observe_rows(df: DataFrame, stage: str, by: str | None = None) -> tuple[DataFrame, Observation]:
-    """Attach a row-count observation to ``df``; its values are ready after the first action.
+def log_counts_by(df: DataFrame, stage: str, column: str = "source") -> dict:
+    """Log the row count per value of ``column`` (one small aggregate job) and return it.
 
-    With ``by``, one count per distinct value of that column is not possible
-    in an observation, so ``by`` must be a low-cardinality column whose values
-    are passed as ``values`` through :func:`observe_rows_by`.
+    Meant for the read side of an extract, where the counts come from a
+    pruned scan. ``DataFrame.observe`` is not used: a session that has
+    observed a frame can no longer ship Spark ML models to executors.
     """
-    obs = Observation(stage)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
-def observe_rows_by(df: DataFrame, stage: str, column: str, values: list[str]) -> tuple[DataFrame, Observation]:
-    """Attach per-value row counts (e.g. per source) to ``df`` as one observation."""
-    obs = Observation(stage)
-    metrics = [F.count(F.lit(1)).alias("rows")] + [
-        F.count_if(F.col(column) == F.lit(v)).alias(v) for v in values
-    ]
-    return df.observe(obs, *metrics), obs
-
-
-def log_observation(obs: Observation) -> dict:
-    """Log an observation's values (call after an action on the observed frame)."""
-    values = obs.get
-    log.info("rows %s: %s", obs._name, values)
-    return values
+    counts = {r[0]: r[1] for r in df.groupBy(column).count().collect()}
+    log.info("rows %s: %s", stage, counts)
+    return counts
 
 
 def env_flag(name: str) -> bool:

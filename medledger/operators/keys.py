@@ -26,19 +26,23 @@ def _order(cols):
     return out
 
 
-def dense_keys(df: DataFrame, order_by: list, key_col: str, start=0,
-               partitions: int | None = None, small: bool = False) -> DataFrame:
+def dense_keys(df: DataFrame, order_by: list, key_col: str, start: int = 0,
+               partitions: int | None = None, small: bool = False, materialize: bool = True) -> DataFrame:
     """Number rows ``start+1 .. start+n`` in ``order_by`` order (ascending, nulls last).
 
-    ``start`` is an int or a one-row DataFrame column expression given as a
-    Python int. With unique order columns the numbering does not depend on how
-    the data is partitioned. ``small=True`` uses a single-task window, meant
-    only for tables whose size is bounded by design (dates, codes, providers).
+    With unique order columns the numbering does not depend on how the data
+    is partitioned. Range partitioning reads its input more than once
+    (sampling for the bounds, then the shuffle); ``materialize`` checkpoints
+    the input first, so an expensive upstream plan runs once and every pass
+    sees the same rows. ``small=True`` uses a single-task window, meant only
+    for tables whose size is bounded by design (dates, codes, providers).
     """
     order = _order(order_by)
     if small:
         w = Window.orderBy(*order)
         return df.withColumn(key_col, (F.row_number().over(w) + F.lit(start)).cast("long"))
+    if materialize:
+        df = df.checkpoint()
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)

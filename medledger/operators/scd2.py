@@ -124,7 +124,10 @@ def merge_history(history: DataFrame | None, batch: DataFrame, as_of: dt.date,
     b_cols = {c: F.col(c) for c in TRACKED_COLUMNS}
     has_current = F.col("__ml_ver").isNotNull()
     j = j.withColumn("__ml_changed", has_current & _changed(b_cols, h_cols))
-    j = j.where(~has_current | F.col("__ml_changed"))
+    # New and changed rows feed three branches (keys to close, numbering, new
+    # versions); checkpointing them once keeps the batch from being cleaned
+    # three times and cuts the lineage at the merge.
+    j = j.where(~has_current | F.col("__ml_changed")).drop("__ml_h").checkpoint()
 
     changed_keys = j.where(F.col("__ml_changed")).select(_K).distinct()
     start = max_key(history, "patient_sk")

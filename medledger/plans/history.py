@@ -83,8 +83,9 @@ def scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_replay_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full history after applying every snapshot in date order."""
-    return replay(spark, data_dir, workspace(spark, "scd2-replay"))
+    """Full history after applying every snapshot in date order (written after each
+    snapshot; a session reuses the stored result for the same input)."""
+    return full_history(spark, data_dir)
 
 
 def scd2_rerun_last_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,9 @@ log = logging.getLogger("medledger")
 
 # One CSV field after a separating comma: a quoted field (doubled quotes
 # inside) or a run of anything but commas. Lines get a leading comma so every
-# field, the first included, follows one.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# field, the first included, follows one. Possessive quantifiers keep the
+# regex engine from backtracking through long quoted notes.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 # Hospital per file name: the first rule whose text the lower-cased name
 # contains wins; no match gives null.

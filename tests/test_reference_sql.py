@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from medledger.plans import approximate, claims, history, patients, reports, transactions, warehouse
+from medledger.plans import (approximate, claims, history, incremental, matching, models, patients, reports,
+                             transactions, warehouse)
 from medledger.plans.sql import all_sql
 
 from .compare import assert_same_rows, duck
 
 JOBS = {}
-for module in (approximate, claims, history, patients, reports, transactions, warehouse):
+for module in (approximate, claims, history, incremental, matching, models, patients, reports, transactions,
+               warehouse):
     for name in dir(module):
         fn = getattr(module, name)
         if callable(fn) and getattr(fn, "__module__", None) == module.__name__:
@@ -18,13 +20,6 @@ for module in (approximate, claims, history, patients, reports, transactions, wa
 
 SQL = all_sql()
 
-# Joins across hospitals need the matching module.
-try:
-    from medledger.plans import matching
-    JOBS.update({n: getattr(matching, n) for n in dir(matching) if n in SQL})
-except ImportError:
-    pass
-
 
 @pytest.fixture(scope="module")
 def con(sf001):

@@ -35,7 +35,9 @@ def write_version(df: DataFrame, table_dir: str, tag: str | None = None, writer=
 
     ``writer(df, path)`` does the write (default: plain Parquet).
     """
-    path = f"{table_dir.rstrip('/')}/v-{tag or uuid.uuid4().hex[:12]}"
+    suffix = uuid.uuid4().hex[:12]
+    # Always a new folder: a version is never written over the one being read.
+    path = f"{table_dir.rstrip('/')}/v-{tag}-{suffix}" if tag else f"{table_dir.rstrip('/')}/v-{suffix}"
     if writer is None:
         df.write.mode("overwrite").parquet(path)
     else:

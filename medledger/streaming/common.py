@@ -25,7 +25,7 @@ class VersionedTable:
 
     def last_batch(self) -> int:
         cur = current_version(self.spark, self.table_dir)
-        m = re.search(r"v-b(\d+)$", cur or "")
+        m = re.search(r"/v-b(\d+)-[0-9a-f]+$", cur or "")
         return int(m.group(1)) if m else -1
 
     def read(self) -> DataFrame | None:

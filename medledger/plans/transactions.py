@@ -19,34 +19,40 @@ def _with_patient_key(df: DataFrame) -> DataFrame:
     return df.withColumn("unified_patient_id", unified_id("source", "PatientID"))
 
 
+def current_in_range(read, lo: dt.date | None = None, hi: dt.date | None = None,
+                     date_col: str = "ServiceDate") -> DataFrame:
+    """Current versions from ``read(where)`` (every version, tagged with ``source``),
+    optionally only those whose ``date_col`` lies in ``[lo, hi]``.
+
+    With a range, rows in range are read with the filter (pushed to the
+    source), and rows out of range only for the keys that have a row in range
+    (a semi join): a later version out of range must still replace an
+    earlier one in range. Works for any source that pushes filters down,
+    Parquet and JDBC alike.
+    """
+    if lo is None or hi is None:
+        return _with_patient_key(current_versions(read(None)))
+    if date_col not in DATE_COLUMNS:
+        raise ValueError(f"date_col must be one of {DATE_COLUMNS}")
+    c = F.col(date_col)
+    in_range = c.between(F.lit(lo), F.lit(hi))
+    inside = read(in_range)
+    outside = read(c.isNull() | ~in_range)
+    keys = inside.select(*KEY).distinct()
+    candidates = inside.unionByName(outside.join(keys, KEY, "left_semi"))
+    return _with_patient_key(current_versions(candidates).where(in_range))
+
+
 def transaction_extract(spark: SparkSession, data_dir: str, lo: dt.date | None = None,
                         hi: dt.date | None = None, date_col: str = "ServiceDate",
                         log_counts: bool = False) -> DataFrame:
     """Current version of every transaction of both hospitals, with ``source`` and
-    ``unified_patient_id``.
-
-    With both ``lo`` and ``hi``, only current versions whose ``date_col`` lies
-    in ``[lo, hi]`` are returned. The range is pushed into the scans: rows in
-    range are read with the filter, and rows out of range are read only for
-    the keys that have a row in range (a semi join), because a later version
-    out of range must still replace an earlier one in range. ``log_counts``
-    logs the rows read per hospital.
-    """
-    if lo is None or hi is None:
-        df = current_versions(landing.raw_transactions(spark, data_dir))
-    else:
-        if date_col not in DATE_COLUMNS:
-            raise ValueError(f"date_col must be one of {DATE_COLUMNS}")
-        c = F.col(date_col)
-        in_range = c.between(F.lit(lo), F.lit(hi))
-        inside = landing.raw_transactions(spark, data_dir, in_range)
-        outside = landing.raw_transactions(spark, data_dir, c.isNull() | ~in_range)
-        keys = inside.select(*KEY).distinct()
-        candidates = inside.unionByName(outside.join(keys, KEY, "left_semi"))
-        df = current_versions(candidates).where(in_range)
+    ``unified_patient_id``; with ``lo`` and ``hi``, only those whose ``date_col`` lies in
+    ``[lo, hi]`` (see :func:`current_in_range`). ``log_counts`` logs the rows read per
+    hospital."""
     if log_counts:
         log_counts_by(landing.raw_transactions(spark, data_dir).select("source"), "transaction_extract read")
-    return _with_patient_key(df)
+    return current_in_range(lambda where: landing.raw_transactions(spark, data_dir, where), lo, hi, date_col)
 
 
 def transform_transactions(df: DataFrame) -> DataFrame:

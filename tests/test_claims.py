@@ -78,3 +78,15 @@ def test_folder_reader_gives_the_same_lines(spark, lines, scratch):
     assert got == want
     report = {r["file_name"]: r["status"] for r in C.report_files(from_folder).collect()}
     assert report["archive/claims_hospital_a_0.csv"] == "ignored" and report["payors.csv"] == "skipped"
+
+
+def test_procedure_lookup_csv_round_trip(spark, sf0001, scratch):
+    from medledger.plans.warehouse import procedure_lookup_ingest
+    from medledger.sources.lookups import read_procedure_csv
+    src = spark.read.parquet(f"{sf0001}/cpt_codes.parquet")
+    src.withColumnsRenamed({"cpt_code": "CPT Codes", "description": "Procedure Code Descriptions"}) \
+        .write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False) \
+        .option("ignoreTrailingWhiteSpace", False).csv(f"{scratch}/cpt")
+    got = sorted(map(tuple, read_procedure_csv(spark, f"{scratch}/cpt").collect()), key=str)
+    want = sorted(map(tuple, procedure_lookup_ingest(spark, sf0001).collect()), key=str)
+    assert got == want

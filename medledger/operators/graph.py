@@ -7,7 +7,7 @@ entities, then each entity takes the smallest label of its values. Both steps
 are aggregations with partial (map-side) combining, so a value shared by a
 third of all entities costs no more than any other, and the lookup of a
 value's label uses a salted join for such hot values. Labels are
-checkpointed every round, which cuts the lineage and keeps a lost executor
+written to the checkpoint folder every round, which cuts the lineage and keeps a lost executor
 from replaying earlier rounds. Rounds stop when no label changes; their
 number is bounded by the longest chain of links.
 """
@@ -18,6 +18,7 @@ import logging
 
 from pyspark.sql import DataFrame, functions as F
 
+from ..runtime import materialize
 from .joins import lookup_join
 
 log = logging.getLogger("medledger")
@@ -31,15 +32,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "no
     Returns ``node, label``; a node without edges is its own component.
     """
     labels = nodes.select(F.col(node_col).alias("node")).distinct().withColumn("label", F.col("node"))
-    e = edges.select(F.col(node_col).alias("node"), F.col(attr_col).alias("attr")).distinct().checkpoint()
-    labels = labels.checkpoint()
+    e = materialize(edges.select(F.col(node_col).alias("node"), F.col(attr_col).alias("attr")).distinct(),
+                    "component-edges")
+    labels = materialize(labels, "component-labels")
     for rnd in range(1, max_rounds + 1):
         attr_label = e.join(labels, "node").groupBy("attr").agg(F.min("label").alias("attr_label"))
         reached = lookup_join(e, attr_label, "attr", "attr", how="inner")
         best = reached.groupBy("node").agg(F.min("attr_label").alias("reached"))
         new = (labels.join(best, "node", "left")
-               .select("node", F.least("label", F.coalesce("reached", "label")).alias("label"))
-               .checkpoint())
+               .select("node", F.least("label", F.coalesce("reached", "label")).alias("label")))
+        new = materialize(new, "component-labels")
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
         n_changed = changed.count()
         log.info("components round %d: %d labels changed", rnd, n_changed)

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from ..runtime import materialize as stored
+
 _PID, _POS = "__ml_pid", "__ml_localpos"
 
 
@@ -42,7 +44,7 @@ def dense_keys(df: DataFrame, order_by: list, key_col: str, start: int = 0,
         w = Window.orderBy(*order)
         return df.withColumn(key_col, (F.row_number().over(w) + F.lit(start)).cast("long"))
     if materialize:
-        df = df.checkpoint()
+        df = stored(df, "dense-keys-input")
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from ..runtime import materialize
 from .keys import dense_keys
 
 
@@ -20,7 +21,8 @@ def sorted_neighbourhood(df: DataFrame, id_col: str, key, window: int = 5) -> Da
     """Pairs ``(id_a, id_b)`` with ``id_a < id_b`` of records within ``window`` places of
     each other in ``key`` order; records with a null key take no part."""
     k = df.select(F.col(id_col).alias("__ml_id"), key.alias("__ml_bk")).where(F.col("__ml_bk").isNotNull())
-    ranked = dense_keys(k, ["__ml_bk", "__ml_id"], "__ml_pos").select("__ml_id", "__ml_pos").checkpoint()
+    ranked = materialize(dense_keys(k, ["__ml_bk", "__ml_id"], "__ml_pos").select("__ml_id", "__ml_pos"),
+                         "neighbourhood-positions")
     offsets = df.sparkSession.range(1, window + 1).withColumnRenamed("id", "__ml_d")
     shifted = ranked.crossJoin(F.broadcast(offsets)).select(
         F.col("__ml_id").alias("__ml_a"), (F.col("__ml_pos") + F.col("__ml_d")).alias("__ml_pos"))

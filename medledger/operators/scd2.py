@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 from .. import schemas
 from ..constants import FAR_FUTURE, HISTORY_COLUMNS, PATIENT_KEY, TRACKED_COLUMNS
 from ..functions import comparison_form
+from ..runtime import materialize
 from .keys import dense_keys, max_key
 from .patients import one_row_per_normalized_key
 
@@ -127,7 +128,8 @@ def merge_history(history: DataFrame | None, batch: DataFrame, as_of: dt.date,
     # New and changed rows feed three branches (keys to close, numbering, new
     # versions); checkpointing them once keeps the batch from being cleaned
     # three times and cuts the lineage at the merge.
-    j = j.where(~has_current | F.col("__ml_changed")).drop("__ml_h").checkpoint()
+    j = j.where(~has_current | F.col("__ml_changed")).drop("__ml_h")
+    j = materialize(j, "history-changes")
 
     changed_keys = j.where(F.col("__ml_changed")).select(_K).distinct()
     start = max_key(history, "patient_sk")
@@ -137,7 +139,7 @@ def merge_history(history: DataFrame | None, batch: DataFrame, as_of: dt.date,
         "is_current": F.lit(True),
         "version": F.when(F.col("__ml_changed"), F.col("__ml_ver") + 1).otherwise(F.lit(1)).cast("int"),
     })
-    new_rows = dense_keys(new_rows, [key], "patient_sk", start=start)
+    new_rows = dense_keys(new_rows, [key], "patient_sk", start=start, materialize=False)
 
     h = history.withColumn(_K, comparison_form(key))
     h = h.join(changed_keys.withColumn("__ml_close", F.lit(True)), _K, "left")

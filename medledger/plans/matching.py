@@ -11,6 +11,7 @@ from ..functions import comparison_form, digits_only
 from ..operators.graph import connected_components
 from ..operators.joins import lookup_join
 from ..operators.pairs import sorted_neighbourhood
+from ..runtime import materialize
 from .history import full_history
 from .patients import patient_transform
 
@@ -119,9 +120,9 @@ def learned_patient_match(spark: SparkSession, data_dir: str, batch: dt.date | N
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    records = patient_transform(spark, data_dir, batch, log_removed=False).checkpoint()
+    records = materialize(patient_transform(spark, data_dir, batch, log_removed=False), "match-records")
     pairs = candidate_pairs(records, window)
-    feats = pair_features(records, pairs).checkpoint()
+    feats = materialize(pair_features(records, pairs), "match-features")
     assembler = VectorAssembler(inputCols=MATCH_FEATURES, outputCol="features")
     labelled = assembler.transform(feats.where(F.col("label").isNotNull()))
     model = LogisticRegression(maxIter=50, regParam=0.01).fit(labelled)

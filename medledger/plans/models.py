@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..functions import strip, upper_stripped
+from ..runtime import materialize
 from .transactions import transaction_transform
 
 # Categorical inputs of the denial model: who pays, for what, where and how.
@@ -58,7 +59,7 @@ def denial_risk_model(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.d
     denial probability. Training and scoring are distributed Spark ML jobs."""
     from pyspark.ml.functions import vector_to_array
 
-    examples = denial_examples(transaction_transform(spark, data_dir)).checkpoint()
+    examples = materialize(denial_examples(transaction_transform(spark, data_dir)), "denial-examples")
     train = examples.where(F.col("ServiceDate") < F.lit(cutoff))
     score = examples.where(F.col("ServiceDate") >= F.lit(cutoff))
     model = denial_pipeline().fit(train)

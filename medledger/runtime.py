@@ -38,6 +38,19 @@ def workspace(spark: SparkSession, name: str) -> str:
     return f"{base}/medledger/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but computes the input only
+    once (a reliable RDD checkpoint recomputes an uncached input to write
+    it) and stores it columnar. A lost executor re-reads the stored files
+    instead of replaying the plan.
+    """
+    path = workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def local_path(path: str) -> str | None:
     """The local file-system path of ``path`` when it is on the local file system."""
     if path.startswith("file:"):

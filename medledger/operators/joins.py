@@ -33,22 +33,35 @@ def lookup_join(fact: DataFrame, dim: DataFrame, fact_key, dim_key: str, how: st
     if dim_rows <= broadcast_rows:
         cond = fact[fact_key].eqNullSafe(F.col(k)) if null_safe else fact[fact_key] == F.col(k)
         return fact.join(F.broadcast(d), cond, how).drop(k)
-    # Keys of the fact with more than hot_share of its rows. Partial
-    # aggregation makes this count cheap; at most 1 / hot_share keys qualify.
-    total = fact.count()
-    threshold = max(int(total * hot_share), 1)
-    hot = (fact.groupBy(F.col(fact_key).alias("__ml_hot")).count()
-           .where(F.col("count") > threshold).select("__ml_hot"))
-    hot_keys = [r[0] for r in hot.collect()]
+    # A shuffle join would send every null key to one task. Null keys match
+    # only the dimension's null row (at most one, so it is broadcast), or
+    # nothing when null does not match null.
+    fact_null = fact.where(F.col(fact_key).isNull())
+    fact = fact.where(F.col(fact_key).isNotNull())
+    d_null = d.where(F.col(k).isNull())
+    d = d.where(F.col(k).isNotNull())
+    if null_safe:
+        nulls = fact_null.join(F.broadcast(d_null), fact_null[fact_key].eqNullSafe(d_null[k]), how).drop(k)
+    elif how == "inner":
+        nulls = None
+    else:
+        nulls = fact_null.select(*fact_null.columns, *[F.lit(None).cast(t).alias(c) for c, t in d.dtypes if c != k])
+    # Keys holding at least hot_share of the fact rows, found in one pass by
+    # Spark's frequent-items sketch (bounded memory, at most a few times
+    # 1 / hot_share candidates). A false positive only salts a key that did
+    # not need it; the join result does not depend on which keys are salted.
+    found = fact.select(F.col(fact_key).alias("__ml_hot")).stat.freqItems(["__ml_hot"], hot_share).first()
+    hot_keys = [h for h in found[0] if h is not None]
     if not hot_keys:
-        cond = fact[fact_key].eqNullSafe(F.col(k)) if null_safe else fact[fact_key] == F.col(k)
-        return fact.join(d, cond, how).drop(k)
-    is_hot_f = F.col(fact_key).isin(hot_keys)
-    f2 = fact.withColumn(
-        _SALT, F.when(is_hot_f, F.pmod(F.xxhash64(*fact.columns), F.lit(salt))).otherwise(F.lit(0)))
-    d2 = d.withColumn(
-        _SALT,
-        F.explode(F.when(F.col(k).isin(hot_keys), F.sequence(F.lit(0), F.lit(salt - 1)))
-                  .otherwise(F.array(F.lit(0)))))
-    key_match = f2[fact_key].eqNullSafe(d2[k]) if null_safe else f2[fact_key] == d2[k]
-    return f2.join(d2, key_match & (f2[_SALT] == d2[_SALT]), how).drop(k, _SALT)
+        out = fact.join(d, fact[fact_key] == F.col(k), how).drop(k)
+    else:
+        is_hot_f = F.col(fact_key).isin(hot_keys)
+        f2 = fact.withColumn(
+            _SALT, F.when(is_hot_f, F.pmod(F.xxhash64(*fact.columns), F.lit(salt))).otherwise(F.lit(0)))
+        d2 = d.withColumn(
+            _SALT,
+            F.explode(F.when(F.col(k).isin(hot_keys), F.sequence(F.lit(0), F.lit(salt - 1)))
+                      .otherwise(F.array(F.lit(0)))))
+        cond = (f2[fact_key] == d2[k]) & (f2[_SALT] == d2[_SALT])
+        out = f2.join(d2, cond, how).drop(k, _SALT)
+    return out if nulls is None else out.unionByName(nulls.select(*out.columns))

@@ -12,7 +12,7 @@ from ..operators import dimensions as dims
 from ..operators import facts
 from ..operators.quality import referential_integrity as ri_report
 from ..operators.scd2 import merge_history
-from ..runtime import path_exists, read_text, workspace, write_text
+from ..runtime import materialize, path_exists, read_text, workspace, write_text
 from ..sinks.store import current_version, write_and_publish
 from ..sinks.tables import load_table
 from ..sources import claims as claim_files
@@ -115,8 +115,10 @@ def integrity_checks(fact_tx, fact_cl, history, providers, procedures, dates):
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per foreign key of both facts: fact rows with a null key or one missing from its dimension."""
     tx, history, providers, procedures, dates = _star(spark, data_dir)
-    ft = facts.fact_transactions(tx, history, providers, procedures, dates)
-    fc = facts.fact_claims(claims_ingest(spark, data_dir), history, dates)
+    # Each fact is checked against several dimensions: store it once.
+    providers, procedures, dates = (materialize(d, "dimension") for d in (providers, procedures, dates))
+    ft = materialize(facts.fact_transactions(tx, history, providers, procedures, dates), "fact-transactions")
+    fc = materialize(facts.fact_claims(claims_ingest(spark, data_dir), history, dates), "fact-claims")
     return ri_report(integrity_checks(ft, fc, history, providers, procedures, dates))
 
 

@@ -23,9 +23,10 @@ def sorted_neighbourhood(df: DataFrame, id_col: str, key, window: int = 5) -> Da
     k = df.select(F.col(id_col).alias("__ml_id"), key.alias("__ml_bk")).where(F.col("__ml_bk").isNotNull())
     ranked = materialize(dense_keys(k, ["__ml_bk", "__ml_id"], "__ml_pos").select("__ml_id", "__ml_pos"),
                          "neighbourhood-positions")
-    offsets = df.sparkSession.range(1, window + 1).withColumnRenamed("id", "__ml_d")
-    shifted = ranked.crossJoin(F.broadcast(offsets)).select(
-        F.col("__ml_id").alias("__ml_a"), (F.col("__ml_pos") + F.col("__ml_d")).alias("__ml_pos"))
+    shifted = ranked.select(
+        F.col("__ml_id").alias("__ml_a"), "__ml_pos",
+        F.explode(F.sequence(F.lit(1), F.lit(window))).alias("__ml_d"),
+    ).select("__ml_a", (F.col("__ml_pos") + F.col("__ml_d")).alias("__ml_pos"))
     pairs = shifted.join(ranked, "__ml_pos").select(
         F.least("__ml_a", "__ml_id").alias("id_a"), F.greatest("__ml_a", "__ml_id").alias("id_b"))
     return pairs.where(F.col("id_a") != F.col("id_b"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..functions import month_start, upper_stripped
 from ..sources import landing
@@ -60,7 +60,9 @@ def approx_top_procedures(spark: SparkSession, data_dir: str, share: float = 0.0
     codes = landing.raw_transactions(spark, data_dir).select("ProcedureCode").where(
         F.col("ProcedureCode").isNotNull())
     per = codes.groupBy("ProcedureCode").agg(F.count(F.lit(1)).alias("est_count"))
-    total = per.agg(F.sum("est_count").alias("__ml_n"))
-    return (per.crossJoin(F.broadcast(total))
+    # One row per code: procedure codes are a bounded code system, so the
+    # total over all codes is taken in a single task without a second scan.
+    total = F.sum("est_count").over(Window.partitionBy())
+    return (per.withColumn("__ml_n", total)
             .where(F.col("est_count") >= F.lit(share) * F.col("__ml_n"))
             .select("ProcedureCode", "est_count"))

@@ -100,8 +100,7 @@ def payment_lag_forecast(spark: SparkSession, data_dir: str, horizon: int = 4, h
         F.covar_pop("t", "lines").alias("cov_tl"))
     slope_p = F.when(F.col("var_t") > 0, F.col("cov_tp") / F.col("var_t")).otherwise(F.lit(0.0)) * 0.5
     slope_l = F.when(F.col("var_t") > 0, F.col("cov_tl") / F.col("var_t")).otherwise(F.lit(0.0)) * 0.5
-    steps = spark.range(1, horizon + 1).withColumnRenamed("id", "h")
-    out = stats.crossJoin(F.broadcast(steps))
+    out = stats.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     ahead = F.col("h").cast("double") - F.col("mean_t")
     return out.select(
         "PayorID", F.date_add(F.lit(last), (F.col("h") * 7).cast("int")).alias("week"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from medledger.plans import (approximate, claims, history, incremental, matching, models, patients, reports,
@@ -9,6 +11,7 @@ from medledger.plans import (approximate, claims, history, incremental, matching
 from medledger.plans.sql import all_sql
 
 from .compare import assert_same_rows, duck
+from .conftest import data_root
 
 JOBS = {}
 for module in (approximate, claims, history, incremental, matching, models, patients, reports, transactions,
@@ -21,12 +24,14 @@ for module in (approximate, claims, history, incremental, matching, models, pati
 SQL = all_sql()
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def data(request):
+    path = os.path.join(data_root(), request.param)
+    return path, duck(path)
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, sf001, con, name):
+def test_matches_reference_sql(spark, data, name):
+    path, con = data
     assert name in JOBS, f"no job named {name}"
-    assert_same_rows(JOBS[name](spark, sf001), SQL[name], sf001, con)
+    assert_same_rows(JOBS[name](spark, path), SQL[name], path, con)

@@ -38,6 +38,10 @@ def add_time_dimensions(df: DataFrame, date_col: str = "ServiceDate") -> DataFra
     })
 
 
-def generate_transaction_keys(df: DataFrame, key_cols=("source", "TransactionID")) -> DataFrame:
-    """``TransactionKey``: UUID-shaped, unique per (source, TransactionID), the same on every run."""
-    return df.withColumn("TransactionKey", stable_uuid(*key_cols))
+def generate_transaction_keys(df: DataFrame, key_cols=("source", "TransactionID"), random: bool = False) -> DataFrame:
+    """``TransactionKey``: UUID-shaped, unique per (source, TransactionID), the same on every run.
+
+    ``random=True`` gives a fresh random UUID per row instead (different on
+    every run and not stable under recomputation).
+    """
+    return df.withColumn("TransactionKey", F.uuid() if random else stable_uuid(*key_cols))

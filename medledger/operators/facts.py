@@ -30,20 +30,27 @@ def current_patient_keys(history: DataFrame, key: str = PATIENT_KEY) -> DataFram
     return history.where(F.col("is_current")).select(comparison_form(key).alias("__ml_pk"), "patient_sk")
 
 
-def _patient_lookup(fact: DataFrame, history: DataFrame, key_expr) -> DataFrame:
+def _patient_lookup(fact: DataFrame, history: DataFrame, key_expr, versions: str = "current") -> DataFrame:
+    """Patient key lookup. ``versions="all"`` joins every history version instead of the
+    current one, so a fact row repeats once per version of its patient."""
     f = fact.withColumn("__ml_fk", key_expr)
+    if versions == "all":
+        every = history.select(comparison_form(PATIENT_KEY).alias("__ml_pk"), "patient_sk")
+        return f.join(every, f["__ml_fk"] == every["__ml_pk"], "left").drop("__ml_fk", "__ml_pk")
+    if versions != "current":
+        raise ValueError("versions must be current or all")
     return lookup_join(f, current_patient_keys(history), "__ml_fk", "__ml_pk").drop("__ml_fk")
 
 
 def fact_transactions(transactions: DataFrame, history: DataFrame, providers: DataFrame,
-                      procedures: DataFrame, dates: DataFrame) -> DataFrame:
+                      procedures: DataFrame, dates: DataFrame, versions: str = "current") -> DataFrame:
     """One row per transaction with patient, provider, procedure and service-date keys.
 
     Provider and procedure match null to null, as the dimensions hold a null
     member. Those two and the date dimension are bounded sets and are
     broadcast; the patient lookup checks its size first (see ``lookup_join``).
     """
-    out = _patient_lookup(transactions, history, comparison_form(PATIENT_KEY))
+    out = _patient_lookup(transactions, history, comparison_form(PATIENT_KEY), versions)
     prov = providers.select(F.col("ProviderID").alias("__ml_prov"), "provider_sk")
     out = out.join(F.broadcast(prov), out["ProviderID"].eqNullSafe(prov["__ml_prov"]), "left")
     proc = procedures.select(F.col("ProcedureCode").alias("__ml_proc"), "procedure_sk")
@@ -54,12 +61,12 @@ def fact_transactions(transactions: DataFrame, history: DataFrame, providers: Da
     return out.select(*FACT_TRANSACTION_COLUMNS)
 
 
-def fact_claims(claims: DataFrame, history: DataFrame, dates: DataFrame) -> DataFrame:
+def fact_claims(claims: DataFrame, history: DataFrame, dates: DataFrame, versions: str = "current") -> DataFrame:
     """One row per claim line with patient and date keys and a dense ``claim_sk``
     (by source, ClaimID, nulls last, then file and line)."""
     out = claims.withColumn("unified_patient_id", unified_id("source", "PatientID"))
     out = out.withColumns({"ServiceDate": iso_date("ServiceDate"), "PaidDate": iso_date("PaidDate")})
-    out = _patient_lookup(out, history, comparison_form("unified_patient_id"))
+    out = _patient_lookup(out, history, comparison_form("unified_patient_id"), versions)
     for c in ("ServiceDate", "PaidDate"):
         d = dates.select(F.col("date").alias(f"__ml_{c}"), F.col("date_sk").alias(f"{c}_sk"))
         out = out.join(F.broadcast(d), out[c] == d[f"__ml_{c}"], "left").drop(f"__ml_{c}")

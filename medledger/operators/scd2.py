@@ -93,7 +93,7 @@ def _changed(b_cols, h_cols) -> F.Column:
 
 
 def merge_history(history: DataFrame | None, batch: DataFrame, as_of: dt.date,
-                  key: str = PATIENT_KEY) -> DataFrame:
+                  key: str = PATIENT_KEY, store_normalized: bool = False) -> DataFrame:
     """Merge a cleaned patient snapshot into the history and return the full history.
 
     * A key with no current row gets version 1 from ``as_of``.
@@ -105,9 +105,13 @@ def merge_history(history: DataFrame | None, batch: DataFrame, as_of: dt.date,
 
     Keys are matched in comparison form; the batch is first reduced to one
     row per such key, so a repeated key cannot produce two current rows.
-    Applying the same batch twice changes nothing.
+    Applying the same batch twice changes nothing. The cleaned values are
+    stored; ``store_normalized=True`` stores the key and tracked columns in
+    comparison form instead (DOB stays a date).
     """
     batch = one_row_per_normalized_key(batch, key)
+    if store_normalized:
+        batch = batch.withColumns({c: comparison_form(c) for c in [key] + TRACKED_COLUMNS if c != "DOB"})
     if history is None:
         return initial_history(batch, as_of, key)
     history = prepare_history(history)

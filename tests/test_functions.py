@@ -109,3 +109,10 @@ def test_remove_duplicates_keeps_latest_then_smallest(spark):
     got = sorted((r["id"], r["v"]) for r in cleanse.remove_duplicates(df, ["id"]).collect())
     assert got == [("p1", "a"), ("p2", "c")]
     assert cleanse.remove_duplicates(df.union(df)).count() == 5
+
+
+def test_random_transaction_keys_are_unique(spark):
+    from medledger.operators.derive import generate_transaction_keys
+    df = spark.createDataFrame([("s", "1"), ("s", "1"), ("s", "2")], "source string, TransactionID string")
+    keys = [r["TransactionKey"] for r in generate_transaction_keys(df, random=True).collect()]
+    assert len(set(keys)) == 3 and all(len(k) == 36 for k in keys)

@@ -80,3 +80,18 @@ def test_stored_history_reader(spark, scratch):
         f.write("not parquet")
     with pytest.raises(Exception):
         read_existing_dimension(spark, f"{scratch}/corrupt.parquet").collect()
+
+
+def test_stored_comparison_form_and_all_versions(spark):
+    from medledger.operators import facts
+    b1 = spark.createDataFrame([person("hospital_a_P1", "1 Oak St")], COLS)
+    h1 = merge_history(None, b1, D1, store_normalized=True)
+    h2 = merge_history(h1, spark.createDataFrame([person("hospital_a_P1", "2 Oak St")], COLS), D2,
+                       store_normalized=True)
+    rows = h2.orderBy("version").collect()
+    assert [r["Address"] for r in rows] == ["1 oak st", "2 oak st"] and rows[0]["FirstName"] == "ann"
+    from medledger.functions import comparison_form
+    tx = spark.createDataFrame([("hospital_a_P1",)], "unified_patient_id string")
+    key = comparison_form("unified_patient_id")
+    assert sorted(r["patient_sk"] for r in facts._patient_lookup(tx, h2, key, "all").collect()) == [1, 2]
+    assert [r["patient_sk"] for r in facts._patient_lookup(tx, h2, key).collect()] == [2]

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..sources import claims as C
+from .common import MAX_FILE_AGE
 
 log = logging.getLogger("medledger")
 
@@ -44,7 +45,8 @@ def run_claims_folder(spark: SparkSession, folder: str, out_dir: str, files_dir:
         lines.unpersist()
 
     stream = (spark.readStream.format("text").option("wholetext", True)
-              .option("maxFilesPerTrigger", max_files_per_trigger).load(folder))
+              .option("maxFilesPerTrigger", max_files_per_trigger).option("maxFileAge", MAX_FILE_AGE)
+              .load(folder))
     q = (stream.select("value", "_metadata").writeStream.foreachBatch(load)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()

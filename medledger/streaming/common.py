@@ -9,6 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ..sinks.store import current_version, publish_path, write_version
 
 
+# File streams skip files older than the newest file seen minus maxFileAge
+# (7 days by default). Extracts and claim files can land months late, so the
+# age limit is set far beyond any landing delay; seen files are still
+# remembered by path in the stream checkpoint.
+MAX_FILE_AGE = "36500d"
+
+
 def file_glob(path: str) -> str:
     """A glob that matches exactly ``path``: file streams watch folders or globs, so a
     single landing file is watched through a one-file glob."""

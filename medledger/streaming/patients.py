@@ -11,6 +11,7 @@ from ..operators.patients import transform_patients
 from ..operators.scd2 import merge_history
 from ..runtime import read_text, write_text
 from ..sinks.store import current_version, write_and_publish
+from .common import MAX_FILE_AGE
 
 log = logging.getLogger("medledger")
 
@@ -47,7 +48,7 @@ def run_patient_history(spark: SparkSession, snapshots: str, schema, history_dir
             log.info("snapshot %s applied; history at %s", d, path)
 
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(snapshots))
+              .option("maxFileAge", MAX_FILE_AGE).parquet(snapshots))
     q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()

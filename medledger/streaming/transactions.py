@@ -10,7 +10,7 @@ from .. import schemas
 from ..constants import TRANSACTION_COLUMNS
 from ..operators.upsert import merge_current
 from ..plans.reports import money_sum
-from .common import VersionedTable, file_glob
+from .common import MAX_FILE_AGE, VersionedTable, file_glob
 
 log = logging.getLogger("medledger")
 
@@ -21,7 +21,7 @@ def transaction_stream(spark: SparkSession, sources: dict[str, str], max_files_p
     each row tagged with its ``source``."""
     out = None
     for source, path in sources.items():
-        reader = spark.readStream.schema(schemas.TRANSACTIONS)
+        reader = spark.readStream.schema(schemas.TRANSACTIONS).option("maxFileAge", MAX_FILE_AGE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         s = reader.parquet(file_glob(path) if path.endswith(".parquet") else path)

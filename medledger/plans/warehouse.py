@@ -65,7 +65,9 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str, start: int = 0) ->
 
 
 def _star(spark, data_dir, history=None):
-    tx = transaction_transform(spark, data_dir)
+    # Three dimensions and a fact derive from the same transformed
+    # transactions: store them once instead of recomputing the version window.
+    tx = materialize(transaction_transform(spark, data_dir), "transactions")
     history = full_history(spark, data_dir) if history is None else history
     providers = dims.dim_providers(tx)
     procedures = dims.dim_procedures(tx, procedure_lookup_ingest(spark, data_dir))
@@ -220,7 +222,7 @@ class WarehouseRun:
             return written[table]
 
         history = step("dim_patients", self.history(merge_latest_only))
-        tx = transaction_transform(spark, data_dir)
+        tx = materialize(transaction_transform(spark, data_dir), "transactions")
         providers = step("dim_providers", dims.dim_providers(tx))
         procedures = step("dim_procedures", dims.dim_procedures(tx, procedure_lookup_ingest(spark, data_dir)))
         dates = step("dim_date", dims.dim_date(tx))

@@ -21,8 +21,12 @@ def kth_smallest(df: DataFrame, group_cols: list[str], value_col: str, k_expr, o
     ``k_expr(n)`` maps the group's count column to the wanted rank (1-based).
     Null group keys form their own group.
     """
-    rows = df.select(*group_cols, value_col).where(F.col(value_col).isNotNull())
-    ranked = dense_keys(rows, group_cols + [value_col], "__ml_pos")
+    # Range partitioning keeps equal keys together; a row id breaks ties so a
+    # value repeated by a third of the rows is still split across tasks. The
+    # id is fixed when dense_keys stores its input, so recomputation keeps it.
+    rows = (df.select(*group_cols, value_col).where(F.col(value_col).isNotNull())
+            .withColumn("__ml_tie", F.monotonically_increasing_id()))
+    ranked = dense_keys(rows, group_cols + [value_col, "__ml_tie"], "__ml_pos")
     stats = ranked.groupBy(*group_cols).agg(F.min("__ml_pos").alias("__ml_first"),
                                              F.count(F.lit(1)).alias("n"))
     target = stats.select(*group_cols, "n", (F.col("__ml_first") + k_expr(F.col("n")) - 1).alias("__ml_pos"))

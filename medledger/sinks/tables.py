@@ -59,7 +59,10 @@ def load_table(df: DataFrame, path: str, partition_col: str | None = None,
     sort_cols = ([part] if part else []) + list(cluster_cols or [])
     if sort_cols:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+        # A hash of the whole row breaks ties, so a day (or claim) holding a
+        # large share of the rows is still split over several tasks.
+        tie = F.xxhash64(*df.columns)
+        out = out.repartitionByRange(n, *sort_cols, tie).sortWithinPartitions(*sort_cols)
     w = out.write.mode(mode).format(fmt)
     if options:
         w = w.options(**options)

@@ -35,3 +35,10 @@ def test_lower_median_matches_sorting_with_a_hot_group(spark):
             groups.setdefault(g, []).append(v)
     want = {g: (sorted(vs)[(len(vs) + 1) // 2 - 1], len(vs)) for g, vs in groups.items()}
     assert got == want
+
+
+def test_lower_median_splits_a_hot_repeated_value(spark):
+    rows = [("hot", 30)] * 4000 + [("hot", v) for v in range(100)] + [("cold", 5), ("cold", 6)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = {r["g"]: (r["median"], r["n"]) for r in lower_median(df, ["g"], "v").collect()}
+    assert got == {"hot": (30, 4100), "cold": (5, 2)}

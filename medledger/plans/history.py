@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -13,7 +12,7 @@ from ..constants import PATIENT_KEY, TRACKED_COLUMNS
 from ..functions import comparison_form
 from ..operators.patients import one_row_per_normalized_key, transform_patients
 from ..operators.scd2 import initial_history, merge_history, prepare_history
-from ..runtime import local_path, workspace
+from ..runtime import path_signature, workspace
 from ..sinks.store import current_version, write_and_publish
 from ..sources import landing
 from ..sources.stored import read_existing_dimension as read_stored
@@ -48,8 +47,7 @@ def replay(spark: SparkSession, data_dir: str, store_dir: str, dates: list[dt.da
 def _fingerprint(spark, data_dir):
     parts = [spark.sparkContext.applicationId, data_dir]
     for t in ("patients_a", "patients_b"):
-        p = local_path(landing.table_path(data_dir, t))
-        parts.append(str(os.path.getmtime(p)) if p and os.path.exists(p) else "")
+        parts.append(path_signature(spark, landing.table_path(data_dir, t)))
     return tuple(parts)
 
 

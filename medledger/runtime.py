@@ -68,6 +68,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def path_signature(spark: SparkSession, path: str) -> tuple:
+    """(files, bytes, newest modification time) under ``path``, from file-system metadata
+    only; changes whenever a file is added, replaced or rewritten. Works on any
+    Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return (0, 0, 0)
+    files, size, newest = 0, 0, 0
+    it = fs.listFiles(hpath, True)
+    while it.hasNext():
+        st = it.next()
+        files += 1
+        size += st.getLen()
+        newest = max(newest, st.getModificationTime())
+    return (files, size, newest)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a marker or pointer) atomically, on any file system."""
     jvm = spark.sparkContext._jvm

@@ -216,7 +216,7 @@ class WarehouseRun:
 
         def step(table, df):
             written[table] = self._write(table, df)
-            log.info("stage %s ready", table)
+            log.info("stage %s ready: %d rows", table, written[table].count())
             if fail_after is not None and len(written) >= fail_after and len(written) < len(TABLE_LAYOUT):
                 raise RuntimeError(f"run {self.run_id} stopped after {table}")
             return written[table]

@@ -90,3 +90,17 @@ def test_procedure_lookup_csv_round_trip(spark, sf0001, scratch):
     got = sorted(map(tuple, read_procedure_csv(spark, f"{scratch}/cpt").collect()), key=str)
     want = sorted(map(tuple, procedure_lookup_ingest(spark, sf0001).collect()), key=str)
     assert got == want
+
+
+def test_quarantine_split_keeps_every_line_once(spark, lines, scratch):
+    from medledger.plans.claims import claim_rule_violations, split_clean_and_quarantine
+    loaded = C.ingest(lines)
+    split_clean_and_quarantine(loaded, f"{scratch}/clean", f"{scratch}/quarantine")
+    clean = spark.read.parquet(f"{scratch}/clean")
+    bad = spark.read.parquet(f"{scratch}/quarantine")
+    assert clean.count() + bad.count() == loaded.count()
+    rules = {(r["file_name"], r["line_no"]): sorted(r["rules"]) for r in bad.collect()}
+    assert rules[("claims_hospital_a_1.csv", 3)] == ["bad_service_date"]
+    assert rules[("claims_hospital_b_2.csv", 3)] == ["missing_claim_id", "missing_patient_id"]
+    assert rules[("claims_other_3.csv", 2)] == ["unknown_source"]
+    assert claim_rule_violations(clean).count() == 0

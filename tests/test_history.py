@@ -95,3 +95,41 @@ def test_stored_comparison_form_and_all_versions(spark):
     key = comparison_form("unified_patient_id")
     assert sorted(r["patient_sk"] for r in facts._patient_lookup(tx, h2, key, "all").collect()) == [1, 2]
     assert [r["patient_sk"] for r in facts._patient_lookup(tx, h2, key).collect()] == [2]
+
+
+def _norm(v):
+    if v is None:
+        return None
+    return str(v).strip().lower()
+
+
+def test_merge_equals_a_row_by_row_merge(spark, sf0001):
+    from medledger.constants import TRACKED_COLUMNS
+    from medledger.plans.patients import patient_transform
+    from medledger.sources import landing
+    dates = landing.snapshot_dates(spark, sf0001)
+    start = [r.asDict() for r in history.scd2_initial_load(spark, sf0001).collect()]
+    batch = [r.asDict() for r in patient_transform(spark, sf0001, dates[1], log_removed=False).collect()]
+    # One batch row per key in comparison form: latest ModifiedDate, then smallest key.
+    reduced = {}
+    for b in sorted(batch, key=lambda b: (-b["ModifiedDate"].toordinal(), b["unified_patient_id"])):
+        reduced.setdefault(_norm(b["unified_patient_id"]), b)
+    current = {_norm(h["unified_patient_id"]): h for h in start if h["is_current"]}
+    out = {h["patient_sk"]: dict(h) for h in start}
+    next_sk = max(out)
+    far = dt.date(2099, 12, 31)
+    for b in sorted(reduced.values(), key=lambda b: b["unified_patient_id"]):
+        h = current.get(_norm(b["unified_patient_id"]))
+        if h is not None:
+            same = all((h[c] == b[c]) if c == "DOB" else (_norm(h[c]) == _norm(b[c])) for c in TRACKED_COLUMNS)
+            if same:
+                continue
+            out[h["patient_sk"]].update(expiry_date=dates[1], is_current=False)
+        next_sk += 1
+        row = dict(b, effective_date=dates[1], expiry_date=far, is_current=True,
+                   version=(h["version"] + 1) if h is not None else 1, patient_sk=next_sk)
+        out[next_sk] = row
+    got = {r["patient_sk"]: r.asDict() for r in history.scd2_merge(spark, sf0001).collect()}
+    assert got.keys() == out.keys()
+    for sk, row in out.items():
+        assert {k: got[sk][k] for k in row} == row, sk

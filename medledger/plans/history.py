@@ -12,7 +12,7 @@ from ..constants import PATIENT_KEY, TRACKED_COLUMNS
 from ..functions import comparison_form
 from ..operators.patients import one_row_per_normalized_key, transform_patients
 from ..operators.scd2 import initial_history, merge_history, prepare_history
-from ..runtime import path_signature, workspace
+from ..runtime import path_signature, stage_scope, workspace
 from ..sinks.store import current_version, write_and_publish
 from ..sources import landing
 from ..sources.stored import read_existing_dimension as read_stored
@@ -37,8 +37,10 @@ def replay(spark: SparkSession, data_dir: str, store_dir: str, dates: list[dt.da
     dates = landing.snapshot_dates(spark, data_dir) if dates is None else dates
     hist = start
     for d in dates:
-        merged = merge_history(hist, cleaned_snapshot(spark, data_dir, d), d)
-        path = write_and_publish(merged, store_dir, tag=d.isoformat())
+        # The merge's intermediate stages are dropped once its history is written.
+        with stage_scope(spark):
+            merged = merge_history(hist, cleaned_snapshot(spark, data_dir, d), d)
+            path = write_and_publish(merged, store_dir, tag=d.isoformat())
         hist = spark.read.parquet(path)
         log.info("history after snapshot %s written to %s", d, path)
     return hist

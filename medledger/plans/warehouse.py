@@ -12,7 +12,7 @@ from ..operators import dimensions as dims
 from ..operators import facts
 from ..operators.quality import referential_integrity as ri_report
 from ..operators.scd2 import merge_history
-from ..runtime import materialize, path_exists, read_text, workspace, write_text
+from ..runtime import materialize, path_exists, read_text, stage_scope, workspace, write_text
 from ..sinks.store import current_version, write_and_publish
 from ..sinks.tables import load_table
 from ..sources import claims as claim_files
@@ -209,8 +209,13 @@ class WarehouseRun:
         """Build, write and publish the warehouse; returns ``table_name, row_count``.
 
         ``fail_after`` stops the run with an error after that many tables
-        were written (used to exercise restarts).
+        were written (used to exercise restarts). Intermediate stages are
+        removed after a successful run.
         """
+        with stage_scope(self.spark):
+            return self._run(merge_latest_only, fail_after)
+
+    def _run(self, merge_latest_only: bool, fail_after: int | None) -> DataFrame:
         spark, data_dir = self.spark, self.data_dir
         written = {}
 

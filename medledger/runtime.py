@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
 import logging
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,16 +40,48 @@ def workspace(spark: SparkSession, name: str) -> str:
     return f"{base}/medledger/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_scopes = threading.local()
+
+
+@contextlib.contextmanager
+def stage_scope(spark: SparkSession):
+    """Delete, on exit, the stage folders that :func:`materialize` wrote inside the block.
+
+    Only for blocks whose results are fully written elsewhere before the
+    block ends: a DataFrame still reading a stage folder must not outlive it.
+    Folders are removed only when the block ends without an error, so a
+    failed run can be inspected.
+    """
+    stack = getattr(_scopes, "stack", None)
+    if stack is None:
+        stack = _scopes.stack = []
+    paths: list[str] = []
+    stack.append(paths)
+    try:
+        yield
+    finally:
+        stack.pop()
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for p in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        hpath.getFileSystem(conf).delete(hpath, True)
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint folder and read it back.
 
     This cuts the lineage like ``checkpoint()``, but computes the input only
     once (a reliable RDD checkpoint recomputes an uncached input to write
     it) and stores it columnar. A lost executor re-reads the stored files
-    instead of replaying the plan.
+    instead of replaying the plan. Inside :func:`stage_scope` the folder is
+    removed when the scope ends.
     """
     path = workspace(df.sparkSession, name)
     df.write.parquet(path)
+    stack = getattr(_scopes, "stack", None)
+    if stack:
+        stack[-1].append(path)
     return df.sparkSession.read.parquet(path)
 
 

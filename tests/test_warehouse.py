@@ -50,3 +50,19 @@ def test_next_batch_run_equals_full_replay(spark, sf0001, scratch):
     got = warehouse.warehouse_next_batch_run(spark, sf0001, f"{scratch}/c")
     want = history.scd2_replay_batches(spark, sf0001)
     assert {r["patient_sk"]: tuple(r) for r in got.collect()} == {r["patient_sk"]: tuple(r) for r in want.collect()}
+
+
+def test_day_partitions_are_pruned_and_month_grain_round_trips(spark, sf0001, scratch):
+    import datetime as dt
+    from medledger.sinks.tables import load_table
+    fact = warehouse.fact_transactions(spark, sf0001)
+    load_table(fact, f"{scratch}/day", partition_col="ServiceDate", cluster_cols=["ClaimID"])
+    day = dt.date(2023, 3, 1)
+    q = spark.read.parquet(f"{scratch}/day").where(F.col("ServiceDate") == F.lit(day))
+    plan = q._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ServiceDate" in plan and "ServiceDate#" in plan
+    assert q.count() == fact.where(F.col("ServiceDate") == F.lit(day)).count()
+    load_table(fact, f"{scratch}/month", partition_col="ServiceDate", cluster_cols=["ClaimID"], grain="month")
+    back = spark.read.parquet(f"{scratch}/month")
+    assert all(n.startswith("ServiceDate_month=") for n in os.listdir(f"{scratch}/month") if "=" in n)
+    assert rows_by_key(back.select(*fact.columns)) == rows_by_key(fact)

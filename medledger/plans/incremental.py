@@ -79,7 +79,7 @@ def stream_daily_billing_totals(spark: SparkSession, data_dir: str) -> DataFrame
     ws = workspace(spark, "stream-daily-totals")
     stream_tx.run_transaction_state(spark, _sources(data_dir), f"{ws}/current", f"{ws}/checkpoint",
                                     totals_dir=f"{ws}/totals")
-    return spark.read.parquet(current_version(spark, f"{ws}/totals"))
+    return stream_tx.daily_totals(spark.read.parquet(current_version(spark, f"{ws}/totals")))
 
 
 def stream_dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from .. import schemas
 from ..constants import TRANSACTION_COLUMNS
 from ..operators.upsert import merge_current
-from ..plans.reports import money_sum
 from .common import MAX_FILE_AGE, VersionedTable, file_glob
 
 log = logging.getLogger("medledger")
@@ -30,10 +29,46 @@ def transaction_stream(spark: SparkSession, sources: dict[str, str], max_files_p
     return out
 
 
-def daily_totals(current: DataFrame) -> DataFrame:
-    """Per hospital and service day: lines, billed and paid money of current versions."""
-    return current.where(F.col("ServiceDate").isNotNull()).groupBy("source", "ServiceDate").agg(
-        F.count(F.lit(1)).alias("lines"), money_sum("Amount").alias("billed"), money_sum("PaidAmount").alias("paid"))
+DAY = ["source", "ServiceDate"]
+_DEC = "decimal(38,10)"
+
+
+def _contributions(rows: DataFrame, sign: int) -> DataFrame:
+    """Signed per-day contributions of current versions: lines, exact sums and the number
+    of non-null amounts (a sum over only nulls stays null)."""
+    s = F.lit(sign)
+    return rows.where(F.col("ServiceDate").isNotNull()).select(
+        *DAY, s.alias("lines"),
+        (F.coalesce(F.col("Amount").try_cast(_DEC), F.lit(0).cast(_DEC)) * s).alias("billed_sum"),
+        (F.col("Amount").isNotNull().cast("long") * s).alias("billed_n"),
+        (F.coalesce(F.col("PaidAmount").try_cast(_DEC), F.lit(0).cast(_DEC)) * s).alias("paid_sum"),
+        (F.col("PaidAmount").isNotNull().cast("long") * s).alias("paid_n"))
+
+
+def apply_to_totals(totals: DataFrame | None, replaced: DataFrame | None, current: DataFrame) -> DataFrame:
+    """Running per-day totals updated by the keys a batch touched: their new current versions
+    are added and the versions they replaced are taken out. Days left with no line vanish."""
+    delta = _contributions(current, 1)
+    if replaced is not None:
+        delta = delta.unionByName(_contributions(replaced, -1))
+    cols = ["lines", "billed_sum", "billed_n", "paid_sum", "paid_n"]
+    delta = delta.groupBy(*DAY).agg(*[F.sum(c).alias(c) for c in cols])
+    if totals is not None:
+        both = totals.select(*DAY, *cols).unionByName(delta)
+        delta = both.groupBy(*DAY).agg(*[F.sum(c).alias(c) for c in cols])
+    return delta.where(F.col("lines") > 0).select(
+        *DAY, F.col("lines").cast("long").alias("lines"),
+        F.col("billed_sum").cast(_DEC).alias("billed_sum"), F.col("billed_n").cast("long").alias("billed_n"),
+        F.col("paid_sum").cast(_DEC).alias("paid_sum"), F.col("paid_n").cast("long").alias("paid_n"))
+
+
+def daily_totals(totals: DataFrame) -> DataFrame:
+    """Per hospital and service day: lines, billed and paid money (null when every amount
+    of the day is null)."""
+    return totals.select(
+        *DAY, "lines",
+        F.when(F.col("billed_n") > 0, F.col("billed_sum").cast("double")).alias("billed"),
+        F.when(F.col("paid_n") > 0, F.col("paid_sum").cast("double")).alias("paid"))
 
 
 def run_transaction_state(spark: SparkSession, sources: dict[str, str], table_dir: str, checkpoint: str,
@@ -42,7 +77,8 @@ def run_transaction_state(spark: SparkSession, sources: dict[str, str], table_di
 
     Each micro-batch is upserted into the stored current-transactions table
     (a new version, published after it is complete). With ``totals_dir`` the
-    per-day billed and paid totals are refreshed after every batch. Runs
+    per-day totals are updated after every batch from the keys it touched
+    only: their new versions are added, the versions they replaced removed. Runs
     until the input present now is consumed; a later call with the same
     ``checkpoint`` resumes with the files that arrived since. Returns the
     stored current table.
@@ -54,10 +90,14 @@ def run_transaction_state(spark: SparkSession, sources: dict[str, str], table_di
         if batch_id <= table.last_batch():
             log.info("batch %d already applied; skipped", batch_id)
             return
-        merged = merge_current(table.read(), batch)
+        stored = table.read()
+        merged = merge_current(stored, batch)
         path = table.publish(merged, batch_id)
         if totals is not None:
-            totals.publish(daily_totals(spark.read.parquet(path)), batch_id)
+            keys = batch.select("source", "TransactionID").distinct()
+            replaced = stored.join(keys, ["source", "TransactionID"], "left_semi") if stored is not None else None
+            now = spark.read.parquet(path).join(keys, ["source", "TransactionID"], "left_semi")
+            totals.publish(apply_to_totals(totals.read(), replaced, now), batch_id)
         log.info("batch %d upserted into %s", batch_id, path)
 
     q = (transaction_stream(spark, sources, max_files_per_trigger).writeStream

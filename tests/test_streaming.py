@@ -58,3 +58,23 @@ def test_upsert_runs_at_any_cutoffs_equal_the_extract(spark, sf0001, scratch):
     assert keyed(got) == want
     again = incremental.upsert_run(spark, sf0001, f"{scratch}/t", cutoffs[-1])
     assert keyed(again) == want
+
+
+def test_daily_totals_follow_replaced_versions_across_batches(spark, sf0001, scratch):
+    from medledger.sinks.store import current_version
+    files = {}
+    for src, table in (("hospital_a", "transactions_a"), ("hospital_b", "transactions_b")):
+        files[src] = split_files(spark, f"{sf0001}/{table}.parquet", f"{scratch}/{src}", 4)
+        os.makedirs(f"{scratch}/in_{src}")
+        for p in files[src]:
+            shutil.copy(p, f"{scratch}/in_{src}/")
+    sources = {s: f"{scratch}/in_{s}" for s in files}
+    stream_tx.run_transaction_state(spark, sources, f"{scratch}/cur", f"{scratch}/ck",
+                                    totals_dir=f"{scratch}/tot", max_files_per_trigger=1)
+    got = stream_tx.daily_totals(spark.read.parquet(current_version(spark, f"{scratch}/tot")))
+    from medledger.plans.reports import money_sum
+    want = transactions.transaction_extract(spark, sf0001).where(F.col("ServiceDate").isNotNull()).groupBy(
+        "source", "ServiceDate").agg(F.count(F.lit(1)).alias("lines"), money_sum("Amount").alias("billed"),
+                                     money_sum("PaidAmount").alias("paid"))
+    key = lambda df: {(r[0], r[1]): tuple(r) for r in df.collect()}
+    assert key(got) == key(want)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..functions import iso_date, strip
+from ..sinks.tables import coerce_for_load as coerce_claims
 from ..sources import claims as C
 from ..sources import landing
 from .transactions import transaction_extract
@@ -111,5 +112,4 @@ def duplicate_claim_submissions(spark: SparkSession, data_dir: str) -> DataFrame
 
 def coerce_for_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim lines typed for loading: the partition column ``ServiceDate`` as a date."""
-    from ..sinks.tables import coerce_for_load as coerce
-    return coerce(claims_folder_ingest(spark, data_dir), partition_col="ServiceDate")
+    return coerce_claims(claims_folder_ingest(spark, data_dir), partition_col="ServiceDate")

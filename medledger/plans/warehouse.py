@@ -8,8 +8,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from .. import schemas
+from ..functions import comparison_form
+from ..operators import cleanse
 from ..operators import dimensions as dims
 from ..operators import facts
+from ..operators.keys import dense_keys
 from ..operators.quality import referential_integrity as ri_report
 from ..operators.scd2 import merge_history
 from ..runtime import materialize, path_exists, read_text, stage_scope, workspace, write_text
@@ -19,6 +23,7 @@ from ..sources import claims as claim_files
 from ..sources import landing
 from ..sources.stored import read_existing_dimension as read_stored
 from .history import cleaned_snapshot, full_history, replay
+from .patients import patient_transform
 from .transactions import transaction_extract, transaction_transform
 
 log = logging.getLogger("medledger")
@@ -31,8 +36,7 @@ def procedure_lookup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_procedure_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup codes upper-cased and stripped, descriptions title-cased and stripped."""
-    from ..operators.cleanse import standardize_procedure_codes as std
-    return std(procedure_lookup_ingest(spark, data_dir))
+    return cleanse.standardize_procedure_codes(procedure_lookup_ingest(spark, data_dir))
 
 
 def dim_providers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,14 +56,12 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_patients_snapshot(spark: SparkSession, data_dir: str, batch: dt.date | None = None) -> DataFrame:
     """Patient dimension of one cleaned snapshot, without history."""
-    from .patients import patient_transform
     return dims.dim_patients_snapshot(patient_transform(spark, data_dir, batch, log_removed=False))
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str, start: int = 0) -> DataFrame:
     """Dense keys ``start+1 ..`` over current transactions in (source, TransactionID) order,
     computed over range partitions rather than in one task."""
-    from ..operators.keys import dense_keys
     tx = transaction_extract(spark, data_dir).select("source", "TransactionID")
     return dense_keys(tx, ["source", "TransactionID"], "sk", start=start)
 
@@ -96,7 +98,6 @@ def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current transactions whose patient key matches no current history row."""
     tx = transaction_extract(spark, data_dir)
     keys = facts.current_patient_keys(full_history(spark, data_dir)).select("__ml_pk")
-    from ..functions import comparison_form
     t = tx.withColumn("__ml_fk", comparison_form("unified_patient_id"))
     out = t.join(keys, t["__ml_fk"] == keys["__ml_pk"], "left_anti")
     return out.select("source", "TransactionID", "unified_patient_id")
@@ -251,7 +252,6 @@ def published_table(spark: SparkSession, root: str, table: str) -> DataFrame:
         raise FileNotFoundError(f"no warehouse published under {root}")
     df = spark.read.parquet(f"{root.rstrip('/')}/_runs/{run_id.strip()}/{table}")
     if table == "dim_patients":
-        from .. import schemas
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.PATIENT_HISTORY.fields])
     return df
 

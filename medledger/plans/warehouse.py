@@ -220,9 +220,12 @@ class WarehouseRun:
         spark, data_dir = self.spark, self.data_dir
         written = {}
 
+        counts = {}
+
         def step(table, df):
             written[table] = self._write(table, df)
-            log.info("stage %s ready: %d rows", table, written[table].count())
+            counts[table] = written[table].count()
+            log.info("stage %s ready: %d rows", table, counts[table])
             if fail_after is not None and len(written) >= fail_after and len(written) < len(TABLE_LAYOUT):
                 raise RuntimeError(f"run {self.run_id} stopped after {table}")
             return written[table]
@@ -238,7 +241,6 @@ class WarehouseRun:
         for r in report.collect():
             log.info("integrity %s.%s -> %s: %s missing", r["fact_table"], r["fact_key"], r["dim_table"],
                      r["missing"])
-        counts = {t: df.count() for t, df in written.items()}
         write_text(spark, f"{self.root}/{MANIFEST}", self.run_id)
         log.info("warehouse run %s published: %s", self.run_id, counts)
         return spark.createDataFrame([(t, int(n)) for t, n in counts.items()],

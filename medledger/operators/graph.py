@@ -1,15 +1,12 @@
-"""Connected components of an entity-attribute graph.
-
-Entities (patients) are linked when they share an attribute value (an SSN,
-a phone number). Components are found by min-label propagation through the
-attribute values: every round, each value takes the smallest label of its
-entities, then each entity takes the smallest label of its values. Both steps
-are aggregations with partial (map-side) combining, so a value shared by a
-third of all entities costs no more than any other, and the lookup of a
-value's label uses a salted join for such hot values. Labels are
-written to the checkpoint folder every round, which cuts the lineage and keeps a lost executor
-from replaying earlier rounds. Rounds stop when no label changes; their
-number is bounded by the longest chain of links.
+"""Connected components of large graphs.
+
+Links are rewired in alternating large-star and small-star steps (Kiveris et
+al., "Connected Components in MapReduce and Beyond", 2014) until every node
+hangs on the smallest node of its component. The number of steps grows with
+the logarithm of the component size, also for long chains, and the number of
+links never grows. Minima are pre-aggregated, so a node with very many links
+is no burden, and every step's links are written to the checkpoint folder,
+which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -19,33 +16,49 @@ import logging
 from pyspark.sql import DataFrame, functions as F
 
 from ..runtime import materialize
-from .joins import lookup_join
 
 log = logging.getLogger("medledger")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "node", attr_col: str = "attr",
-                         max_rounds: int = 1000) -> DataFrame:
-    """Label every node with the smallest node id of its component.
+def _stars(links: DataFrame) -> DataFrame:
+    """One large-star and one small-star step over ``(a, b)`` links with ``a > b``."""
+    both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    large = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    smallest = large.groupBy("a").agg(F.min("b").alias("m"))
+    small = large.join(smallest, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return small.union(smallest.select("a", F.col("m").alias("b"))).distinct()
+
+
+def link_components(links: DataFrame) -> DataFrame:
+    """Label the ends of the ``(a, b)`` links with the smallest node of their component.
+
+    Returns ``node, label``, one row per node that has a link to another one.
+    """
+    links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = materialize(links, "component-links")
+    state = None
+    while True:
+        now = tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        log.info("components: %d links", now[0])
+        if now == state or not now[0]:
+            break
+        state, links = now, materialize(_stars(links), "component-links")
+    own = links.select(F.col("b").alias("node")).distinct().withColumn("label", F.col("node"))
+    return links.select(F.col("a").alias("node"), F.col("b").alias("label")).union(own)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "node",
+                         attr_col: str = "attr") -> DataFrame:
+    """Label every node with the smallest node id of its component; nodes are linked by shared attribute values.
 
     ``nodes`` has one row per node id; ``edges`` has ``(node, attr)`` rows.
-    Returns ``node, label``; a node without edges is its own component.
+    Returns ``node, label``; a node without edges is its own component. Each
+    value links its nodes to the smallest of them, so a value shared by many
+    nodes gives as many links, not pairs.
     """
-    labels = nodes.select(F.col(node_col).alias("node")).distinct().withColumn("label", F.col("node"))
-    e = materialize(edges.select(F.col(node_col).alias("node"), F.col(attr_col).alias("attr")).distinct(),
-                    "component-edges")
-    labels = materialize(labels, "component-labels")
-    for rnd in range(1, max_rounds + 1):
-        attr_label = e.join(labels, "node").groupBy("attr").agg(F.min("label").alias("attr_label"))
-        reached = lookup_join(e, attr_label, "attr", "attr", how="inner")
-        best = reached.groupBy("node").agg(F.min("attr_label").alias("reached"))
-        new = (labels.join(best, "node", "left")
-               .select("node", F.least("label", F.coalesce("reached", "label")).alias("label")))
-        new = materialize(new, "component-labels")
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        n_changed = changed.count()
-        log.info("components round %d: %d labels changed", rnd, n_changed)
-        labels = new
-        if n_changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    e = edges.select(F.col(node_col).alias("a"), F.col(attr_col).alias("attr")).where(F.col("attr").isNotNull())
+    links = e.join(e.groupBy("attr").agg(F.min("a").alias("b")), "attr").select("a", "b")
+    nodes = nodes.select(F.col(node_col).alias("node")).distinct()
+    return nodes.join(link_components(links), "node", "left").select(
+        "node", F.coalesce("label", "node").alias("label"))

@@ -44,7 +44,7 @@ def exact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def near(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return _decide(docs, lambda rows, number: near_duplicates(rows, key=number).where("kept"))
+    return _decide(docs, lambda rows, number: near_duplicates(rows, key=number, numbered=True).where("kept"))
 
 
 def mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -244,7 +244,7 @@ def _links(families: DataFrame, texts: DataFrame, width: int, percent: int) -> D
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
-                    percent: int = 80) -> DataFrame:
+                    percent: int = 80, numbered: bool = False) -> DataFrame:
     """For every row: ``key``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Two texts are linked when their sets of ``width``-word shingles (A-Z as
@@ -254,9 +254,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     and null texts have no links and are kept. Null keys come first; of rows
     that share the smallest key of a component, one is kept. An empty table
     gives an empty result. Other columns are not read.
+
+    Texts are read twice, so rows are stored with a number first. ``numbered`` says
+    that ``docs`` is stored already and its keys are different whole numbers.
     """
-    rows = materialize(docs.select(F.col(key).alias("key"), F.col(text).alias("text"),
-                                   F.monotonically_increasing_id().alias("class")), "texts")
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"),
+                       (F.col(key) if numbered else F.monotonically_increasing_id()).alias("class"))
+    if not numbered:
+        rows = materialize(rows, "texts")
     sketches = materialize(rows.select("key", "class", _sketch(width)("text").alias("s"))
                            .select("key", F.col("class").alias("row"), "s.*"), "sketches")
     classes = materialize(

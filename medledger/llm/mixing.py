@@ -56,33 +56,65 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], weight: str = "tokens"
         before = off
 
 
+def _labels(labels: dict[str, Column]) -> list[Column]:
+    return [F.coalesce(value.cast("string"), F.lit("(none)")).alias(name) for name, value in labels.items()]
+
+
+def default_labels(text: str = "text") -> dict[str, Column]:
+    """Source, language and topic of a document; the topic is what its text looks like."""
+    return {"source": F.col("source"), "lang": F.col("lang"), "topic": text_form(text)}
+
+
+def _words(text: str) -> Column:
+    return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+
+
+def sampling_rates(docs: DataFrame, text: str = "text", labels: dict[str, Column] | None = None,
+                   targets: dict[str, DataFrame] | None = None, flatten: dict[str, float] = FLATTEN) -> DataFrame:
+    """One row per combination of labels, with the ``rate`` at which to sample its documents.
+
+    ``labels`` names the marginals; see :func:`default_labels`. ``targets`` has
+    a table (value, share) for some of them; the values of any other label have
+    their present share to the power that ``flatten`` gives for the label.
+    Rates are relative to the most wanted combination, so no document is
+    taken twice. Null labels are a value of their own, ``(none)``.
+    Combinations without words, or with a value that has no target, have no row.
+    """
+    labels = labels or default_labels(text)
+    cells = materialize(docs.select(*_labels(labels), _words(text).alias("n")).groupBy(*labels)
+                        .agg(F.sum("n").alias("tokens")), "cells")
+    shares = {k: cells.groupBy(k).agg(F.pow(F.sum("tokens"), F.lit(flatten.get(k, 1.0))).alias("share"))
+              .where("share > 0") for k in labels}
+    fitted = rake(cells, shares | (targets or {})).withColumn("rate", F.col("fitted") / F.col("tokens"))
+    return fitted.select(*labels, (F.col("rate") / F.max("rate").over(Window.partitionBy())).alias("rate"))
+
+
+def sampled(docs: DataFrame, rates: DataFrame, key: str = "doc_id", text: str = "text",
+            labels: dict[str, Column] | None = None, seed: int = 17) -> DataFrame:
+    """Add a struct ``mixture`` with ``rate`` and ``sampled`` to every row of ``docs``, by the ``rates`` of its labels.
+
+    A row is sampled with probability ``rate``, by a hash of key and text, so
+    every run takes the same rows, and equal rows together. Labels without a rate are not sampled.
+    """
+    named = [value.alias(f"mixture_{i}") for i, value in enumerate(_labels(labels or default_labels(text)))]
+    known = rates.select(*(F.col(c).alias(f"rate_{i}") for i, c in enumerate(rates.columns[:-1])),
+                         F.col("rate").alias("rate_of_labels"))
+    docs_with = docs.select("*", *named)
+    met = [F.col(f"mixture_{i}") == F.col(f"rate_{i}") for i in range(len(named))]
+    rate = F.coalesce("rate_of_labels", F.lit(0.0))
+    draw = F.pmod(F.xxhash64(F.lit(seed), key, text), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    return docs_with.join(known, met, "left").select(
+        *docs.columns, F.struct(rate.alias("rate"), (draw < rate).alias("sampled")).alias("mixture"))
+
+
 def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", labels: dict[str, Column] | None = None,
-                targets: dict[str, DataFrame] | None = None, flatten: dict[str, float] = FLATTEN,
-                seed: int = 17) -> DataFrame:
+                targets: dict[str, DataFrame] | None = None, flatten: dict[str, float] = FLATTEN) -> DataFrame:
     """For every row: ``key``, its labels, ``n_words``, ``rate`` and ``sampled``.
 
-    ``labels`` names the marginals, by default source, language and topic (the
-    text's form). ``targets`` has a table (value, share) for some of them; the
-    values of any other label have their present share to the power that
-    ``flatten`` gives for the label. Rates are relative to the most wanted combination, so
-    no row is taken twice, and ``sampled`` holds with probability ``rate``, by a hash
-    of key and text: the same rows are taken in every run, and equal rows together.
-
-    Null labels are a value of their own, ``(none)``. Texts without words
-    weigh nothing; they are sampled like others of their labels, or not at all where those weigh nothing.
-    Values without a target are not sampled. An empty table gives an empty result.
+    See :func:`sampling_rates` and :func:`sampled`. Texts without words weigh
+    nothing; they are sampled like others of their labels. An empty table gives an empty result.
     """
-    labels = labels or {"source": F.col("source"), "lang": F.col("lang"), "topic": text_form(text)}
-    rows = docs.select(F.col(key).alias("key"), F.xxhash64(F.lit(seed), key, text).alias("draw"),
-                       F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).alias("n_words"),
-                       *(F.coalesce(v.cast("string"), F.lit("(none)")).alias(k) for k, v in labels.items()))
-    rows = materialize(rows, "labelled")
-    cells = materialize(rows.groupBy(*labels).agg(F.sum("n_words").alias("tokens")), "cells")
-    shares = {k: cells.groupBy(k).agg(F.pow(F.sum("tokens"), F.lit(flatten.get(k, 1.0))).alias("share")).where("share > 0")
-              for k in labels}
-    fitted = rake(cells, shares | (targets or {}))
-    rates = fitted.select(*labels, (F.col("fitted") / F.col("tokens")).alias("rate"))
-    rates = rates.select(*labels, (F.col("rate") / F.max("rate").over(Window.partitionBy())).alias("rate"))
-    return rows.join(rates, list(labels), "left").select(
-        F.col("key").alias(key), *labels, "n_words", F.coalesce("rate", F.lit(0.0)).alias("rate"),
-        (F.pmod("draw", F.lit(1 << 53)) / F.lit(float(1 << 53)) < F.coalesce("rate", F.lit(0.0))).alias("sampled"))
+    labels = labels or default_labels(text)
+    rates = sampling_rates(docs, text, labels, targets, flatten)
+    return sampled(docs, rates, key, text, labels).select(
+        key, *_labels(labels), _words(text).alias("n_words"), "mixture.rate", "mixture.sampled")

@@ -32,7 +32,7 @@ COLLISION = 0.17 / 2**MANTISSA_BITS
 #: An estimate from 125 registers is this close to the truth, at more than four standard deviations.
 SLACK = 0.15
 #: Classes verified together in one task.
-BLOCK = 3000
+BLOCK = 1000
 PIVOTS = 20
 
 
@@ -99,46 +99,72 @@ def _sketch(width: int):
     return sketch
 
 
+class _Leaders:
+    """Leaders of one bucket, and which of them are linked already."""
+
+    def __init__(self, bucket: int):
+        self.bucket, self.ids, self.registers, self.parent = bucket, [], [], []
+
+    def root(self, i: int) -> int:
+        while self.parent[i] != i:
+            i = self.parent[i]
+        return i
+
+    def add(self, id_: int, packed: np.ndarray) -> None:
+        self.parent.append(len(self.ids))
+        self.ids.append(id_)
+        self.registers.append(packed)
+
+
 def _surroundings(similarity: float):
-    """For rows sorted by bucket: links (a, b) from each class to the leaders near it.
+    """For rows sorted by bucket: links (a, b) that hold together what may be linked.
 
     Jaccard distance obeys the triangle inequality. A class within the link
     distance of a leader follows it, any other becomes a leader. Two linked
-    classes lie within twice that distance of the leader that one of them follows,
-    so links up to twice the distance keep them together. Only leaders are kept in memory.
+    classes lie within twice that distance of the leader that one of them
+    follows, so it is enough to hold each class to the leaders within twice the
+    distance. A class is linked to the first of them, and those to each other
+    once, so a bucket gives fewer links than it has rows. Only leaders are kept in memory.
     """
     near, wide = similarity, 2 * similarity - 1 - SLACK
 
+    def place(ids: np.ndarray, rows: np.ndarray, leaders: _Leaders, links: list) -> None:
+        first, following, n = np.full(len(ids), -1), np.zeros(len(ids), bool), 0
+        while True:
+            for k in range(n, len(leaders.ids)):
+                like = estimate(leaders.registers[k], rows)
+                close = like >= wide
+                for other in np.unique(first[close & (first >= 0)]).tolist():
+                    one, two = leaders.root(other), leaders.root(k)
+                    if one != two:
+                        leaders.parent[two] = one
+                        links.append((leaders.ids[k], leaders.ids[other]))
+                new = close & (first < 0)
+                first[new] = k
+                links += [(i, leaders.ids[k]) for i in ids[new].tolist()]
+                following |= like >= near
+            n = len(leaders.ids)
+            if following.all():
+                return
+            next_ = int(np.argmin(following))
+            leaders.add(int(ids[next_]), rows[next_])
+            following[next_] = True
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, leaders = None, []
+        leaders = None
         for batch in batches:
             buckets, ids = (batch.column(c).to_numpy() for c in ("bucket", "class"))
             packed = np.frombuffer(b"".join(batch.column("registers").to_pylist()), "<u2").reshape(-1, REGISTERS)
-            cuts = np.concatenate([[0], np.flatnonzero(np.diff(buckets)) + 1, [len(buckets)]])
-            a, b = [], []
-            for start, stop in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            cuts = [0, *(np.flatnonzero(np.diff(buckets)) + 1).tolist(), len(buckets)]
+            links: list[tuple[int, int]] = []
+            for start, stop in zip(cuts[:-1], cuts[1:]):
                 if start == stop:
                     continue
-                if buckets[start] != bucket:
-                    bucket, leaders = buckets[start], []
-                rows, free, n = packed[start:stop], np.arange(start, stop), 0
-                following = np.zeros(stop - start, bool)
-                while True:
-                    for leader, sketch in leaders[n:]:
-                        like = estimate(sketch, rows)
-                        found = free[like >= wide]
-                        a.append(found)
-                        b.append(np.full(len(found), leader))
-                        following |= like >= near
-                    n = len(leaders)
-                    if following.all():
-                        break
-                    next_ = int(np.argmin(following))
-                    leaders.append((ids[start + next_], rows[next_]))
-                    following[next_] = True
-            if a:
-                a, b = ids[np.concatenate(a)], np.concatenate(b)
-                yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], names=["a", "b"])
+                if leaders is None or leaders.bucket != buckets[start]:
+                    leaders = _Leaders(buckets[start])
+                place(ids[start:stop], packed[start:stop], leaders, links)
+            a, b = np.array(links, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], names=["a", "b"])
 
     return run
 
@@ -275,7 +301,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     shared = bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     near = (bands.join(shared, "bucket", "left_semi").join(classes.select("class", "registers"), "class")
-            .select("bucket", "class", "registers").repartition(n, "bucket").sortWithinPartitions("bucket")
+            .select("bucket", "class", "registers").repartition(n, "bucket").sortWithinPartitions("bucket", "class")
             .mapInArrow(_surroundings(percent / 100), "a long, b long"))
     families = link_components(near).select(F.col("node").alias("class"), F.col("label").alias("family"))
     links = _links(families, rows.select("class", "text"), width, percent)

@@ -3,10 +3,11 @@
 ``row_number()`` over an unpartitioned window moves every row to a single
 task. :func:`dense_keys` gives the same numbers with the work spread over
 range partitions: rows are range-partitioned and sorted on the order columns,
-each row gets its position inside its partition, and a small table of
-per-partition row counts (one row per partition, so its size is bounded by
-the partition count, not by the data) turns positions into global numbers
-through a broadcast join.
+each row gets its position inside its partition, and the rows are stored with
+both. A small table of per-partition row counts (one row per partition, so its
+size is bounded by the partition count, not by the data) then turns positions
+into global numbers. Counts and numbers come from the same stored copy, because
+a range partitioning that is computed twice may draw its bounds differently.
 """
 
 from __future__ import annotations
@@ -33,10 +34,9 @@ def dense_keys(df: DataFrame, order_by: list, key_col: str, start: int = 0,
     """Number rows ``start+1 .. start+n`` in ``order_by`` order (ascending, nulls last).
 
     With unique order columns the numbering does not depend on how the data
-    is partitioned. Range partitioning reads its input more than once
-    (sampling for the bounds, then the shuffle); ``materialize`` checkpoints
-    the input first, so an expensive upstream plan runs once and every pass
-    sees the same rows. ``small=True`` uses a single-task window, meant only
+    is partitioned. Range partitioning reads its input twice (sampling for
+    the bounds, then the shuffle); ``materialize`` stores the input first, so
+    an expensive upstream plan runs once. ``small=True`` uses a single-task window, meant only
     for tables whose size is bounded by design (dates, codes, providers).
     """
     order = _order(order_by)
@@ -52,6 +52,7 @@ def dense_keys(df: DataFrame, order_by: list, key_col: str, start: int = 0,
     # monotonically_increasing_id = partition id << 33 + index in partition
     ranged = ranged.withColumn(
         _POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33))
+    ranged = stored(ranged, "dense-keys-ranged")
     counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__ml_n"))
     offsets = counts.select(
         _PID,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import Window, functions as F
 
 from medledger.operators.keys import dense_keys
@@ -22,6 +23,15 @@ def test_dense_keys_equal_row_number_for_any_partitioning(spark):
         assert got == {k: v + 100 for k, v in want.items()}
 
 
+@pytest.mark.parametrize("parts", [4, 8, 200])
+def test_dense_keys_of_a_large_table_with_more_columns(spark, parts):
+    rows = spark.range(300_000).select(F.sha2(F.col("id").cast("string"), 256).alias("k"), "id",
+                                       F.repeat(F.lit("x"), 20).alias("extra"))
+    keyed = dense_keys(rows, ["k"], "n", partitions=parts)
+    assert keyed.agg(F.count("n"), F.countDistinct("n"), F.min("n"), F.max("n")).first()[:] == (
+        300_000, 300_000, 1, 300_000)
+
+
 def test_lower_median_matches_sorting_with_a_hot_group(spark):
     rnd = random.Random(5)
     rows = [("hot", rnd.randrange(1000)) for _ in range(5000)]

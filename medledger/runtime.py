@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import contextlib
 import logging
-import os
 import tempfile
 import threading
 import uuid
@@ -125,15 +124,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a marker or pointer) atomically, on any file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    fs = hpath.getFileSystem(conf)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    if not fs.rename(tmp, hpath):
-        raise IOError(f"could not publish {path}")
+    # One rename that replaces the old file: a stop leaves the old or the new text, never none.
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(
+        fs.makeQualified(tmp), fs.makeQualified(hpath), how)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -164,7 +166,3 @@ def log_counts_by(df: DataFrame, stage: str, column: str = "source") -> dict:
     counts = {r[0]: r[1] for r in df.groupBy(column).count().collect()}
     log.info("rows %s: %s", stage, counts)
     return counts
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")

@@ -158,7 +158,7 @@ def lines_from_folder(spark: SparkSession, folder: str) -> DataFrame:
         whole = spark.read.text(paths, wholetext=True).select(
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_modified"),
-            F.regexp_replace("value", r"\n$", "").alias("text"),
+            F.regexp_replace("value", r"\n\z", "").alias("text"),
             F.col("value").alias("raw"))
         lines = whole.select(
             "file_name", "file_modified",

@@ -14,7 +14,7 @@ log = logging.getLogger("medledger")
 
 def _as_lines(files: DataFrame) -> DataFrame:
     """Whole-file rows (``value`` plus file metadata) as claim-folder lines."""
-    text = F.regexp_replace("value", r"\n$", "")
+    text = F.regexp_replace("value", r"\n\z", "")
     return files.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_modified"),

@@ -25,21 +25,23 @@ def file_glob(path: str) -> str:
 
 
 class VersionedTable:
-    """A stored table whose versions are tagged with the micro-batch that wrote them."""
+    """A stored table whose versions are tagged, with a micro-batch or with the version of another table."""
 
     def __init__(self, spark: SparkSession, table_dir: str):
         self.spark, self.table_dir = spark, table_dir.rstrip("/")
 
-    def last_batch(self) -> int:
-        cur = current_version(self.spark, self.table_dir)
-        m = re.search(r"/v-b(\d+)-[0-9a-f]+$", cur or "")
-        return int(m.group(1)) if m else -1
+    def tag(self) -> str | None:
+        """The tag of the published version."""
+        m = re.search(r"/v-(.+)-[0-9a-f]+$", current_version(self.spark, self.table_dir) or "")
+        return m.group(1) if m else None
 
-    def read(self) -> DataFrame | None:
-        cur = current_version(self.spark, self.table_dir)
-        return self.spark.read.parquet(cur) if cur else None
+    def read(self, version: str | None = None) -> DataFrame | None:
+        """The published version, or the one in the subfolder ``version``."""
+        path = f"{self.table_dir}/{version}" if version else current_version(self.spark, self.table_dir)
+        return self.spark.read.parquet(path) if path else None
 
-    def publish(self, df: DataFrame, batch_id: int) -> str:
-        path = write_version(df, self.table_dir, tag=f"b{batch_id:012d}")
+    def publish(self, df: DataFrame, tag: str) -> str:
+        """Write and publish a new version; returns the name of its subfolder."""
+        path = write_version(df, self.table_dir, tag=tag)
         publish_path(self.spark, self.table_dir, path)
-        return path
+        return path.rsplit("/", 1)[-1]

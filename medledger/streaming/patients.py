@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.patients import transform_patients
 from ..operators.scd2 import merge_history
-from ..runtime import read_text, write_text
+from ..runtime import path_exists, read_text, write_text
 from ..sinks.store import current_version, write_and_publish
 from .common import MAX_FILE_AGE
 
 log = logging.getLogger("medledger")
 
-MARKER = "_LAST_SNAPSHOT"
+BASE = "_BEFORE"
 
 
 def run_patient_history(spark: SparkSession, snapshots: str, schema, history_dir: str, checkpoint: str,
@@ -23,28 +23,30 @@ def run_patient_history(spark: SparkSession, snapshots: str, schema, history_dir
     """Merge each arriving snapshot into the type 2 history.
 
     ``snapshots`` is a folder (or glob) of files in the unified patient
-    layout with ``extracted_on``; a file holds whole snapshots. Within a
-    micro-batch, snapshots are applied in date order, each cleaned with
-    ``as_of`` = its date. After each, the history is written as a new
-    version and published, then the snapshot date is recorded in
-    ``history_dir/_LAST_SNAPSHOT``; a snapshot not after the recorded one
-    (a replay after a restart) is skipped, so it changes nothing.
+    layout with ``extracted_on``; a snapshot may come in any number of files.
+    Within a micro-batch, snapshots are applied in date order, each cleaned
+    with ``as_of`` = its date, and the history is published as a new version
+    after each. The version that a snapshot was first merged into is remembered;
+    when more of its files arrive, all that is there of it is merged into
+    that version anew. A snapshot older than the history changes nothing.
     """
-    marker = f"{history_dir.rstrip('/')}/{MARKER}"
+    root = history_dir.rstrip("/")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         dates = [r[0] for r in batch.select("extracted_on").distinct().orderBy("extracted_on").collect()]
         for d in dates:
-            last = read_text(spark, marker)
-            if last and d <= dt.date.fromisoformat(last.strip()):
-                log.info("snapshot %s already applied; skipped", d)
+            now = (current_version(spark, history_dir) or "").rsplit("/", 1)[-1]
+            if now and d < dt.date.fromisoformat(now[2:12]):
+                log.info("snapshot %s is older than the history; skipped", d)
                 continue
-            cur = current_version(spark, history_dir)
-            hist = spark.read.parquet(cur) if cur else None
-            snap = batch.where(F.col("extracted_on") == F.lit(d)).drop("extracted_on")
-            merged = merge_history(hist, transform_patients(snap, d), d)
+            marker = f"{root}/{BASE}-{d.isoformat()}"
+            if not path_exists(spark, marker):
+                write_text(spark, marker, now)
+            base = read_text(spark, marker).strip()
+            snap = spark.read.schema(schema).parquet(snapshots).where(F.col("extracted_on") == F.lit(d))
+            merged = merge_history(spark.read.parquet(f"{root}/{base}") if base else None,
+                                   transform_patients(snap.drop("extracted_on"), d), d)
             path = write_and_publish(merged, history_dir, tag=d.isoformat())
-            write_text(spark, marker, d.isoformat())
             log.info("snapshot %s applied; history at %s", d, path)
 
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)

@@ -76,9 +76,12 @@ def run_transaction_state(spark: SparkSession, sources: dict[str, str], table_di
     """Keep the current version of every transaction while extract files arrive.
 
     Each micro-batch is upserted into the stored current-transactions table
-    (a new version, published after it is complete). With ``totals_dir`` the
-    per-day totals are updated after every batch from the keys it touched
-    only: their new versions are added, the versions they replaced removed. Runs
+    (a new version, published after it is complete). Merging rows a second
+    time changes nothing, so a batch that is replayed after a stop is simply merged again. With
+    ``totals_dir`` the per-day totals are updated after every batch from the
+    keys it touched only: their new versions are added, the versions they
+    replaced removed. Totals are tagged with the table version they belong to
+    and go on from there, so they also catch up after a stop between the two writes. Runs
     until the input present now is consumed; a later call with the same
     ``checkpoint`` resumes with the files that arrived since. Returns the
     stored current table.
@@ -87,18 +90,14 @@ def run_transaction_state(spark: SparkSession, sources: dict[str, str], table_di
     totals = VersionedTable(spark, totals_dir) if totals_dir else None
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= table.last_batch():
-            log.info("batch %d already applied; skipped", batch_id)
-            return
-        stored = table.read()
-        merged = merge_current(stored, batch)
-        path = table.publish(merged, batch_id)
+        version = table.publish(merge_current(table.read(), batch), f"b{batch_id:012d}")
         if totals is not None:
             keys = batch.select("source", "TransactionID").distinct()
-            replaced = stored.join(keys, ["source", "TransactionID"], "left_semi") if stored is not None else None
-            now = spark.read.parquet(path).join(keys, ["source", "TransactionID"], "left_semi")
-            totals.publish(apply_to_totals(totals.read(), replaced, now), batch_id)
-        log.info("batch %d upserted into %s", batch_id, path)
+            counted = totals.tag()
+            replaced = table.read(counted).join(keys, ["source", "TransactionID"], "left_semi") if counted else None
+            now = table.read(version).join(keys, ["source", "TransactionID"], "left_semi")
+            totals.publish(apply_to_totals(totals.read(), replaced, now), version)
+        log.info("batch %d upserted as %s", batch_id, version)
 
     q = (transaction_stream(spark, sources, max_files_per_trigger).writeStream
          .foreachBatch(upsert).option("checkpointLocation", checkpoint)

@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from medledger.constants import TRANSACTION_COLUMNS
 from medledger.operators.upsert import CURRENT_COLUMNS
-from medledger.plans import incremental, transactions
+from medledger.plans import history, incremental, transactions
+from medledger.sources import landing
 from medledger.streaming import common, transactions as stream_tx
+from medledger.streaming.patients import run_patient_history
 
 
 def split_files(spark, src, dest, parts):
@@ -37,7 +40,37 @@ def test_transaction_state_survives_a_restart(spark, sf0001, scratch):
     final = stream_tx.run_transaction_state(spark, sources, f"{scratch}/cur", f"{scratch}/ck",
                                             max_files_per_trigger=1)
     assert keyed(final) == keyed(transactions.transaction_extract(spark, sf0001))
-    assert common.VersionedTable(spark, f"{scratch}/cur").last_batch() >= 1
+    assert common.VersionedTable(spark, f"{scratch}/cur").tag() > "b000000000000"
+    # a new checkpoint reads all files again; rows that are stored already change nothing
+    again = stream_tx.run_transaction_state(spark, sources, f"{scratch}/cur", f"{scratch}/ck2")
+    assert keyed(again) == keyed(final)
+
+
+def test_daily_totals_catch_up_after_a_stop_between_the_two_tables(spark, sf0001, scratch, monkeypatch):
+    sources = {"hospital_a": f"{sf0001}/transactions_a.parquet", "hospital_b": f"{sf0001}/transactions_b.parquet"}
+    args = (spark, sources, f"{scratch}/cur", f"{scratch}/ck", f"{scratch}/totals")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(stream_tx, "apply_to_totals", stop)
+        with pytest.raises(Exception, match="stopped"):
+            stream_tx.run_transaction_state(*args)
+    stream_tx.run_transaction_state(*args)
+    got = stream_tx.daily_totals(common.VersionedTable(spark, f"{scratch}/totals").read())
+    want = incremental.stream_daily_billing_totals(spark, sf0001)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_snapshots_in_several_files_give_the_replayed_history(spark, sf0001, scratch):
+    for d in landing.snapshot_dates(spark, sf0001):
+        rows = landing.extract_patients(spark, sf0001, d).withColumn("extracted_on", F.lit(d))
+        rows.repartition(4).write.parquet(f"{scratch}/in/{d}")
+    got = run_patient_history(spark, f"{scratch}/in/*/*.parquet", rows.schema, f"{scratch}/history", f"{scratch}/ck",
+                              max_files_per_trigger=3)
+    want = history.scd2_replay_batches(spark, sf0001)
+    assert got.count() == want.count() and got.select(want.columns).exceptAll(want).count() == 0
 
 
 def test_dedup_stream_keeps_one_row_per_distinct_content(spark, sf0001):

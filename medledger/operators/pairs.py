@@ -30,3 +30,14 @@ def sorted_neighbourhood(df: DataFrame, id_col: str, key, window: int = 5) -> Da
     pairs = shifted.join(ranked, "__ml_pos").select(
         F.least("__ml_a", "__ml_id").alias("id_a"), F.greatest("__ml_a", "__ml_id").alias("id_b"))
     return pairs.where(F.col("id_a") != F.col("id_b"))
+
+
+def shared_value_pairs(df: DataFrame, id_col: str, key) -> DataFrame:
+    """Pairs ``(id_a, id_b)`` that hold all records with the same ``key`` together.
+
+    Each record is paired with the smallest id of its key, so however many
+    records share a value, all are linked and none gives more than one pair.
+    """
+    k = df.select(F.col(id_col).alias("id_b"), key.alias("__ml_bk")).where(F.col("__ml_bk").isNotNull())
+    first = k.groupBy("__ml_bk").agg(F.min("id_b").alias("id_a"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return k.join(first, "__ml_bk").where("id_a < id_b").select("id_a", "id_b")

@@ -9,33 +9,22 @@ from ..sources import landing
 from .reports import payment_lags
 from .transactions import transaction_transform
 
-# HyperLogLog++ relative standard deviation: 1% gives 2^14 registers per
-# group, and a 5% error is five standard deviations.
-DISTINCT_RSD = 0.01
+# Registers of a distinct-count sketch, as a power of two: 2^14 give a standard error of about 0.8%.
+SKETCH_BITS = 14
 
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_patients_by_month(spark: SparkSession, data_dir: str, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_patients_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct patients per hospital and service month.
 
-    Every group gets a HyperLogLog++ sketch (1% standard error, mergeable, a
-    fixed 16 KB per group whatever the data size). Sketches of small
-    cardinalities can still be a few values off, so groups whose estimate
-    is below ``exact_below`` are counted exactly over their own rows; the
-    list of those groups has one row per (hospital, month) and is broadcast.
+    Every group gets one mergeable sketch of bounded size. It counts small
+    groups exactly and is within about 1% (one standard deviation) for large ones.
     """
     tx = transaction_transform(spark, data_dir).where(F.col("ServiceDate").isNotNull())
-    rows = tx.select("source", month_start("ServiceDate").alias("month"),
-                     upper_stripped("PatientID").alias("__ml_p"))
-    est = rows.groupBy("source", "month").agg(
-        F.approx_count_distinct("__ml_p", DISTINCT_RSD).alias("__ml_est"))
-    small = est.where(F.col("__ml_est") < exact_below).select("source", "month")
-    exact = (rows.join(F.broadcast(small), ["source", "month"])
-             .groupBy("source", "month").agg(F.countDistinct("__ml_p").alias("__ml_exact")))
-    out = est.join(exact, ["source", "month"], "left")
-    return out.select("source", "month", F.coalesce("__ml_exact", "__ml_est").cast("long").alias("patients"))
+    return tx.groupBy("source", month_start("ServiceDate").alias("month")).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(upper_stripped("PatientID"), F.lit(SKETCH_BITS))).alias("patients"))
 
 
 def approx_payment_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

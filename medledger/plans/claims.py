@@ -89,13 +89,13 @@ def claim_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = latest_claim_lines(claims).select("source", "ClaimID",
                                                plain_number("ClaimAmount").alias("claim_amount"))
     lines = (transaction_extract(spark, data_dir).groupBy("source", "ClaimID")
-             .agg(F.sum(F.col("Amount").cast("decimal(38,10)")).cast("double").alias("lines_amount")))
+             .agg(F.sum(F.col("Amount").try_cast("decimal(38,10)")).cast("double").alias("lines_amount")))
     out = latest.join(lines, ["source", "ClaimID"])
     diff = F.col("claim_amount") - F.col("lines_amount")
-    # Compared in decimal, so a difference of exactly one cent matches.
-    exact = F.col("claim_amount").cast("decimal(38,10)") - F.col("lines_amount").cast("decimal(38,10)")
+    # Compared in decimal, so a difference of exactly one cent matches; amounts beyond its range are compared as they are.
+    exact = F.col("claim_amount").try_cast("decimal(38,10)") - F.col("lines_amount").try_cast("decimal(38,10)")
     return out.select("source", "ClaimID", "claim_amount", "lines_amount", diff.alias("difference"),
-                      (F.abs(exact) <= F.lit(0.01).cast("decimal(38,10)")).alias("matches"))
+                      F.coalesce(F.abs(exact) <= F.lit(0.01).cast("decimal(38,10)"), F.abs(diff) <= 0.01).alias("matches"))
 
 
 def duplicate_claim_submissions(spark: SparkSession, data_dir: str) -> DataFrame:

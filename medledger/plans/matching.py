@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -10,7 +11,7 @@ from ..constants import HOSPITAL_A, HOSPITAL_B, PATIENT_KEY
 from ..functions import comparison_form, digits_only
 from ..operators.graph import connected_components
 from ..operators.joins import lookup_join
-from ..operators.pairs import sorted_neighbourhood
+from ..operators.pairs import shared_value_pairs, sorted_neighbourhood
 from ..runtime import materialize
 from .history import full_history
 from .patients import patient_transform
@@ -58,19 +59,16 @@ MATCH_FEATURES = ["first_sim", "last_sim", "middle_sim", "address_sim", "phone_e
 
 
 def candidate_pairs(records: DataFrame, window: int = 5) -> DataFrame:
-    """Candidate pairs from several sorted-neighbourhood passes (name, phone, SSN, address)."""
-    keys = [
+    """Candidate pairs: neighbours in the order of several keys, which also finds typing errors, and
+    links among all records that share a phone number, SSN or address, however many they are."""
+    shared = [F.col("PhoneNumber"), _ssn9(), comparison_form("Address")]
+    sounds = [
         F.concat_ws("|", F.soundex(comparison_form("LastName")), F.col("DOB").cast("string")),
         F.concat_ws("|", F.soundex(comparison_form("FirstName")), F.soundex(comparison_form("LastName"))),
-        F.col("PhoneNumber"),
-        _ssn9(),
-        comparison_form("Address"),
     ]
-    out = None
-    for k in keys:
-        p = sorted_neighbourhood(records, PATIENT_KEY, k, window)
-        out = p if out is None else out.unionByName(p)
-    return out.distinct()
+    found = [sorted_neighbourhood(records, PATIENT_KEY, k, window) for k in sounds + shared]
+    found += [shared_value_pairs(records, PATIENT_KEY, k) for k in shared]
+    return functools.reduce(DataFrame.unionByName, found).distinct()
 
 
 def pair_features(records: DataFrame, pairs: DataFrame) -> DataFrame:

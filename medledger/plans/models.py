@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..functions import strip, upper_stripped
 from ..runtime import materialize
@@ -68,42 +68,55 @@ def denial_risk_model(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.d
 
 
 def weekly_receipts(tx: DataFrame) -> DataFrame:
-    """Paid money and paid lines per payor and week of the payment date (weeks start Monday),
-    with weeks without receipts filled with zero between a payor's first and last week."""
+    """Paid money and paid lines per payor and week of the payment date (weeks start Monday).
+
+    Weeks run from a payor's first receipt to the last complete week of all
+    payments; weeks without receipts are zero.
+    """
     paid = tx.where((F.col("PaidAmount") > 0) & F.col("PaidDate").isNotNull())
     weekly = paid.groupBy("PayorID", F.date_trunc("week", "PaidDate").cast("date").alias("week")).agg(
         F.sum(F.col("PaidAmount").try_cast("decimal(38,10)")).cast("double").alias("paid"),
-        F.count(F.lit(1)).alias("lines"))
-    span = weekly.groupBy("PayorID").agg(F.min("week").alias("first"), F.max("week").alias("last"))
-    grid = span.select("PayorID", F.explode(F.sequence("first", "last", F.expr("INTERVAL 7 DAYS"))).alias("week"))
-    return (grid.join(weekly, ["PayorID", "week"], "left")
-            .select("PayorID", "week", F.coalesce("paid", F.lit(0.0)).alias("paid"),
+        F.count(F.lit(1)).alias("lines"), F.max("PaidDate").alias("day"))
+    weekly = materialize(weekly, "weekly-receipts")
+    newest = F.date_add(F.max("day"), 1)  # the week before the one that this day is in is complete
+    last = weekly.agg(F.date_sub(F.date_trunc("week", newest).cast("date"), 7)).first()[0]
+    grid = weekly.groupBy("PayorID").agg(F.min("week").alias("first")).where(F.col("first") <= F.lit(last)).select(
+        "PayorID", F.explode(F.sequence("first", F.lit(last), F.expr("INTERVAL 7 DAYS"))).alias("week"))
+    return (grid.join(weekly, (grid["PayorID"].eqNullSafe(weekly["PayorID"])) & (grid["week"] == weekly["week"]), "left")
+            .select(grid["PayorID"], grid["week"], F.coalesce("paid", F.lit(0.0)).alias("paid"),
                     F.coalesce("lines", F.lit(0)).cast("long").alias("lines")))
 
 
-def payment_lag_forecast(spark: SparkSession, data_dir: str, horizon: int = 4, history_weeks: int = 12) -> DataFrame:
-    """Weekly payment receipts per payor for the ``horizon`` weeks after the last observed
-    week, forecast by a damped linear trend over the last ``history_weeks`` weeks.
+def forecast_receipts(weekly: DataFrame, horizon: int = 4, half_life: float = 6.0) -> DataFrame:
+    """Forecast the ``horizon`` weeks after the last one of ``weekly``, per payor.
 
-    Per payor (null payor is self-pay): the level is the mean of the recent
-    weeks, the slope their least-squares trend, damped by half; forecasts are
-    never negative. Output: ``PayorID, week, forecast_paid, forecast_lines,
-    history_mean_paid``.
+    All weeks count, each half as much as one ``half_life`` weeks later. The
+    forecast is their weighted mean, moved along half of their weighted
+    least-squares trend, and never negative.
     """
-    weekly = weekly_receipts(transaction_transform(spark, data_dir))
     last = weekly.agg(F.max("week")).first()[0]
-    recent = weekly.where(F.col("week") > F.date_sub(F.lit(last), 7 * history_weeks))
-    t = (F.datediff("week", F.lit(last)) / 7).cast("double")
-    stats = recent.withColumn("t", t).groupBy("PayorID").agg(
-        F.avg("paid").alias("mean_paid"), F.avg("lines").alias("mean_lines"), F.avg("t").alias("mean_t"),
-        F.covar_pop("t", "paid").alias("cov_tp"), F.var_pop("t").alias("var_t"),
-        F.covar_pop("t", "lines").alias("cov_tl"))
-    slope_p = F.when(F.col("var_t") > 0, F.col("cov_tp") / F.col("var_t")).otherwise(F.lit(0.0)) * 0.5
-    slope_l = F.when(F.col("var_t") > 0, F.col("cov_tl") / F.col("var_t")).otherwise(F.lit(0.0)) * 0.5
-    out = stats.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    ahead = F.col("h").cast("double") - F.col("mean_t")
-    return out.select(
+    rows = weekly.withColumn("t", (F.datediff("week", F.lit(last)) / 7).cast("double")).withColumn(
+        "w", F.pow(F.lit(0.5), -F.col("t") / half_life))
+    total = lambda c: F.sum(F.col("w") * c)
+    stats = rows.groupBy("PayorID").agg(
+        F.sum("w").alias("w"), total(F.col("t")).alias("t"), total(F.col("t") * F.col("t")).alias("tt"),
+        *(total(F.col(c)).alias(c) for c in ("paid", "lines")),
+        *(total(F.col("t") * F.col(c)).alias(f"t_{c}") for c in ("paid", "lines")))
+    mean = lambda c: F.col(c) / F.col("w")
+    spread = mean("tt") - mean("t") * mean("t")
+    ahead = F.col("h").cast("double") - mean("t")
+
+    def forecast(c: str) -> Column:
+        slope = F.when(spread > 1e-9, (mean(f"t_{c}") - mean("t") * mean(c)) / spread).otherwise(F.lit(0.0))
+        return F.greatest(F.lit(0.0), mean(c) + slope * 0.5 * ahead)
+
+    return stats.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).select(
         "PayorID", F.date_add(F.lit(last), (F.col("h") * 7).cast("int")).alias("week"),
-        F.greatest(F.lit(0.0), F.col("mean_paid") + slope_p * ahead).alias("forecast_paid"),
-        F.greatest(F.lit(0.0), F.col("mean_lines") + slope_l * ahead).alias("forecast_lines"),
-        F.col("mean_paid").alias("history_mean_paid"))
+        forecast("paid").alias("forecast_paid"), forecast("lines").alias("forecast_lines"),
+        mean("paid").alias("history_mean_paid"))
+
+
+def payment_lag_forecast(spark: SparkSession, data_dir: str, horizon: int = 4) -> DataFrame:
+    """Weekly payment receipts per payor (null payor is self-pay) for the weeks after the last
+    complete one. Output: ``PayorID, week, forecast_paid, forecast_lines, history_mean_paid``."""
+    return forecast_receipts(weekly_receipts(transaction_transform(spark, data_dir)), horizon)

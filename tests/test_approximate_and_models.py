@@ -71,3 +71,16 @@ def test_forecast_is_non_negative_and_covers_every_payor(spark, sf001):
     assert fc.where("forecast_paid < 0 OR forecast_lines < 0").count() == 0
     payors = weekly.select("PayorID").distinct().count()
     assert fc.count() == 4 * payors
+
+
+def test_forecast_of_held_back_weeks_is_close_to_a_plain_average_or_better(spark, sf001):
+    weekly = models.weekly_receipts(transactions.transaction_transform(spark, sf001))
+    last = weekly.agg(F.max("week")).first()[0]
+    known = weekly.where(F.col("week") <= F.date_sub(F.lit(last), 28))
+    forecast = models.forecast_receipts(known)
+    plain = known.groupBy("PayorID").agg(F.avg("paid").alias("plain"))
+    both = forecast.join(plain, forecast["PayorID"].eqNullSafe(plain["PayorID"])).select(
+        forecast["PayorID"].alias("p"), forecast["week"].alias("w"), "forecast_paid", "plain")
+    real = both.join(weekly, both["p"].eqNullSafe(weekly["PayorID"]) & (both["w"] == weekly["week"]))
+    off = real.agg(F.sum(F.abs(F.col("paid") - F.col("forecast_paid"))), F.sum(F.abs(F.col("paid") - F.col("plain")))).first()
+    assert off[0] <= 1.1 * off[1]

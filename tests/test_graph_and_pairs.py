@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import random
 
-from medledger.operators.graph import connected_components
-from medledger.operators.pairs import sorted_neighbourhood
+from medledger.operators.graph import connected_components, link_components
+from medledger.operators.pairs import shared_value_pairs, sorted_neighbourhood
 from pyspark.sql import functions as F
 
 
@@ -51,3 +51,15 @@ def test_sorted_neighbourhood_pairs_are_window_neighbours(spark):
     order = sorted([(k, i) for i, k in rows if k is not None])
     want = {tuple(sorted((order[j][1], order[j + 1][1]))) for j in range(len(order) - 1)}
     assert got == want
+
+
+def test_many_records_with_one_value_are_held_together_by_few_pairs(spark):
+    df = spark.createDataFrame([(f"p{i:03d}", "same" if i % 2 else f"own{i}") for i in range(200)], "id string, k string")
+    pairs = [tuple(r) for r in shared_value_pairs(df, "id", F.col("k")).collect()]
+    assert sorted(pairs) == [("p001", f"p{i:03d}") for i in range(3, 200, 2)]
+
+
+def test_components_of_a_long_chain(spark):
+    links = spark.range(1, 3000).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
+    found = link_components(links)
+    assert found.count() == 3000 and found.where("label != 0").count() == 0

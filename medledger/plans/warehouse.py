@@ -15,14 +15,12 @@ from ..operators import dimensions as dims
 from ..operators import facts
 from ..operators.keys import dense_keys
 from ..operators.quality import referential_integrity as ri_report
-from ..operators.scd2 import merge_history
 from ..runtime import materialize, path_exists, read_text, stage_scope, workspace, write_text
-from ..sinks.store import current_version, write_and_publish
+from ..sinks.store import current_version
 from ..sinks.tables import load_table
 from ..sources import claims as claim_files
 from ..sources import landing
-from ..sources.stored import read_existing_dimension as read_stored
-from .history import cleaned_snapshot, full_history, replay
+from .history import full_history, replay
 from .patients import patient_transform
 from .transactions import transaction_extract, transaction_transform
 
@@ -193,20 +191,21 @@ class WarehouseRun:
             load_table(df, path, partition_col=part, cluster_cols=cluster)
         return read_back(self.spark, path, df)
 
-    def history(self, merge_latest_only: bool = False) -> DataFrame:
-        """Patient history: every snapshot replayed, or (``merge_latest_only``) the stored
-        history extended by the latest snapshot."""
+    def history(self) -> DataFrame:
+        """The stored patient history, extended by every landed snapshot after the last one it holds.
+
+        Full runs and later runs share this history, so it also keeps what
+        is no longer landed. Without a stored history all snapshots are replayed.
+        """
         spark, data_dir = self.spark, self.data_dir
-        if not merge_latest_only:
-            return full_history(spark, data_dir)
-        latest = landing.snapshot_dates(spark, data_dir)[-1]
-        stored = read_stored(spark, self.history_dir)
-        start = stored if stored.columns and path_exists(spark, self.history_dir) else None
-        merged = merge_history(start, cleaned_snapshot(spark, data_dir, latest), latest)
-        path = write_and_publish(merged, self.history_dir, tag=f"{latest.isoformat()}-{self.run_id}")
-        return spark.read.parquet(path)
-
-    def run(self, merge_latest_only: bool = False, fail_after: int | None = None) -> DataFrame:
+        stored = current_version(spark, self.history_dir)
+        dates = landing.snapshot_dates(spark, data_dir)
+        if stored:
+            applied = dt.date.fromisoformat(stored.rsplit("/", 1)[-1][2:12])
+            dates = [d for d in dates if d > applied]
+        return replay(spark, data_dir, self.history_dir, dates, spark.read.parquet(stored) if stored else None)
+
+    def run(self, fail_after: int | None = None) -> DataFrame:
         """Build, write and publish the warehouse; returns ``table_name, row_count``.
 
         ``fail_after`` stops the run with an error after that many tables
@@ -214,9 +213,9 @@ class WarehouseRun:
         removed after a successful run.
         """
         with stage_scope(self.spark):
-            return self._run(merge_latest_only, fail_after)
+            return self._run(fail_after)
 
-    def _run(self, merge_latest_only: bool, fail_after: int | None) -> DataFrame:
+    def _run(self, fail_after: int | None) -> DataFrame:
         spark, data_dir = self.spark, self.data_dir
         written = {}
 
@@ -230,7 +229,7 @@ class WarehouseRun:
                 raise RuntimeError(f"run {self.run_id} stopped after {table}")
             return written[table]
 
-        history = step("dim_patients", self.history(merge_latest_only))
+        history = step("dim_patients", self.history())
         tx = materialize(transaction_transform(spark, data_dir), "transactions")
         providers = step("dim_providers", dims.dim_providers(tx))
         procedures = step("dim_procedures", dims.dim_procedures(tx, procedure_lookup_ingest(spark, data_dir)))
@@ -269,10 +268,10 @@ def warehouse_next_batch_run(spark: SparkSession, data_dir: str, root: str | Non
     root = root or workspace(spark, "warehouse")
     dates = landing.snapshot_dates(spark, data_dir)
     history_dir = f"{root}/patient_history"
-    if not path_exists(spark, history_dir) and len(dates) > 1:
+    if not current_version(spark, history_dir) and len(dates) > 1:
         replay(spark, data_dir, history_dir, dates[:-1])
     run = WarehouseRun(spark, data_dir, root, history_dir=history_dir)
-    run.run(merge_latest_only=True)
+    run.run()
     return published_table(spark, root, "dim_patients")
 
 

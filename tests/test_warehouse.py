@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from medledger.plans import history, warehouse
 from medledger.runtime import read_text
+from medledger.sources import landing
 
 
 def rows_by_key(df, key=("source", "TransactionID")):
@@ -52,6 +53,25 @@ def test_next_batch_run_equals_full_replay(spark, sf0001, scratch):
     assert {r["patient_sk"]: tuple(r) for r in got.collect()} == {r["patient_sk"]: tuple(r) for r in want.collect()}
 
 
+def test_a_later_run_continues_the_history_of_a_full_run(spark, sf0001, scratch):
+    dates = landing.snapshot_dates(spark, sf0001)
+
+    def landed(name, wanted):
+        os.makedirs(f"{scratch}/{name}")
+        for table in os.listdir(sf0001):
+            if table.startswith("patients_"):
+                rows = spark.read.parquet(f"{sf0001}/{table}").where(F.col("extracted_on").isin(wanted))
+                rows.write.parquet(f"{scratch}/{name}/{table}")
+            else:
+                os.symlink(f"{sf0001}/{table}", f"{scratch}/{name}/{table}")
+        return f"{scratch}/{name}"
+
+    warehouse.warehouse_full_run(spark, landed("first", dates[:-1]), f"{scratch}/w")
+    got = warehouse.warehouse_next_batch_run(spark, landed("next", dates[-1:]), f"{scratch}/w")
+    want = history.scd2_replay_batches(spark, sf0001)
+    assert {r["patient_sk"]: tuple(r) for r in got.collect()} == {r["patient_sk"]: tuple(r) for r in want.collect()}
+
+
 def test_day_partitions_are_pruned_and_month_grain_round_trips(spark, sf0001, scratch):
     import datetime as dt
     from medledger.sinks.tables import load_table

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ..operators.graph import link_components
+from ..operators.joins import lookup_join
 from ..runtime import materialize
 from .arrays import BLANKS, mix, runs, slices, text_bytes, windows
 
@@ -251,7 +252,9 @@ def _links(families: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     block, so a second pass takes them through all blocks.
     """
     sizes = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    members = families.join(sizes, "family").join(texts, "class").withColumn(
+    members = materialize(families.join(sizes, "family"), "members")
+    # a few documents in a hundred have relatives: as long as their list is short, it goes to the texts
+    members = lookup_join(texts, members, "class", "class", how="inner").withColumn(
         "block", F.pmod(F.xxhash64("class"), F.col("blocks")))
     members = materialize(members, "families")
     large = members.where("blocks > 1")

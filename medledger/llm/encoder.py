@@ -10,6 +10,7 @@ up from then on.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 from .arrays import slices
 
 #: Pieces a worker remembers before it starts over; bounds its memory, not the texts.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 _PIECES = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 # white space other than blank and line feed in front of one of them: cut only after visible characters
 _IRREGULAR = re.compile("[\t\r\x0b\x0c\x1c-\x1f\x85\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000][ \n]")
@@ -77,11 +78,12 @@ class Encoder:
         cut = [pieces(t) for t in texts]
         if len(self.number) > REMEMBERED:
             self._forget()
-        new = dict.fromkeys(p for parts in cut for p in parts if p not in self.number)
+        new = set().union(*cut).difference(self.number)
         if new:
             self._learn(list(new))
         counts = np.fromiter(map(len, cut), np.int64, len(cut))
-        return np.fromiter((self.number[p] for parts in cut for p in parts), np.int64, counts.sum()), counts
+        met = map(self.number.__getitem__, itertools.chain.from_iterable(cut))
+        return np.fromiter(met, np.int64, counts.sum()), counts
 
     def count(self, texts: list[str]) -> np.ndarray:
         """Tokens per text."""

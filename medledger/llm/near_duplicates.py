@@ -209,18 +209,23 @@ def linked(keys: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
     return group
 
 
+_VERIFIED = ["family", "block", "blocks"]
+
+
 def _verify(members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) inside every (family, block) of ``members``, which also has ``class`` and ``text``."""
+    """For every row of ``members``, which has a ``class`` and its ``text``: the first class ``b`` of the group that
+    links form around class ``a`` inside its (family, block)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, ids, keys, sizes = None, [], [], []
 
         def links() -> pa.RecordBatch:
             group = linked(np.concatenate(keys), np.concatenate([[0], np.cumsum(np.concatenate(sizes))]), percent)
             a = np.concatenate(ids)
-            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(a[group])], names=["a", "b"])
+            where = [pa.array(np.full(len(a), value)) for value in now]
+            return pa.RecordBatch.from_arrays([*where, pa.array(a), pa.array(a[group])], names=[*_VERIFIED, "a", "b"])
 
         for batch in batches:
-            groups = np.stack([batch.column(c).to_numpy() for c in ("family", "block")], axis=1)
+            groups = np.stack([batch.column(c).to_numpy() for c in _VERIFIED], axis=1)
             cuts = [0, *(np.flatnonzero((groups[1:] != groups[:-1]).any(axis=1)) + 1).tolist(), len(groups)]
             for start, stop in zip(cuts[:-1], cuts[1:]):
                 if start == stop:
@@ -239,17 +244,29 @@ def _verify(members: DataFrame, width: int, percent: int) -> DataFrame:
             yield links()
 
     n = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (members.select("family", "block", "class", "text").repartition(n, "family", "block")
-            .sortWithinPartitions("family", "block").mapInArrow(run, "a long, b long"))
+    return (members.select(*_VERIFIED, "class", "text").repartition(n, "family", "block")
+            .sortWithinPartitions("family", "block")
+            .mapInArrow(run, "family long, block long, blocks long, a long, b long"))
+
+
+def _around_one_pivot(verified: DataFrame, pivots: DataFrame) -> DataFrame:
+    """Per family, the classes that some block links to one and the same pivot: the one with the most of them."""
+    group = ["family", "block", "b"]
+    sizes = verified.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
+    held = verified.join(pivots.select(F.col("class").alias("a")), "a").join(sizes, group)
+    best = held.groupBy("family", "a").agg(F.sum("n").alias("n")).groupBy("family").agg(
+        F.max_by("a", F.struct("n", "a")).alias("a"))
+    return verified.join(held.join(best, ["family", "a"], "left_semi").select(*group), group, "left_semi").select(
+        F.col("a").alias("class")).distinct()
 
 
-def _links(families: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """All links that hold families together, as (a, b) classes.
+def _groups(families: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``class, label`` of all members of ``families``: classes that links hold together share a label.
 
     A family of up to ``BLOCK`` classes is verified as a whole. A larger one is
-    dealt into blocks that all hold the same few pivots. What is linked to a
-    pivot in some block is one group; the rest, the strays, may have links in any
-    block, so a second pass takes them through all blocks.
+    dealt into blocks that all hold the same few pivots. The classes linked to one
+    of the pivots are one group, whatever other links they have. All others may
+    have links in any block, so a second pass takes them through all blocks.
     """
     sizes = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     members = materialize(families.join(sizes, "family"), "members")
@@ -258,18 +275,21 @@ def _links(families: DataFrame, texts: DataFrame, width: int, percent: int) -> D
         "block", F.pmod(F.xxhash64("class"), F.col("blocks")))
     members = materialize(members, "families")
     large = members.where("blocks > 1")
-    pivots = large.withColumn("rank", F.row_number().over(
-        Window.partitionBy("family").orderBy(F.xxhash64("class", F.lit(1))))).where(F.col("rank") <= PIVOTS)
+    pivots = large.select("family", "class").withColumn("rank", F.row_number().over(
+        Window.partitionBy("family").orderBy(F.xxhash64("class", F.lit(1)), "class"))).where(F.col("rank") <= PIVOTS)
     everywhere = lambda rows: rows.withColumn("home", F.col("block")).withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("block != home").select(members.columns)
-    first = materialize(_verify(members.unionByName(everywhere(pivots)), width, percent), "links")
+    verified = materialize(
+        _verify(members.unionByName(everywhere(large.join(pivots, "class", "left_semi"))), width, percent), "links")
+    whole = verified.where("blocks = 1").select(F.col("a").alias("class"), F.col("b").alias("label"))
     if large.isEmpty():
-        return first
-    groups = link_components(first)
-    with_pivot = groups.join(pivots.select(F.col("class").alias("node")), "node").select("label").distinct()
-    settled = groups.join(with_pivot, "label", "left_semi").select(F.col("node").alias("class"))
-    strays = large.join(settled, "class", "left_anti")
-    return first.union(_verify(large.unionByName(everywhere(strays)), width, percent))
+        return whole
+    verified = verified.where("blocks > 1")
+    others = large.join(_around_one_pivot(verified, pivots), "class", "left_anti")
+    links = verified.select("a", "b")
+    if not others.isEmpty():
+        links = links.union(_verify(large.unionByName(everywhere(others)), width, percent).select("a", "b"))
+    return whole.union(link_components(links).select(F.col("node").alias("class"), "label"))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
@@ -307,8 +327,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
             .select("bucket", "class", "registers").repartition(n, "bucket").sortWithinPartitions("bucket", "class")
             .mapInArrow(_surroundings(percent / 100), "a long, b long"))
     families = link_components(near).select(F.col("node").alias("class"), F.col("label").alias("family"))
-    links = _links(families, rows.select("class", "text"), width, percent)
-    groups = link_components(links).select(F.col("node").alias("class"), "label")
+    groups = _groups(families, rows.select("class", "text"), width, percent)
     # the smallest key of a component, for every class
     joined = classes.select("set_id", "class", "first").join(groups, "class", "left").withColumn(
         "label", F.coalesce("label", "class"))

@@ -137,6 +137,10 @@ def test_near_duplicates_match_all_comparisons(spark, block, monkeypatch):
     rows, original = [], make(120)
     for i in range(150):  # a large family, some of whose members hold together through others only
         rows.append(" ".join(w if rng.random() > 0.003 * (i % 8) else "new" for w in original))
+    drifting = make(120)
+    for i in range(60):  # a chain: only neighbours are alike
+        drifting[i * 2 % 120] = f"drift{i}"
+        rows.append(" ".join(drifting))
     for _ in range(60):
         text = make(rng.randrange(1, 60))
         rows += [" ".join(text), " ".join(text[:-1] + ["end"]), " ".join(text).upper()]

@@ -18,7 +18,7 @@ import logging
 import sys
 
 JOB_MODULES = ["patients", "transactions", "claims", "history", "warehouse", "reports", "approximate",
-               "matching", "models", "incremental"]
+               "matching", "models", "incremental", "payments", "care"]
 
 
 def jobs() -> dict:

@@ -51,6 +51,11 @@ PROVIDERS = _struct([
     ("DeptID", S), ("NPI", L), ("source", S),
 ])
 
+CLAIM_PAYMENTS = _struct([
+    ("payment_id", L), ("file_name", S), ("received_on", D), ("source", S), ("ClaimID", S), ("PayorID", S),
+    ("PaidDate", D), ("PaidAmount", DB),
+])
+
 DEPARTMENTS = _struct([("DeptID", S), ("Name", S)])
 
 # Cleaned patient row (patient_transform output) and the history on top of it.
@@ -75,6 +80,7 @@ LANDING = {
     "transactions_a": TRANSACTIONS,
     "transactions_b": TRANSACTIONS,
     "claim_lines": CLAIM_LINES,
+    "claim_payments": CLAIM_PAYMENTS,
     "cpt_codes": CPT_CODES,
     "providers": PROVIDERS,
     "departments": DEPARTMENTS,

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-LANDING_TABLES = ["patients_a", "patients_b", "transactions_a", "transactions_b", "claim_lines",
+LANDING_TABLES = ["patients_a", "patients_b", "transactions_a", "transactions_b", "claim_lines", "claim_payments",
                   "cpt_codes", "providers", "departments"]
 
 

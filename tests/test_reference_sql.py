@@ -6,16 +6,16 @@ import os
 
 import pytest
 
-from medledger.plans import (approximate, claims, history, incremental, matching, models, patients, reports,
-                             transactions, warehouse)
+from medledger.plans import (approximate, care, claims, history, incremental, matching, models, patients, payments,
+                             reports, transactions, warehouse)
 from medledger.plans.sql import all_sql
 
 from .compare import assert_same_rows, duck
 from .conftest import data_root
 
 JOBS = {}
-for module in (approximate, claims, history, incremental, matching, models, patients, reports, transactions,
-               warehouse):
+for module in (approximate, care, claims, history, incremental, matching, models, patients, payments, reports,
+               transactions, warehouse):
     for name in dir(module):
         fn = getattr(module, name)
         if callable(fn) and getattr(fn, "__module__", None) == module.__name__:

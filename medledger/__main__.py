@@ -1,10 +1,11 @@
 """Command line: run the warehouse or any single job.
 
     python -m medledger list
-    python -m medledger warehouse DATA_DIR ROOT
+    python -m medledger warehouse DATA_DIR ROOT [--run-id ID]
     python -m medledger next-batch DATA_DIR ROOT
     python -m medledger job NAME DATA_DIR OUT [--format parquet|csv|json]
 
+A stopped ``warehouse`` run resumes when it is started again with the same run ID.
 ``job`` writes the result of one job to OUT (replacing it). The Spark
 session comes from the environment (``spark-submit`` or local defaults).
 """
@@ -42,6 +43,8 @@ def main(argv=None) -> int:
         p = sub.add_parser(cmd)
         p.add_argument("data_dir")
         p.add_argument("root")
+        if cmd == "warehouse":
+            p.add_argument("--run-id", help="name of this run; the name of a stopped run resumes it")
     p = sub.add_parser("job")
     p.add_argument("name")
     p.add_argument("data_dir")
@@ -57,7 +60,7 @@ def main(argv=None) -> int:
     spark = SparkSession.builder.appName(f"medledger-{args.cmd}").getOrCreate()
     from medledger.plans import warehouse
     if args.cmd == "warehouse":
-        warehouse.warehouse_full_run(spark, args.data_dir, args.root).show(truncate=False)
+        warehouse.warehouse_full_run(spark, args.data_dir, args.root, args.run_id).show(truncate=False)
     elif args.cmd == "next-batch":
         warehouse.warehouse_next_batch_run(spark, args.data_dir, args.root)
     else:

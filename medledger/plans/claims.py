@@ -69,10 +69,16 @@ def split_clean_and_quarantine(claims: DataFrame, clean_path: str, quarantine_pa
 
 
 def claims_without_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Claim lines whose (source, ClaimID) matches no current transaction."""
-    claims = claims_folder_ingest(spark, data_dir)
-    tx = transaction_extract(spark, data_dir).select("source", "ClaimID").where("ClaimID IS NOT NULL").distinct()
-    return claims.join(tx, ["source", "ClaimID"], "left_anti").select("file_name", "line_no", "source", "ClaimID")
+    """Claim lines whose (source, ClaimID) matches no current transaction.
+
+    Lines without a claim or source match nothing; a key of their own spreads them over the tasks.
+    """
+    claims = claims_folder_ingest(spark, data_dir).select("file_name", "line_no", "source", "ClaimID")
+    claim = F.struct(F.col("source").alias("a"), F.col("ClaimID").alias("b"))
+    alone = F.struct(F.col("file_name").alias("a"), F.concat(F.lit("line "), F.col("line_no")).alias("b"))
+    missing = F.col("ClaimID").isNull() | F.col("source").isNull()
+    tx = transaction_extract(spark, data_dir).where("ClaimID IS NOT NULL").select(claim.alias("claim")).distinct()
+    return claims.withColumn("claim", F.when(missing, alone).otherwise(claim)).join(tx, "claim", "left_anti").drop("claim")
 
 
 def latest_claim_lines(claims: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..functions import unified_id
 from ..operators import cleanse, derive
 from ..operators.quality import business_rule_violations
-from ..operators.versions import KEY, current_versions
+from ..operators.versions import current_versions
 from ..runtime import log_counts_by
 from ..sources import landing
 
@@ -20,28 +20,21 @@ def _with_patient_key(df: DataFrame) -> DataFrame:
     return df.withColumn("unified_patient_id", unified_id("source", "PatientID"))
 
 
-def current_in_range(read, lo: dt.date | None = None, hi: dt.date | None = None,
+def current_in_range(versions: DataFrame, lo: dt.date | None = None, hi: dt.date | None = None,
                      date_col: str = "ServiceDate") -> DataFrame:
-    """Current versions from ``read(where)`` (every version, tagged with ``source``),
+    """Current versions among ``versions`` (every version, tagged with ``source``),
     optionally only those whose ``date_col`` lies in ``[lo, hi]``.
 
-    With a range, rows in range are read with the filter (pushed to the
-    source), and rows out of range only for the keys that have a row in range
-    (a semi join): a later version out of range must still replace an
-    earlier one in range. Works for any source that pushes filters down,
-    Parquet and JDBC alike.
+    The range applies after the current version is chosen: a later version
+    out of range must still replace an earlier one in range, so all
+    versions are read, once.
     """
+    current = _with_patient_key(current_versions(versions))
     if lo is None or hi is None:
-        return _with_patient_key(current_versions(read(None)))
+        return current
     if date_col not in DATE_COLUMNS:
         raise ValueError(f"date_col must be one of {DATE_COLUMNS}")
-    c = F.col(date_col)
-    in_range = c.between(F.lit(lo), F.lit(hi))
-    inside = read(in_range)
-    outside = read(c.isNull() | ~in_range)
-    keys = inside.select(*KEY).distinct()
-    candidates = inside.unionByName(outside.join(keys, KEY, "left_semi"))
-    return _with_patient_key(current_versions(candidates).where(in_range))
+    return current.where(F.col(date_col).between(F.lit(lo), F.lit(hi)))
 
 
 def transaction_extract(spark: SparkSession, data_dir: str, lo: dt.date | None = None,
@@ -53,7 +46,7 @@ def transaction_extract(spark: SparkSession, data_dir: str, lo: dt.date | None =
     hospital."""
     if log_counts:
         log_counts_by(landing.raw_transactions(spark, data_dir).select("source"), "transaction_extract read")
-    return current_in_range(lambda where: landing.raw_transactions(spark, data_dir, where), lo, hi, date_col)
+    return current_in_range(landing.raw_transactions(spark, data_dir), lo, hi, date_col)
 
 
 def transform_transactions(df: DataFrame) -> DataFrame:

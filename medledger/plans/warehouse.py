@@ -13,6 +13,7 @@ from ..functions import comparison_form
 from ..operators import cleanse
 from ..operators import dimensions as dims
 from ..operators import facts
+from ..operators.joins import lookup_join
 from ..operators.keys import dense_keys
 from ..operators.quality import referential_integrity as ri_report
 from ..runtime import materialize, path_exists, read_text, stage_scope, workspace, write_text
@@ -95,10 +96,10 @@ def fact_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current transactions whose patient key matches no current history row."""
     tx = transaction_extract(spark, data_dir)
-    keys = facts.current_patient_keys(full_history(spark, data_dir)).select("__ml_pk")
-    t = tx.withColumn("__ml_fk", comparison_form("unified_patient_id"))
-    out = t.join(keys, t["__ml_fk"] == keys["__ml_pk"], "left_anti")
-    return out.select("source", "TransactionID", "unified_patient_id")
+    keys = facts.current_patient_keys(full_history(spark, data_dir))
+    t = tx.select("source", "TransactionID", "unified_patient_id", comparison_form("unified_patient_id").alias("__ml_fk"))
+    found = lookup_join(t, keys, "__ml_fk", "__ml_pk")
+    return found.where("patient_sk IS NULL").select("source", "TransactionID", "unified_patient_id")
 
 
 def integrity_checks(fact_tx, fact_cl, history, providers, procedures, dates):
@@ -257,9 +258,13 @@ def published_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return df
 
 
-def warehouse_full_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Build the whole warehouse, write its six tables and return their row counts."""
-    return WarehouseRun(spark, data_dir, root or workspace(spark, "warehouse")).run()
+def warehouse_full_run(spark: SparkSession, data_dir: str, root: str | None = None,
+                       run_id: str | None = None) -> DataFrame:
+    """Build the whole warehouse, write its six tables and return their row counts.
+
+    Giving the ``run_id`` of a stopped run resumes it.
+    """
+    return WarehouseRun(spark, data_dir, root or workspace(spark, "warehouse"), run_id).run()
 
 
 def warehouse_next_batch_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

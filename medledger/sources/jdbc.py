@@ -99,4 +99,4 @@ def extract_transactions(spark: SparkSession, sources: dict[str, JdbcSource], lo
     """Current transactions of every source, optionally within an inclusive date range
     (applied only when both bounds are given)."""
     from ..plans.transactions import current_in_range
-    return current_in_range(lambda where: raw_transactions(spark, sources, where), lo, hi, date_col)
+    return current_in_range(raw_transactions(spark, sources), lo, hi, date_col)

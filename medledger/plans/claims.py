@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..functions import iso_date, strip
+from ..runtime import materialize, stage_scope, workspace
 from ..sinks.tables import coerce_for_load as coerce_claims
 from ..sources import claims as C
 from ..sources import landing
@@ -40,8 +41,8 @@ def claims_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.report_files(_lines(spark, data_dir))
 
 
-def claim_rule_violations(claims: DataFrame) -> DataFrame:
-    """One row per (claim line, broken rule): ``file_name, line_no, rule``."""
+def broken_rules() -> F.Column:
+    """The names of the claim rules that a claim line breaks."""
     rules = [
         F.when(F.col("ClaimID").isNull(), F.lit("missing_claim_id")),
         F.when(F.col("PatientID").isNull(), F.lit("missing_patient_id")),
@@ -49,23 +50,32 @@ def claim_rule_violations(claims: DataFrame) -> DataFrame:
         F.when(F.col("ServiceDate").isNotNull() & iso_date("ServiceDate").isNull(), F.lit("bad_service_date")),
         F.when(F.col("ClaimAmount").isNotNull() & plain_number("ClaimAmount").isNull(), F.lit("bad_amount")),
     ]
-    return claims.select("file_name", "line_no",
-                         F.explode(F.filter(F.array(*rules), lambda r: r.isNotNull())).alias("rule"))
+    return F.filter(F.array(*rules), lambda r: r.isNotNull())
 
 
-def claims_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loaded claim lines that break a claim rule, one row per broken rule."""
-    return claim_rule_violations(claims_folder_ingest(spark, data_dir))
+def claim_rule_violations(claims: DataFrame) -> DataFrame:
+    """One row per (claim line, broken rule): ``file_name, line_no, rule``."""
+    return claims.select("file_name", "line_no", F.explode(broken_rules()).alias("rule"))
 
 
 def split_clean_and_quarantine(claims: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write lines that break no rule to ``clean_path`` and the broken ones, with their
     rules, to ``quarantine_path`` (Parquet, replacing earlier content)."""
-    bad = claim_rule_violations(claims)
-    flagged = claims.join(bad.groupBy("file_name", "line_no").agg(F.collect_set("rule").alias("rules")),
-                          ["file_name", "line_no"], "left")
-    flagged.where(F.col("rules").isNull()).drop("rules").write.mode("overwrite").parquet(clean_path)
-    flagged.where(F.col("rules").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    checked = materialize(claims.withColumn("rules", broken_rules()), "checked-claims")
+    checked.where(F.size("rules") == 0).drop("rules").write.mode("overwrite").parquet(clean_path)
+    checked.where(F.size("rules") > 0).write.mode("overwrite").parquet(quarantine_path)
+
+
+def claims_validation_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Loaded claim lines that break a claim rule, one row per broken rule.
+
+    Writes the clean lines to ``root/clean`` and the others, with their rules, to
+    ``root/quarantine``; ``root`` is a new folder under the checkpoint folder by default.
+    """
+    root = root or workspace(spark, "validated-claims")
+    with stage_scope(spark):
+        split_clean_and_quarantine(claims_folder_ingest(spark, data_dir), f"{root}/clean", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine").select("file_name", "line_no", F.explode("rules").alias("rule"))
 
 
 def claims_without_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

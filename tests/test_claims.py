@@ -104,3 +104,11 @@ def test_quarantine_split_keeps_every_line_once(spark, lines, scratch):
     assert rules[("claims_hospital_b_2.csv", 3)] == ["missing_claim_id", "missing_patient_id"]
     assert rules[("claims_other_3.csv", 2)] == ["unknown_source"]
     assert claim_rule_violations(clean).count() == 0
+
+
+def test_clean_and_quarantined_lines_make_up_all_claims(spark, odd, scratch):
+    from medledger.plans import claims
+    claims.claims_validation_quarantine(spark, odd, scratch)
+    clean, bad = (spark.read.parquet(f"{scratch}/{part}") for part in ("clean", "quarantine"))
+    assert clean.unionByName(bad.drop("rules")).exceptAll(claims.claims_folder_ingest(spark, odd)).isEmpty()
+    assert clean.count() + bad.count() == claims.claims_folder_ingest(spark, odd).count()

@@ -16,17 +16,22 @@ import logging
 from pyspark.sql import DataFrame, functions as F
 
 from ..runtime import materialize
+from .joins import BROADCAST_ROWS
 
 log = logging.getLogger("medledger")
 
+LINKS_PER_FILE = 1_000_000
 
-def _stars(links: DataFrame) -> DataFrame:
-    """One large-star and one small-star step over ``(a, b)`` links with ``a > b``."""
+
+def _stars(links: DataFrame, rows: int) -> DataFrame:
+    """One large-star and one small-star step over ``rows`` links ``(a, b)`` with ``a > b``."""
+    # the smallest neighbours are at most as many as the links; while few, they go to the links
+    held = F.broadcast if rows <= BROADCAST_ROWS // 2 else lambda lookup: lookup
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    large = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    large = both.where("b > a").join(held(smallest), "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     smallest = large.groupBy("a").agg(F.min("b").alias("m"))
-    small = large.join(smallest, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    small = large.join(held(smallest), "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return small.union(smallest.select("a", F.col("m").alias("b"))).distinct()
 
 
@@ -37,13 +42,16 @@ def link_components(links: DataFrame) -> DataFrame:
     """
     links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links = materialize(links, "component-links")
+    cores = links.sparkSession.sparkContext.defaultParallelism
     state = None
     while True:
         now = tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         log.info("components: %d links", now[0])
         if now == state or not now[0]:
             break
-        state, links = now, materialize(_stars(links), "component-links")
+        # files as large as the links need, not one for every shuffle partition
+        files = max(cores, now[0] // LINKS_PER_FILE)
+        state, links = now, materialize(_stars(links, now[0]).coalesce(files), "component-links")
     own = links.select(F.col("b").alias("node")).distinct().withColumn("label", F.col("node"))
     return links.select(F.col("a").alias("node"), F.col("b").alias("label")).union(own)
 

@@ -10,12 +10,13 @@ up from then on.
 from __future__ import annotations
 
 import functools
-import itertools
 import os
 import re
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from .arrays import slices
 
@@ -25,7 +26,12 @@ _PIECES = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 # white space other than blank and line feed in front of one of them: cut only after visible characters
 _IRREGULAR = re.compile("[\t\r\x0b\x0c\x1c-\x1f\x85\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000][ \n]")
 _SAFE = re.compile(r"(?<=\S)(?=[ \n])")
-_GROUP = 512
+# texts in which a blank follows other white space, a line feed follows any but line feeds, or that hold the mark
+_UNEVEN = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] |[ \t\r\f\x0b\x1c-\x1f\x{85}\p{Z}]\n|\x00"
+_MARK = "\0"
+_GROUP = 64
+#: Bytes of text cut at once: the more, the fewer pieces to look up.
+_SLICE_BYTES = 8 << 20
 
 
 def pieces(text: str) -> list[str]:
@@ -35,6 +41,23 @@ def pieces(text: str) -> list[str]:
     return _PIECES.findall(text)
 
 
+def _cut(texts: pa.Array) -> pa.Array:
+    """The pieces of every text, as lists. A piece after ``_MARK`` or with line feeds in front is complete, any other
+    lacks the blank in front of it.
+
+    Texts with single blanks between words and lines are cut by Arrow, the others one by one.
+    """
+    uneven = pc.match_substring_regex(texts, _UNEVEN)
+    even = texts.filter(pc.invert(uneven))
+    marked = pc.binary_join_element_wise(pa.scalar(_MARK, even.type), even, pa.scalar("", even.type))
+    cut = pc.split_pattern(pc.replace_substring_regex(marked, r"\n+", r" \0"), " ")
+    if len(even) == len(texts):
+        return cut
+    others = [[_MARK + p for p in pieces(t)] for t in texts.filter(uneven).to_pylist()]
+    order = np.argsort(np.argsort(uneven.to_numpy(zero_copy_only=False), kind="stable"))
+    return pa.concat_arrays([cut, pa.array(others, cut.type)]).take(pa.array(order))
+
+
 class Encoder:
     """Encodes texts with the tokenizer stored at ``path``; use :func:`encoder` to share one per worker."""
 
@@ -47,52 +70,54 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[str, int] = {}
+        self.number: dict[str, int] = {"": 0}
         self.ids = np.zeros(0, np.uint32)
-        self.lengths = np.zeros(0, np.int64)
-        self.starts = np.zeros(0, np.int64)
+        self.lengths = np.zeros(1, np.int64)
+        self.starts = np.zeros(1, np.int64)
 
-    def _learn(self, new: list[str]) -> None:
+    def _learn(self, new: set[str]) -> None:
         """Encode pieces not met before, joined where the next one brings its own white space."""
         # a piece that ends in white space or begins with a word could merge with its neighbour
         alone = [p for p in new if p[0] not in " \n" or p[-1].isspace()]
-        joined = [p for p in new if p[0] in " \n" and not p[-1].isspace()]
+        joined = list(new.difference(alone))
         groups = [[p] for p in alone] + [joined[i:i + _GROUP] for i in range(0, len(joined), _GROUP)]
         ids, lengths = [self.ids], [self.lengths]
         for group, found in zip(groups, self.tokenizer.encode_batch(["".join(g) for g in groups],
                                                                     add_special_tokens=False)):
             ids.append(np.array(found.ids, np.uint32))
             if len(group) == 1:
-                lengths.append(np.array([len(found.ids)]))
+                lengths.append(np.array([len(ids[-1])]))
             else:
                 begins = np.cumsum([0, *map(len, group)])
-                at = np.array([start for start, _ in found.offsets])
+                at = np.fromiter(map(itemgetter(0), found.offsets), np.int64, len(ids[-1]))
                 lengths.append(np.diff(np.searchsorted(at, begins)))
-        for piece in (p for g in groups for p in g):
-            self.number[piece] = len(self.number)
+        known = len(self.number)
+        self.number.update(zip(alone + joined, range(known, known + len(new))))
         self.ids, self.lengths = np.concatenate(ids), np.concatenate(lengths)
         self.starts = np.cumsum(self.lengths) - self.lengths
 
-    def _numbers(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _numbers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of every piece of every text, and how many pieces each text has."""
-        cut = [pieces(t) for t in texts]
+        cut = _cut(pc.fill_null(texts, "").cast(pa.large_string()))
+        found = cut.flatten().dictionary_encode()
+        words = found.dictionary.to_numpy(zero_copy_only=False)
+        different = [p[1:] if p[:1] == _MARK else p if p[:1] == "\n" else " " + p for p in words]
         if len(self.number) > REMEMBERED:
             self._forget()
-        new = set().union(*cut).difference(self.number)
+        new = set(different).difference(self.number)
         if new:
-            self._learn(list(new))
-        counts = np.fromiter(map(len, cut), np.int64, len(cut))
-        met = map(self.number.__getitem__, itertools.chain.from_iterable(cut))
-        return np.fromiter(met, np.int64, counts.sum()), counts
+            self._learn(new)
+        numbers = np.fromiter(map(self.number.__getitem__, different), np.int64, len(different))
+        return numbers[found.indices.to_numpy()], cut.value_lengths().to_numpy()
 
-    def count(self, texts: list[str]) -> np.ndarray:
-        """Tokens per text."""
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """Tokens per text; null counts as empty."""
         numbers, counts = self._numbers(texts)
         before = np.concatenate([[0], np.cumsum(self.lengths[numbers])])
         ends = np.cumsum(counts)
         return before[ends] - before[ends - counts]
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token IDs in a row, and the number of tokens per text."""
         numbers, counts = self._numbers(texts)
         lengths = self.lengths[numbers]
@@ -114,6 +139,6 @@ def closed_ids(encoder: Encoder, texts: pa.Array, end_id: int):
 
     Null counts as empty.
     """
-    for part in slices(texts):
-        ids, counts = encoder.encode([t or "" for t in part.to_pylist()])
+    for part in slices(texts, _SLICE_BYTES):
+        ids, counts = encoder.encode(part)
         yield np.insert(ids, np.cumsum(counts), end_id), counts + 1

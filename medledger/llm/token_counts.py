@@ -22,6 +22,6 @@ def token_count(text: str | Column, tokenizer: str) -> Column:
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate(
-            [encoder(tokenizer).count([t or "" for t in part.to_pylist()]) for part in slices(texts)]), pa.int64())
+            [encoder(tokenizer).count(part) for part in slices(texts)]), pa.int64())
 
     return count(text)

@@ -73,10 +73,11 @@ def test_encoder_gives_the_tokens_of_the_whole_text(name):
     @settings(max_examples=60, deadline=None)
     @given(st.lists(st.text("ab' \n\t\r  ́Eé.1\x1c", max_size=40), max_size=8))
     def same(rows):
-        ids, counts = encoder.encode(rows)
+        column = pa.array(rows, pa.string())
+        ids, counts = encoder.encode(column)
         want = [plain.encode(t, add_special_tokens=False).ids for t in rows]
         assert [p.tolist() for p in np.split(ids, np.cumsum(counts)[:-1])][:len(rows)] == want or not rows
-        assert encoder.count(rows).tolist() == list(map(len, want))
+        assert encoder.count(column).tolist() == list(map(len, want))
 
     same()
 

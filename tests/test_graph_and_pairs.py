@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from medledger.operators import graph
 from medledger.operators.graph import connected_components, link_components
 from medledger.operators.pairs import shared_value_pairs, sorted_neighbourhood
 from pyspark.sql import functions as F
@@ -63,3 +64,10 @@ def test_components_of_a_long_chain(spark):
     links = spark.range(1, 3000).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     found = link_components(links)
     assert found.count() == 3000 and found.where("label != 0").count() == 0
+
+
+def test_components_do_not_depend_on_how_links_are_joined(spark, monkeypatch):
+    links = spark.createDataFrame([(i, i + 3) for i in range(30)] + [(100, 101), (102, 101), (7, 7)], "a long, b long")
+    monkeypatch.setattr(graph, "BROADCAST_ROWS", 0)
+    found = {r.node: r.label for r in graph.link_components(links).collect()}
+    assert found == {i: i % 3 for i in range(33)} | {100: 100, 101: 100, 102: 100}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from medledger.llm.exact_duplicates import exact_duplicates
 from medledger.llm.jobs import END_ID, tokenizer_file
-from medledger.llm.mixing import sampled, sampling_rates
+from medledger.llm.mixing import BUDGET, sampled, sampling_rates
 from medledger.llm.near_duplicates import near_duplicates
 from medledger.llm.packing import pack_documents
 from medledger.llm.repetition import repetition
@@ -49,7 +49,7 @@ def near(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics come closer to even shares."""
-    return sampled(docs, sampling_rates(docs)).where("mixture.sampled").select(*docs.columns)
+    return sampled(docs, sampling_rates(docs, budget=BUDGET)).where("mixture.sampled").select(*docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from ..runtime import workspace
 from .exact_duplicates import exact_duplicates
 from .language import language, learn_languages
 from .language_model import score_texts
-from .mixing import mix_sources
+from .mixing import BUDGET, mix_sources
 from .near_duplicates import near_duplicates
 from .packing import pack_documents
 from .repetition import repetition
@@ -84,7 +84,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampling rates that bring sources, languages and topics closer to even shares."""
-    return mix_sources(_documents(spark, data_dir))
+    return mix_sources(_documents(spark, data_dir), budget=BUDGET)
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ TOLERANCE = 1e-4
 ROUNDS_PER_STAGE = 3
 #: Power of a value's present share that makes its target share: below 1, small values are lifted.
 FLATTEN = {"source": 0.8, "lang": 0.8, "topic": 1.0}
+#: Tokens of a whole mixture, relative to those there are: as many, so only what exceeds its target share is thinned out.
+BUDGET = 1.0
 
 
 def text_form(text: str) -> Column:
@@ -70,14 +72,18 @@ def _words(text: str) -> Column:
 
 
 def sampling_rates(docs: DataFrame, text: str = "text", labels: dict[str, Column] | None = None,
-                   targets: dict[str, DataFrame] | None = None, flatten: dict[str, float] = FLATTEN) -> DataFrame:
+                   targets: dict[str, DataFrame] | None = None, flatten: dict[str, float] = FLATTEN,
+                   budget: float | None = None) -> DataFrame:
     """One row per combination of labels, with the ``rate`` at which to sample its documents.
 
     ``labels`` names the marginals; see :func:`default_labels`. ``targets`` has
     a table (value, share) for some of them; the values of any other label have
     their present share to the power that ``flatten`` gives for the label.
-    Rates are relative to the most wanted combination, so no document is
-    taken twice. Null labels are a value of their own, ``(none)``.
+    No document is taken twice. ``budget`` is the size of the whole mixture, relative to the tokens
+    of ``docs``; a combination that has fewer tokens than its part of it is taken whole, which
+    lowers no other rate. Without a budget the mixture is the largest one that has all target
+    shares exactly, however small the rarest label makes it.
+    Null labels are a value of their own, ``(none)``.
     Combinations without words, or with a value that has no target, have no row.
     """
     labels = labels or default_labels(text)
@@ -86,7 +92,12 @@ def sampling_rates(docs: DataFrame, text: str = "text", labels: dict[str, Column
     shares = {k: cells.groupBy(k).agg(F.pow(F.sum("tokens"), F.lit(flatten.get(k, 1.0))).alias("share"))
               .where("share > 0") for k in labels}
     fitted = rake(cells, shares | (targets or {})).withColumn("rate", F.col("fitted") / F.col("tokens"))
-    return fitted.select(*labels, (F.col("rate") / F.max("rate").over(Window.partitionBy())).alias("rate"))
+    if budget is None:
+        return fitted.select(*labels, (F.col("rate") / F.max("rate").over(Window.partitionBy())).alias("rate"))
+    # all fitted tokens add up to 1
+    wanted = fitted.agg((F.sum("tokens") * budget).alias("wanted"))
+    return fitted.crossJoin(F.broadcast(wanted)).select(
+        *labels, F.least(F.col("rate") * F.col("wanted"), F.lit(1.0)).alias("rate"))
 
 
 def sampled(docs: DataFrame, rates: DataFrame, key: str = "doc_id", text: str = "text",
@@ -108,13 +119,14 @@ def sampled(docs: DataFrame, rates: DataFrame, key: str = "doc_id", text: str =
 
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", labels: dict[str, Column] | None = None,
-                targets: dict[str, DataFrame] | None = None, flatten: dict[str, float] = FLATTEN) -> DataFrame:
+                targets: dict[str, DataFrame] | None = None, flatten: dict[str, float] = FLATTEN,
+                budget: float | None = None) -> DataFrame:
     """For every row: ``key``, its labels, ``n_words``, ``rate`` and ``sampled``.
 
     See :func:`sampling_rates` and :func:`sampled`. Texts without words weigh
     nothing; they are sampled like others of their labels. An empty table gives an empty result.
     """
     labels = labels or default_labels(text)
-    rates = sampling_rates(docs, text, labels, targets, flatten)
+    rates = sampling_rates(docs, text, labels, targets, flatten, budget)
     return sampled(docs, rates, key, text, labels).select(
         key, *_labels(labels), _words(text).alias("n_words"), "mixture.rate", "mixture.sampled")

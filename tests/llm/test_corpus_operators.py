@@ -175,6 +175,19 @@ def test_mixture_reaches_its_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_a_rare_source_does_not_thin_out_the_mixture(spark):
+    rows = [(i, "w " * 25, "ab"[i % 4 == 0], "x") for i in range(4000)]
+    taken = []
+    for more in [], [(4000, "w " * 25, "rare", "x")]:
+        docs = spark.createDataFrame(rows + more, "doc_id long, text string, source string, lang string")
+        kept = corpus_pipeline.mixture(spark, docs, "")
+        assert kept.where("source = 'rare'").count() == len(more)
+        assert kept.where("source = 'b'").count() == 1000
+        taken.append(kept.count())
+    assert taken[1] == pytest.approx(taken[0], rel=0.02)
+    assert taken[1] > 0.9 * len(rows)
+
+
 def test_pipeline_on_odd_rows(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -8,7 +8,7 @@
    links every class to its surroundings without forming pairs, and gives families: sets of classes
    that hold all links of their members.
 3. Inside each family the full sets decide which classes are linked. Large families are
-   verified in blocks, so no task holds an unbounded group.
+   verified in blocks and pairs of blocks, so no task holds an unbounded group.
 """
 
 from __future__ import annotations
@@ -260,13 +260,59 @@ def _around_one_pivot(verified: DataFrame, pivots: DataFrame) -> DataFrame:
         F.col("a").alias("class")).distinct()
 
 
-def _groups(families: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _typical(rows: pa.Table) -> pa.Table:
+    """The most common value of every register among the rows of one family."""
+    packed = np.frombuffer(b"".join(rows.column("registers").to_pylist()), "<u2").reshape(-1, REGISTERS)
+    common = [values[np.argmax(n)] for values, n in (np.unique(c, return_counts=True) for c in packed.T)]
+    return pa.table({"family": rows.column("family").slice(0, 1), "typical": [np.array(common, "<u2").tobytes()]})
+
+
+def _central(large: DataFrame, classes: DataFrame) -> DataFrame:
+    """``family, class`` of the ``PIVOTS`` classes of every family that are most like the rest of it.
+
+    The text that most others were made from has their most common registers, which one block shows well enough.
+    """
+    @F.arrow_udf("double")
+    def likeness(*packed: pa.Array) -> pa.Array:
+        return pa.array(estimate(*(np.frombuffer(b"".join(p.to_pylist()), "<u2").reshape(-1, REGISTERS) for p in packed)))
+
+    packed = lookup_join(classes.select("class", "registers"), large.select("class", "family", "block"),
+                         "class", "class", how="inner")
+    first = packed.join(packed.groupBy("family").agg(F.min("block").alias("block")), ["family", "block"], "left_semi")
+    typical = materialize(first.select("family", "registers").groupBy("family")
+                          .applyInArrow(_typical, "family long, typical binary"), "typical")
+    like = lookup_join(packed, typical, "family", "family", how="inner").select(
+        "family", "class", likeness("typical", "registers").alias("like"))
+    return like.withColumn("rank", F.row_number().over(
+        Window.partitionBy("family").orderBy(F.desc("like"), "class"))).where(F.col("rank") <= PIVOTS)
+
+
+def _block_pairs(large: DataFrame, held: DataFrame) -> DataFrame:
+    """Members of large families in pairs of blocks, so that every class that is not ``held`` meets all others.
+
+    Blocks of other classes come first and are paired with every block, blocks of held ones only with those.
+    """
+    placed = materialize(large.select("family", "class").join(held.withColumn("held", F.lit(True)), "class", "left")
+                         .select("family", "class", F.col("held").isNotNull().alias("held")), "placed")
+    blocks = lambda which: F.ceil(F.count_if(which) / BLOCK)
+    counts = placed.groupBy("family").agg(blocks(~F.col("held")).alias("free"), blocks(F.col("held")).alias("rest"))
+    deal = lambda n: F.pmod(F.xxhash64("class", F.lit(2)), F.col(n))
+    placed = lookup_join(placed, counts.where("free > 0"), "family", "family", how="inner").select(
+        "class", (F.col("free") + F.col("rest")).alias("all"),
+        F.when(F.col("held"), F.col("free") + deal("rest")).otherwise(deal("free")).alias("place"),
+        F.when(F.col("held"), F.col("free")).otherwise(F.col("free") + F.col("rest")).alias("partners"))
+    return lookup_join(large, materialize(placed, "placed"), "class", "class", how="inner").withColumn(
+        "partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1))).where("partner != place").withColumn(
+        "block", F.least("place", "partner") * F.col("all") + F.greatest("place", "partner")).select(large.columns)
+
+
+def _groups(families: DataFrame, texts: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """``class, label`` of all members of ``families``: classes that links hold together share a label.
 
     A family of up to ``BLOCK`` classes is verified as a whole. A larger one is
     dealt into blocks that all hold the same few pivots. The classes linked to one
     of the pivots are one group, whatever other links they have. All others may
-    have links in any block, so a second pass takes them through all blocks.
+    have links in any block, so a second pass verifies them in pairs of blocks.
     """
     sizes = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     members = materialize(families.join(sizes, "family"), "members")
@@ -275,20 +321,16 @@ def _groups(families: DataFrame, texts: DataFrame, width: int, percent: int) ->
         "block", F.pmod(F.xxhash64("class"), F.col("blocks")))
     members = materialize(members, "families")
     large = members.where("blocks > 1")
-    pivots = large.select("family", "class").withColumn("rank", F.row_number().over(
-        Window.partitionBy("family").orderBy(F.xxhash64("class", F.lit(1)), "class"))).where(F.col("rank") <= PIVOTS)
-    everywhere = lambda rows: rows.withColumn("home", F.col("block")).withColumn(
+    if large.isEmpty():
+        return _verify(members, width, percent).select(F.col("a").alias("class"), F.col("b").alias("label"))
+    pivots = materialize(_central(large, classes), "pivots")
+    everywhere = large.join(pivots, "class", "left_semi").withColumn("home", F.col("block")).withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("block != home").select(members.columns)
-    verified = materialize(
-        _verify(members.unionByName(everywhere(large.join(pivots, "class", "left_semi"))), width, percent), "links")
+    verified = materialize(_verify(members.unionByName(everywhere), width, percent), "links")
     whole = verified.where("blocks = 1").select(F.col("a").alias("class"), F.col("b").alias("label"))
-    if large.isEmpty():
-        return whole
     verified = verified.where("blocks > 1")
-    others = large.join(_around_one_pivot(verified, pivots), "class", "left_anti")
-    links = verified.select("a", "b")
-    if not others.isEmpty():
-        links = links.union(_verify(large.unionByName(everywhere(others)), width, percent).select("a", "b"))
+    pairs = _block_pairs(large, _around_one_pivot(verified, pivots))
+    links = verified.select("a", "b").union(_verify(pairs, width, percent).select("a", "b"))
     return whole.union(link_components(links).select(F.col("node").alias("class"), "label"))
 
 
@@ -327,7 +369,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
             .select("bucket", "class", "registers").repartition(n, "bucket").sortWithinPartitions("bucket", "class")
             .mapInArrow(_surroundings(percent / 100), "a long, b long"))
     families = link_components(near).select(F.col("node").alias("class"), F.col("label").alias("family"))
-    groups = _groups(families, rows.select("class", "text"), width, percent)
+    groups = _groups(families, rows.select("class", "text"), classes, width, percent)
     # the smallest key of a component, for every class
     joined = classes.select("set_id", "class", "first").join(groups, "class", "left").withColumn(
         "label", F.coalesce("label", "class"))

@@ -152,6 +152,29 @@ def test_near_duplicates_match_all_comparisons(spark, block, monkeypatch):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_large_families_are_verified_in_bounded_groups(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK", 40)
+    passes, verify = [], near._verify
+    monkeypatch.setattr(near, "_verify", lambda members, *a: passes.append(members) or verify(members, *a))
+    rng = random.Random(3)
+    make = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    original, template = make(200), make(155)
+    rows = [original]
+    for _ in range(250):  # like the original, but not like each other
+        places = set(rng.sample(range(200), 4))
+        rows.append([f"new{rng.randrange(10**6)}" if i in places else w for i, w in enumerate(original)])
+    rows += [template + make(45) for _ in range(200)]  # one family without links
+    rows.append(rows[-1][:-1] + ["end"])
+    rows = list(enumerate(map(" ".join, rows)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near.near_duplicates(docs, width=3, percent=85, numbered=True).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_components(rows, 3, 85)
+    for members in passes:
+        assert members.groupBy("family", "block").count().agg(F.max("count")).first()[0] <= 3 * near.BLOCK
+    assert len(passes) == 2 and passes[1].where("class > 250").count() > 0
+    assert passes[1].where("class <= 250").count() == 0
+
+
 def test_near_duplicates_of_nothing_and_of_repeated_rows(spark):
     rows = spark.createDataFrame([(1, "a b c d e f")] * 3 + [(None, "a b c d e f")], "doc_id long, text string")
     assert near.near_duplicates(rows).where("kept").count() == 1

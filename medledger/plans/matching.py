@@ -12,7 +12,9 @@ from ..functions import comparison_form, digits_only
 from ..operators.graph import connected_components
 from ..operators.joins import lookup_join
 from ..operators.pairs import shared_value_pairs, sorted_neighbourhood
+from ..operators.patients import transform_patients
 from ..runtime import materialize
+from ..sources import landing
 from .history import full_history
 from .patients import patient_transform
 
@@ -105,7 +107,8 @@ def pair_features(records: DataFrame, pairs: DataFrame) -> DataFrame:
 def learned_patient_match(spark: SparkSession, data_dir: str, batch: dt.date | None = None,
                           window: int = 5) -> DataFrame:
     """Score candidate pairs of patient records (within and across hospitals) for being the
-    same person.
+    same person. Patients who left are matched by the last snapshot that has them; snapshots
+    after ``batch`` are not read.
 
     A logistic regression learns, from pairs whose SSN and birth date settle
     the answer, how names, addresses, phones and gender of the same person
@@ -118,7 +121,8 @@ def learned_patient_match(spark: SparkSession, data_dir: str, batch: dt.date | N
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    records = materialize(patient_transform(spark, data_dir, batch, log_removed=False), "match-records")
+    as_of = batch or landing.snapshot_dates(spark, data_dir)[-1]
+    records = materialize(transform_patients(landing.latest_patients(spark, data_dir, batch), as_of), "match-records")
     pairs = candidate_pairs(records, window)
     feats = materialize(pair_features(records, pairs), "match-features")
     assembler = VectorAssembler(inputCols=MATCH_FEATURES, outputCol="features")

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from .. import schemas
 from ..constants import HOSPITAL_A, HOSPITAL_B, HOSPITAL_B_PATIENT_RENAMES, PATIENT_COLUMNS, TRANSACTION_COLUMNS
-from ..functions import unified_id
+from ..functions import comparison_form, unified_id
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -90,6 +90,23 @@ def extract_patients(spark: SparkSession, data_dir: str, batch: dt.date | None =
     return df.withColumn("unified_patient_id", unified_id("source", "PatientID"))
 
 
+def latest_patients(spark: SparkSession, data_dir: str, until: dt.date | None = None) -> DataFrame:
+    """Every patient of both hospitals as in the last snapshot that has them, also those who left since.
+
+    Snapshots after ``until`` are passed over. Columns and repeated rows are those of :func:`extract_patients`.
+    """
+    frames = []
+    for name, source, renames in (("patients_a", HOSPITAL_A, {}), ("patients_b", HOSPITAL_B, HOSPITAL_B_PATIENT_RENAMES)):
+        t = read_landing(spark, data_dir, name).where(F.col("extracted_on").isNotNull())
+        if until is not None:
+            t = t.where(F.col("extracted_on") <= F.lit(until))
+        key = next((old for old, new in renames.items() if new == "PatientID"), "PatientID")
+        last = F.max("extracted_on").over(Window.partitionBy(comparison_form(key)))
+        t = t.withColumn("__ml_last", last).where("extracted_on = __ml_last")
+        frames.append(standardize_patient_schema(t, source))
+    return unify(*frames).withColumn("unified_patient_id", unified_id("source", "PatientID"))
+
+
 def raw_transactions(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
     """Every row of both transaction extracts (all versions), tagged with ``source``.
 

@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from medledger.functions import upper_stripped
+from medledger.functions import unified_id, upper_stripped
 from medledger.plans import approximate, matching, models, reports, transactions
+from medledger.sources import landing
 
 from .conftest import data_root
 
@@ -65,6 +66,15 @@ def test_learned_match_separates_held_out_identifier_pairs(spark, sf001):
     assert auc >= 0.9
 
 
+def test_learned_match_includes_patients_who_left(spark, sf001):
+    everyone = landing.raw_patients(spark, sf001).select(unified_id("source", "PatientID").alias("id")).distinct()
+    left = everyone.join(landing.extract_patients(spark, sf001), F.col("id") == F.col("unified_patient_id"), "left_anti")
+    scored = matching.learned_patient_match(spark, sf001)
+    matched = scored.select(F.explode(F.array("a_patient_id", "b_patient_id")).alias("id")).distinct()
+    assert left.count() > 0
+    assert left.join(matched, "id", "left_anti").count() == 0
+
+
 def test_forecast_is_non_negative_and_covers_every_payor(spark, sf001):
     fc = models.payment_lag_forecast(spark, sf001)
     weekly = models.weekly_receipts(transactions.transaction_transform(spark, sf001))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions import iso_date
@@ -28,36 +30,39 @@ def business_rule_violations(df: DataFrame, key_cols=("source", "TransactionID")
     return df.select(*key_cols, F.explode(failed).alias("rule"))
 
 
-def missing_keys(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str) -> DataFrame:
-    """Count fact rows whose key is null or matches no dimension key; one row, ``missing``.
-
-    The fact is first reduced to one row per key with its row count (partial
-    aggregation, so a hot key costs nothing extra), then joined to the
-    distinct dimension keys; keys are compared as integers.
-    """
-    per_key = fact.groupBy(F.col(fact_key).cast("long").alias("__ml_k")).agg(F.count(F.lit(1)).alias("__ml_n"))
-    keys = dim.select(F.col(dim_key).cast("long").alias("__ml_d")).where("__ml_d IS NOT NULL").distinct()
-    joined = per_key.join(keys, per_key["__ml_k"] == keys["__ml_d"], "left")
-    return joined.agg(F.coalesce(F.sum(F.when(F.col("__ml_d").isNull(), F.col("__ml_n"))), F.lit(0))
-                      .cast("long").alias("missing"))
-
-
 def referential_integrity(checks: list[tuple[str, DataFrame, str, str, DataFrame, str]]) -> DataFrame:
     """Report missing counts for ``(fact_table, fact, fact_key, dim_table, dim, dim_key)`` checks.
 
-    Returns ``fact_table, fact_key, dim_table, missing``. A check whose fact
-    key column is absent reports null instead of failing the run.
+    Returns ``fact_table, fact_key, dim_table, missing``: the fact rows whose
+    key is null or matches no dimension key, compared as integers. A check
+    whose key column is absent reports null instead of failing the run.
+
+    Each fact is scanned once, whatever the number of its keys: its key columns
+    become (check, value) rows, counted per value in every task before anything
+    is shuffled, so a hot key costs nothing extra. All dimensions are then met in one join.
     """
-    parts = []
-    for fact_table, fact, fact_key, dim_table, dim, dim_key in checks:
-        head = [F.lit(fact_table).alias("fact_table"), F.lit(fact_key).alias("fact_key"),
-                F.lit(dim_table).alias("dim_table")]
-        if fact_key not in fact.columns or dim is None or dim_key not in dim.columns:
-            spark = fact.sparkSession
-            parts.append(spark.range(1).select(*head, F.lit(None).cast("long").alias("missing")))
-            continue
-        parts.append(missing_keys(fact, fact_key, dim, dim_key).select(*head, "missing"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    spark = checks[0][1].sparkSession
+    facts: dict[int, tuple[DataFrame, list]] = {}
+    keys, names = [], []
+    for i, (fact_table, fact, fact_key, dim_table, dim, dim_key) in enumerate(checks):
+        possible = fact_key in fact.columns and dim is not None and dim_key in dim.columns
+        names.append((i, fact_table, fact_key, dim_table, possible))
+        if possible:
+            pair = F.struct(F.lit(i).alias("check"), F.col(fact_key).cast("long").alias("value"))
+            facts.setdefault(id(fact), (fact, []))[1].append(pair)
+            keys.append(dim.select(F.lit(i).alias("check"), F.col(dim_key).cast("long").alias("value"),
+                                   F.lit(True).alias("known")))
+    names = spark.createDataFrame(names, "check int, fact_table string, fact_key string, dim_table string, possible boolean")
+    if not keys:
+        return names.select("fact_table", "fact_key", "dim_table", F.lit(None).cast("long").alias("missing"))
+    values = [fact.select(F.inline(F.array(*pairs))) for fact, pairs in facts.values()]
+    counted = reduce(DataFrame.union, values).groupBy("check", "value").agg(F.count(F.lit(1)).alias("n"))
+    unmet = counted.join(reduce(DataFrame.union, keys).distinct(), ["check", "value"], "left").where("known IS NULL")
+    missing = unmet.groupBy("check").agg(F.sum("n").alias("missing"))
+    return names.join(missing, "check", "left").select(
+        "fact_table", "fact_key", "dim_table", F.expr("if(possible, coalesce(missing, 0), null)").alias("missing"))
+
+
+def missing_keys(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str) -> DataFrame:
+    """The number of fact rows whose key is null or matches no dimension key; one row, ``missing``."""
+    return referential_integrity([("fact", fact, fact_key, "dimension", dim, dim_key)]).select("missing")

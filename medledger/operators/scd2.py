@@ -115,6 +115,20 @@ def merge_history(history: DataFrame | None, batch: DataFrame, as_of: dt.date,
     if history is None:
         return initial_history(batch, as_of, key)
     history = prepare_history(history)
+    return _merge(history, batch, as_of, max_key(history, "patient_sk"), key)
+
+
+def merge_current(current: DataFrame | None, batch: DataFrame, as_of: dt.date, last_key: int,
+                  key: str = PATIENT_KEY) -> DataFrame:
+    """As :func:`merge_history`, for the ``current`` versions alone: returns them, the new ones, and those closed now.
+
+    ``last_key`` is the largest key that any version of the history has.
+    """
+    batch = one_row_per_normalized_key(batch, key)
+    return initial_history(batch, as_of, key) if current is None else _merge(current, batch, as_of, last_key, key)
+
+
+def _merge(history: DataFrame, batch: DataFrame, as_of: dt.date, start: int, key: str) -> DataFrame:
     hist_cols = history.columns
 
     # One current row per key: a valid history has exactly one; should a stored
@@ -136,7 +150,6 @@ def merge_history(history: DataFrame | None, batch: DataFrame, as_of: dt.date,
     j = materialize(j, "history-changes")
 
     changed_keys = j.where(F.col("__ml_changed")).select(_K).distinct()
-    start = max_key(history, "patient_sk")
     new_rows = j.withColumns({
         "effective_date": F.lit(as_of).cast("date"),
         "expiry_date": F.lit(FAR_FUTURE).cast("date"),

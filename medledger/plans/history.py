@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -12,13 +11,12 @@ from ..constants import PATIENT_KEY, TRACKED_COLUMNS
 from ..functions import comparison_form
 from ..operators.patients import one_row_per_normalized_key, transform_patients
 from ..operators.scd2 import initial_history, merge_history, prepare_history
-from ..runtime import path_signature, stage_scope, workspace
-from ..sinks.store import current_version, write_and_publish
+from ..runtime import path_signature, workspace
+from ..sinks.history import PatientHistory
+from ..sinks.store import write_and_publish
 from ..sources import landing
 from ..sources.stored import read_existing_dimension as read_stored
 
-log = logging.getLogger("medledger")
-
 _memo: dict = {}
 
 
@@ -27,23 +25,14 @@ def cleaned_snapshot(spark: SparkSession, data_dir: str, batch: dt.date) -> Data
     return transform_patients(landing.extract_patients(spark, data_dir, batch), batch)
 
 
-def replay(spark: SparkSession, data_dir: str, store_dir: str, dates: list[dt.date] | None = None,
-           start: DataFrame | None = None) -> DataFrame:
-    """Apply snapshots in date order, writing and publishing the history after each.
+def replay(spark: SparkSession, data_dir: str, store_dir: str, dates: list[dt.date] | None = None) -> DataFrame:
+    """Apply snapshots (all by default) in date order to the history stored at ``store_dir``.
 
-    Every merge reads the previous history back from storage, so lineage
+    Every merge reads the previous result back from storage, so lineage
     stays short and a lost executor recomputes one step, not the chain.
     """
     dates = landing.snapshot_dates(spark, data_dir) if dates is None else dates
-    hist = start
-    for d in dates:
-        # The merge's intermediate stages are dropped once its history is written.
-        with stage_scope(spark):
-            merged = merge_history(hist, cleaned_snapshot(spark, data_dir, d), d)
-            path = write_and_publish(merged, store_dir, tag=d.isoformat())
-        hist = spark.read.parquet(path)
-        log.info("history after snapshot %s written to %s", d, path)
-    return hist
+    return PatientHistory(spark, store_dir).apply(dates, lambda d: cleaned_snapshot(spark, data_dir, d))
 
 
 def _fingerprint(spark, data_dir):
@@ -61,9 +50,8 @@ def full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     if path is None:
         store = workspace(spark, "patient-history")
         replay(spark, data_dir, store)
-        path = current_version(spark, store)
-        _memo[key] = path
-    return spark.read.parquet(path)
+        _memo[key] = path = store
+    return PatientHistory(spark, path).read()
 
 
 def scd2_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..functions import unified_id
 from ..operators import cleanse, derive
 from ..operators.quality import business_rule_violations
-from ..operators.versions import current_versions
+from ..operators.versions import KEY, current_versions
 from ..runtime import log_counts_by
 from ..sources import landing
 
@@ -25,27 +25,34 @@ def current_in_range(versions: DataFrame, lo: dt.date | None = None, hi: dt.date
     """Current versions among ``versions`` (every version, tagged with ``source``),
     optionally only those whose ``date_col`` lies in ``[lo, hi]``.
 
-    The range applies after the current version is chosen: a later version
-    out of range must still replace an earlier one in range, so all
-    versions are read, once.
+    A later version out of range must still replace an earlier one in range,
+    so the source is read in two steps, each with its own filter in the
+    scan: the rows in range, then only those other rows that could replace one of them,
+    being of the same transaction and not older than the oldest row in range.
     """
-    current = _with_patient_key(current_versions(versions))
     if lo is None or hi is None:
-        return current
+        return _with_patient_key(current_versions(versions))
     if date_col not in DATE_COLUMNS:
         raise ValueError(f"date_col must be one of {DATE_COLUMNS}")
-    return current.where(F.col(date_col).between(F.lit(lo), F.lit(hi)))
+    in_range = F.col(date_col).between(F.lit(lo), F.lit(hi))
+    found = versions.where(in_range)
+    # A missing ModifiedDate ranks below every date, so any version can replace it.
+    oldest = found.agg(F.min(F.expr("coalesce(ModifiedDate, date'0001-01-01')"))).scalar()
+    others = versions.where(~in_range | F.col(date_col).isNull()).where(
+        (F.col("ModifiedDate") >= oldest) | F.col("ModifiedDate").isNull())
+    others = others.join(found.select(*KEY).distinct(), KEY, "left_semi").select(*versions.columns)
+    return _with_patient_key(current_versions(found.unionByName(others)).where(in_range))
 
 
 def transaction_extract(spark: SparkSession, data_dir: str, lo: dt.date | None = None,
                         hi: dt.date | None = None, date_col: str = "ServiceDate",
-                        log_counts: bool = False) -> DataFrame:
+                        log_counts: bool = True) -> DataFrame:
     """Current version of every transaction of both hospitals, with ``source`` and
     ``unified_patient_id``; with ``lo`` and ``hi``, only those whose ``date_col`` lies in
-    ``[lo, hi]`` (see :func:`current_in_range`). ``log_counts`` logs the rows read per
-    hospital."""
+    ``[lo, hi]`` (see :func:`current_in_range`). ``log_counts`` logs the rows per hospital,
+    counted from the files' footers without reading a column."""
     if log_counts:
-        log_counts_by(landing.raw_transactions(spark, data_dir).select("source"), "transaction_extract read")
+        log_counts_by(landing.raw_transactions(spark, data_dir).select("source"), "transaction_extract")
     return current_in_range(landing.raw_transactions(spark, data_dir), lo, hi, date_col)
 
 
@@ -67,7 +74,7 @@ def transaction_extract_date_range(spark: SparkSession, data_dir: str, lo: dt.da
                                    hi: dt.date | None = dt.date(2023, 6, 30),
                                    date_col: str = "ServiceDate") -> DataFrame:
     """Current transactions whose ``date_col`` falls in ``[lo, hi]`` (both included)."""
-    return transaction_extract(spark, data_dir, lo, hi, date_col, log_counts=True)
+    return transaction_extract(spark, data_dir, lo, hi, date_col)
 
 
 def unified_patient_id(spark: SparkSession, data_dir: str) -> DataFrame:

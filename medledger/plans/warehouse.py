@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
 import uuid
 
@@ -15,15 +16,17 @@ from ..operators import dimensions as dims
 from ..operators import facts
 from ..operators.joins import lookup_join
 from ..operators.keys import dense_keys
+from ..operators.patients import transform_patients
 from ..operators.quality import referential_integrity as ri_report
 from ..runtime import materialize, path_exists, read_text, stage_scope, workspace, write_text
-from ..sinks.store import current_version
+from ..sinks.history import PatientHistory
 from ..sinks.tables import load_table
 from ..sources import claims as claim_files
 from ..sources import landing
+from ..sources.deliveries import Deliveries, LandedTables
 from .history import full_history, replay
 from .patients import patient_transform
-from .transactions import transaction_extract, transaction_transform
+from .transactions import current_in_range, transaction_extract, transaction_transform, transform_transactions
 
 log = logging.getLogger("medledger")
 
@@ -159,7 +162,7 @@ MANIFEST = "_PUBLISHED"
 
 
 class WarehouseRun:
-    """One build of the six warehouse tables under ``root``.
+    """One build of the six warehouse tables under ``root``, from a data folder or any other ``Deliveries``.
 
     Tables are written to ``root/_runs/<run_id>/<table>``; a table whose
     folder holds Spark's ``_SUCCESS`` marker is complete and is not rebuilt
@@ -167,14 +170,19 @@ class WarehouseRun:
     ``root/_PUBLISHED`` is replaced in one rename to name the run: readers
     resolve tables through it and see the previous or the new complete
     warehouse, never a mix or a partial table.
+
+    The run also stores what its sources had delivered. Resuming it after more has come
+    fails: the tables already written would not fit the others. Start a new run then.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, root: str, run_id: str | None = None,
+    def __init__(self, spark: SparkSession, sources: str | Deliveries, root: str, run_id: str | None = None,
                  history_dir: str | None = None):
-        self.spark, self.data_dir, self.root = spark, data_dir, root.rstrip("/")
+        self.spark, self.root = spark, root.rstrip("/")
+        self.sources = LandedTables(spark, sources) if isinstance(sources, str) else sources
         self.run_id = run_id or uuid.uuid4().hex[:12]
         self.history_dir = history_dir or f"{self.root}/patient_history"
         self.resumed: list[str] = []
+        self.without_patient: dict[str, int] = {}
 
     def table_path(self, table: str) -> str:
         return f"{self.root}/_runs/{self.run_id}/{table}"
@@ -192,19 +200,28 @@ class WarehouseRun:
             load_table(df, path, partition_col=part, cluster_cols=cluster)
         return read_back(self.spark, path, df)
 
+    def _note_deliveries(self) -> None:
+        path, now = self.table_path("_DELIVERED"), json.dumps(self.sources.delivered(), sort_keys=True)
+        before = read_text(self.spark, path)
+        if before is None:
+            write_text(self.spark, path, now)
+        elif before != now:
+            raise ValueError(f"run {self.run_id} cannot go on: its sources have changed from {before} to {now}")
+
     def history(self) -> DataFrame:
-        """The stored patient history, extended by every landed snapshot after the last one it holds.
+        """The stored patient history, extended by every snapshot that it does not hold yet.
 
-        Full runs and later runs share this history, so it also keeps what
-        is no longer landed. Without a stored history all snapshots are replayed.
+        All runs share this history, so it also keeps what is no longer
+        landed. A snapshot that belongs between two held ones is put in its place, if the later ones can still
+        be read; every published patient key stays valid.
         """
-        spark, data_dir = self.spark, self.data_dir
-        stored = current_version(spark, self.history_dir)
-        dates = landing.snapshot_dates(spark, data_dir)
-        if stored:
-            applied = dt.date.fromisoformat(stored.rsplit("/", 1)[-1][2:12])
-            dates = [d for d in dates if d > applied]
-        return replay(spark, data_dir, self.history_dir, dates, spark.read.parquet(stored) if stored else None)
+        history = PatientHistory(self.spark, self.history_dir)
+        held, landed = set(history.dates()), set(self.sources.snapshot_dates())
+        new = landed - held
+        lost = [d for d in held - landed if new and d > min(new)]
+        if lost:
+            raise ValueError(f"snapshot {min(new)} came late, and those of {sorted(lost)} are no longer there to merge again")
+        return history.apply(new, lambda d: transform_patients(self.sources.patients(d), d))
 
     def run(self, fail_after: int | None = None) -> DataFrame:
         """Build, write and publish the warehouse; returns ``table_name, row_count``.
@@ -217,30 +234,32 @@ class WarehouseRun:
             return self._run(fail_after)
 
     def _run(self, fail_after: int | None) -> DataFrame:
-        spark, data_dir = self.spark, self.data_dir
-        written = {}
-
+        spark, sources = self.spark, self.sources
+        self._note_deliveries()
         counts = {}
 
         def step(table, df):
-            written[table] = self._write(table, df)
-            counts[table] = written[table].count()
+            written = self._write(table, df)
+            counts[table] = written.count()
             log.info("stage %s ready: %d rows", table, counts[table])
-            if fail_after is not None and len(written) >= fail_after and len(written) < len(TABLE_LAYOUT):
+            if fail_after is not None and len(counts) >= fail_after and len(counts) < len(TABLE_LAYOUT):
                 raise RuntimeError(f"run {self.run_id} stopped after {table}")
-            return written[table]
+            return written
 
         history = step("dim_patients", self.history())
-        tx = materialize(transaction_transform(spark, data_dir), "transactions")
+        tx = materialize(transform_transactions(current_in_range(sources.transactions())), "transactions")
         providers = step("dim_providers", dims.dim_providers(tx))
-        procedures = step("dim_procedures", dims.dim_procedures(tx, procedure_lookup_ingest(spark, data_dir)))
+        procedures = step("dim_procedures", dims.dim_procedures(tx, sources.procedure_codes()))
         dates = step("dim_date", dims.dim_date(tx))
         ft = step("fact_transactions", facts.fact_transactions(tx, history, providers, procedures, dates))
-        fc = step("fact_claims", facts.fact_claims(claims_ingest(spark, data_dir), history, dates))
+        claims = claim_files.ingest(sources.claim_lines(), required=False)
+        fc = step("fact_claims", facts.fact_claims(claims, history, dates))
         report = ri_report(integrity_checks(ft, fc, history, providers, procedures, dates))
         for r in report.collect():
             log.info("integrity %s.%s -> %s: %s missing", r["fact_table"], r["fact_key"], r["dim_table"],
                      r["missing"])
+            if r["fact_key"] == "patient_sk":
+                self.without_patient[r["fact_table"]] = r["missing"]
         write_text(spark, f"{self.root}/{MANIFEST}", self.run_id)
         log.info("warehouse run %s published: %s", self.run_id, counts)
         return spark.createDataFrame([(t, int(n)) for t, n in counts.items()],
@@ -272,14 +291,46 @@ def warehouse_next_batch_run(spark: SparkSession, data_dir: str, root: str | Non
     snapshot, publish it, rebuild the facts against it; returns the new dim_patients."""
     root = root or workspace(spark, "warehouse")
     dates = landing.snapshot_dates(spark, data_dir)
-    history_dir = f"{root}/patient_history"
-    if not current_version(spark, history_dir) and len(dates) > 1:
-        replay(spark, data_dir, history_dir, dates[:-1])
-    run = WarehouseRun(spark, data_dir, root, history_dir=history_dir)
-    run.run()
+    history = PatientHistory(spark, f"{root}/patient_history")
+    if not history.dates() and len(dates) > 1:
+        replay(spark, data_dir, history.folder, dates[:-1])
+    WarehouseRun(spark, data_dir, root).run()
+    return published_table(spark, root, "dim_patients")
+
+
+def warehouse_late_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Take in a patient snapshot that came after a later one was merged; returns the corrected dim_patients.
+
+    The warehouse first holds all snapshots but the last but one, unless ``root`` already has a history. History and
+    facts then become what they had been with every snapshot in time, while each published patient key
+    goes on to name the same patient at the same time.
+    """
+    root = root or workspace(spark, "warehouse")
+    dates = landing.snapshot_dates(spark, data_dir)
+    history = PatientHistory(spark, f"{root}/patient_history")
+    if not history.dates() and len(dates) > 1:
+        replay(spark, data_dir, history.folder, dates[:-2] + dates[-1:])
+    WarehouseRun(spark, data_dir, root).run()
     return published_table(spark, root, "dim_patients")
 
 
+def warehouse_scheduled_runs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Three warehouse runs while data lands, each going on from the history of the one before.
+
+    The first run sees what had come by the day of the first patient snapshot, the second by the day of the last but
+    one, the third everything. Returns the rows of every table after every run, and how many rows of the
+    facts have no patient. Runs that were stopped go on when the job is started again with the same ``root``.
+    """
+    root = root or workspace(spark, "warehouse")
+    dates = landing.snapshot_dates(spark, data_dir)
+    out = []
+    for number, until in enumerate([dates[0], dates[-2] if len(dates) > 2 else dates[0], None], 1):
+        run = WarehouseRun(spark, LandedTables(spark, data_dir, until), root, f"scheduled-{number}")
+        out += [(number, r["table_name"], r["row_count"], run.without_patient.get(r["table_name"], 0))
+                for r in run.run().collect()]
+    return spark.createDataFrame(out, "run_no int, table_name string, row_count bigint, without_patient bigint")
+
+
 def warehouse_restart_after_failure(spark: SparkSession, data_dir: str, root: str | None = None,
                                     fail_after: int = 3) -> DataFrame:
     """A run stopped after ``fail_after`` tables, then resumed under the same run id.

@@ -7,9 +7,13 @@ import logging
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions import iso_date
+from ..runtime import materialize
 
 log = logging.getLogger("medledger")
 
+ROWS_PER_FILE = 2_000_000
+_DAY, _FILES = "__ml_day", "__ml_files"
+
 
 def coerce_for_load(df: DataFrame, partition_col: str | None = None, schema=None) -> DataFrame:
     """Coerce a frame to its load types in one projection.
@@ -33,16 +37,17 @@ def coerce_for_load(df: DataFrame, partition_col: str | None = None, schema=None
 
 def load_table(df: DataFrame, path: str, partition_col: str | None = None,
                cluster_cols: list[str] | None = None, mode: str = "overwrite",
-               fmt: str = "parquet", grain: str = "day", options: dict | None = None) -> None:
+               fmt: str = "parquet", grain: str = "day", options: dict | None = None,
+               rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write ``df`` to ``path``.
 
     ``partition_col`` makes one folder per value, null included (``grain``
     ``day``; ``month`` or ``year`` write a derived ``<col>_month`` /
     ``<col>_year`` partition column instead, for fewer, larger files).
-    Rows are range-partitioned on (partition value, ``cluster_cols``) and
-    sorted within tasks, so a large day is split over several tasks whose
-    files hold disjoint, sorted key ranges: the folder stays sorted by the
-    cluster columns and readers get tight min/max statistics to skip on.
+    Rows are sorted by ``cluster_cols`` within every file. The input is computed
+    once and stored; its rows are counted per partition value, and a value
+    gets one task for every ``rows_per_file`` rows. So most days are one sorted
+    file, and a day with a large share of the rows is still split.
     ``mode`` is ``overwrite`` (replace) or ``append``. Errors propagate: a
     failed write fails the job.
     """
@@ -56,13 +61,18 @@ def load_table(df: DataFrame, path: str, partition_col: str | None = None,
             out = out.withColumn(part, F.date_trunc(grain, F.col(partition_col)).cast("date"))
         else:
             raise ValueError("grain must be day, month or year")
-    sort_cols = ([part] if part else []) + list(cluster_cols or [])
-    if sort_cols:
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # A hash of the whole row breaks ties, so a day (or claim) holding a
-        # large share of the rows is still split over several tasks.
-        tie = F.xxhash64(*df.columns)
-        out = out.repartitionByRange(n, *sort_cols, tie).sortWithinPartitions(*sort_cols)
+    cluster = list(cluster_cols or [])
+    if part:
+        out = materialize(out, "load")
+        files = F.ceil(F.count(F.lit(1)) / rows_per_file).cast("int").alias(_FILES)
+        # One row per partition value, as many as the table has folders.
+        days = out.groupBy(F.col(part).alias(_DAY)).agg(files)
+        out = out.join(F.broadcast(days), out[part].eqNullSafe(days[_DAY]))
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = (out.repartition(tasks, part, F.pmod(F.xxhash64(*df.columns), F.col(_FILES)))
+               .drop(_DAY, _FILES).sortWithinPartitions(part, *cluster))
+    elif cluster:
+        out = out.repartitionByRange(*cluster).sortWithinPartitions(*cluster)
     w = out.write.mode(mode).format(fmt)
     if options:
         w = w.options(**options)

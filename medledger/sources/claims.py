@@ -19,6 +19,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..constants import CLAIM_FIELDS, HOSPITAL_A, HOSPITAL_B
+from ..runtime import materialize
 
 log = logging.getLogger("medledger")
 
@@ -80,14 +81,15 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return out.withColumn("status", status)
 
 
-def parse_claim_lines(lines: DataFrame, keep_file_modified: bool = False) -> DataFrame:
+def parse_claim_lines(lines: DataFrame, keep_file_modified: bool = False, files: DataFrame | None = None) -> DataFrame:
     """Data lines of the loaded files, one row per line (repeats kept), fields by header name.
 
     Values stay text; empty fields and ``NA`` are null; nothing is trimmed.
     Missing trailing fields are null; header names other than the claim
-    fields are ignored.
+    fields are ignored. ``files`` is the result of :func:`file_headers`, if it is known.
     """
-    files = file_headers(lines).where(F.col("status") == "loaded").select(
+    files = file_headers(lines) if files is None else files
+    files = files.where(F.col("status") == "loaded").select(
         "file_name", "header", F.col("file_modified").alias("__ml_fm"))
     data = lines.where(F.col("line_no") > 1).join(files, "file_name")
     data = data.withColumn("__ml_f", csv_fields(clean_line(F.col("line"))))
@@ -113,24 +115,24 @@ def report_files(lines: DataFrame) -> DataFrame:
                       .cast("long").alias("data_lines"))
 
 
-def ingest(lines: DataFrame, keep_file_modified: bool = False, check: bool = True) -> DataFrame:
+def ingest(lines: DataFrame, keep_file_modified: bool = False, required: bool = True) -> DataFrame:
     """Load every claim file of the folder into one table.
 
-    With ``check`` the skipped files are logged with the reason, and the job
-    fails when no file is loaded (one small job over the file headers).
+    Skipped files are logged with the reason. If no file can be loaded, the job fails when claims are
+    ``required``, and gives an empty table otherwise.
+
+    The headers, one row per file, are stored first. Spark then knows their size and sends them to the
+    lines while they are small, so the lines are not shuffled.
     """
-    if check:
-        heads = file_headers(lines).select("file_name", "status", "header")
-        bad = heads.where(F.col("status") != "loaded").collect()
-        for r in bad:
-            if r["status"] == "skipped":
-                log.warning("claims file %s skipped: header has no PatientID field (%s)",
-                            r["file_name"], r["header"])
-            else:
-                log.info("claims file %s ignored: not a .csv file at the top of the folder", r["file_name"])
-        if heads.where(F.col("status") == "loaded").limit(1).count() == 0:
-            raise ValueError("no claim file could be loaded from the claims folder")
-    return parse_claim_lines(lines, keep_file_modified)
+    files = materialize(file_headers(lines), "claim-files")
+    for r in files.where(F.col("status") != "loaded").select("file_name", "status", "header").toLocalIterator():
+        if r["status"] == "skipped":
+            log.warning("claims file %s skipped: header has no PatientID field (%s)", r["file_name"], r["header"])
+        else:
+            log.info("claims file %s ignored: not a .csv file at the top of the folder", r["file_name"])
+    if required and files.where(F.col("status") == "loaded").isEmpty():
+        raise ValueError("no claim file could be loaded from the claims folder")
+    return parse_claim_lines(lines, keep_file_modified, files)
 
 
 def lines_from_folder(spark: SparkSession, folder: str) -> DataFrame:

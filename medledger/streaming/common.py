@@ -30,6 +30,11 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, table_dir: str):
         self.spark, self.table_dir = spark, table_dir.rstrip("/")
 
+    def version(self) -> str | None:
+        """The subfolder of the published version."""
+        path = current_version(self.spark, self.table_dir)
+        return path.rsplit("/", 1)[-1] if path else None
+
     def tag(self) -> str | None:
         """The tag of the published version."""
         m = re.search(r"/v-(.+)-[0-9a-f]+$", current_version(self.spark, self.table_dir) or "")

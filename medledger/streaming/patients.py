@@ -3,56 +3,38 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.patients import transform_patients
-from ..operators.scd2 import merge_history
-from ..runtime import path_exists, read_text, write_text
-from ..sinks.store import current_version, write_and_publish
+from ..sinks.history import PatientHistory
 from .common import MAX_FILE_AGE
 
-log = logging.getLogger("medledger")
-
-BASE = "_BEFORE"
-
 
 def run_patient_history(spark: SparkSession, snapshots: str, schema, history_dir: str, checkpoint: str,
                         max_files_per_trigger: int = 1) -> DataFrame:
     """Merge each arriving snapshot into the type 2 history.
 
     ``snapshots`` is a folder (or glob) of files in the unified patient
-    layout with ``extracted_on``; a snapshot may come in any number of files.
-    Within a micro-batch, snapshots are applied in date order, each cleaned
-    with ``as_of`` = its date, and the history is published as a new version
-    after each. The version that a snapshot was first merged into is remembered;
-    when more of its files arrive, all that is there of it is merged into
-    that version anew. A snapshot older than the history changes nothing.
+    layout with ``extracted_on``; a snapshot may come in any number of files, in any order.
+    Each is cleaned with ``as_of`` = its date. A snapshot later than all others extends the
+    history. When files of an earlier one arrive, the history goes back to the time before it, and
+    all that is there of it and of the later ones is merged anew. So the result is always that of merging
+    the whole snapshots in date order, and applying a batch again changes nothing.
     """
-    root = history_dir.rstrip("/")
+    history = PatientHistory(spark, history_dir)
+
+    def snapshot(date: dt.date) -> DataFrame:
+        rows = spark.read.schema(schema).parquet(snapshots).where(F.col("extracted_on") == F.lit(date))
+        return transform_patients(rows.drop("extracted_on"), date)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        dates = [r[0] for r in batch.select("extracted_on").distinct().orderBy("extracted_on").collect()]
-        for d in dates:
-            now = (current_version(spark, history_dir) or "").rsplit("/", 1)[-1]
-            if now and d < dt.date.fromisoformat(now[2:12]):
-                log.info("snapshot %s is older than the history; skipped", d)
-                continue
-            marker = f"{root}/{BASE}-{d.isoformat()}"
-            if not path_exists(spark, marker):
-                write_text(spark, marker, now)
-            base = read_text(spark, marker).strip()
-            snap = spark.read.schema(schema).parquet(snapshots).where(F.col("extracted_on") == F.lit(d))
-            merged = merge_history(spark.read.parquet(f"{root}/{base}") if base else None,
-                                   transform_patients(snap.drop("extracted_on"), d), d)
-            path = write_and_publish(merged, history_dir, tag=d.isoformat())
-            log.info("snapshot %s applied; history at %s", d, path)
+        dates = [r[0] for r in batch.select("extracted_on").where("extracted_on IS NOT NULL").distinct().collect()]
+        history.apply(dates, snapshot, keep_keys=False)
 
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
               .option("maxFileAge", MAX_FILE_AGE).parquet(snapshots))
     q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    cur = current_version(spark, history_dir)
-    return spark.read.parquet(cur)
+    return history.read()

@@ -80,8 +80,9 @@ def run_transaction_state(spark: SparkSession, sources: dict[str, str], table_di
     time changes nothing, so a batch that is replayed after a stop is simply merged again. With
     ``totals_dir`` the per-day totals are updated after every batch from the
     keys it touched only: their new versions are added, the versions they
-    replaced removed. Totals are tagged with the table version they belong to
-    and go on from there, so they also catch up after a stop between the two writes. Runs
+    replaced removed. Totals are tagged with the table version they belong to. If that is not
+    the one before this batch (totals are new, were left out for a time, or a stop came between the
+    two writes), they are summed from the whole table instead. Runs
     until the input present now is consumed; a later call with the same
     ``checkpoint`` resumes with the files that arrived since. Returns the
     stored current table.
@@ -90,13 +91,16 @@ def run_transaction_state(spark: SparkSession, sources: dict[str, str], table_di
     totals = VersionedTable(spark, totals_dir) if totals_dir else None
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        before = table.version()
         version = table.publish(merge_current(table.read(), batch), f"b{batch_id:012d}")
         if totals is not None:
-            keys = batch.select("source", "TransactionID").distinct()
-            counted = totals.tag()
-            replaced = table.read(counted).join(keys, ["source", "TransactionID"], "left_semi") if counted else None
-            now = table.read(version).join(keys, ["source", "TransactionID"], "left_semi")
-            totals.publish(apply_to_totals(totals.read(), replaced, now), version)
+            now = table.read(version)
+            if before and totals.tag() == before:
+                keys = batch.select("source", "TransactionID").distinct()
+                replaced, added = (t.join(keys, ["source", "TransactionID"], "left_semi") for t in (table.read(before), now))
+                totals.publish(apply_to_totals(totals.read(), replaced, added), version)
+            else:
+                totals.publish(apply_to_totals(None, None, now), version)
         log.info("batch %d upserted as %s", batch_id, version)
 
     q = (transaction_stream(spark, sources, max_files_per_trigger).writeStream

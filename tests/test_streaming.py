@@ -63,6 +63,34 @@ def test_daily_totals_catch_up_after_a_stop_between_the_two_tables(spark, sf0001
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
 
 
+def test_daily_totals_switched_on_late_cover_the_whole_table(spark, sf0001, scratch):
+    """One hospital is loaded without totals, the other with them."""
+    a, b = ({f"hospital_{s}": f"{sf0001}/transactions_{s}.parquet"} for s in "ab")
+    stream_tx.run_transaction_state(spark, a, f"{scratch}/cur", f"{scratch}/ck-a")
+    stream_tx.run_transaction_state(spark, b, f"{scratch}/cur", f"{scratch}/ck-b", f"{scratch}/totals")
+    got = stream_tx.daily_totals(common.VersionedTable(spark, f"{scratch}/totals").read())
+    want = incremental.stream_daily_billing_totals(spark, sf0001)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_snapshot_files_that_come_after_the_next_snapshot_are_not_lost(spark, sf0001, scratch):
+    dates = landing.snapshot_dates(spark, sf0001)
+    args = f"{scratch}/in/*/*.parquet", None, f"{scratch}/history", f"{scratch}/ck"
+
+    def arrive(date, part):
+        rows = landing.extract_patients(spark, sf0001, date).withColumn("extracted_on", F.lit(date))
+        rows.where(F.pmod(F.xxhash64("PatientID"), F.lit(2)) == part).write.parquet(f"{scratch}/in/{date}-{part}")
+        return rows.schema
+
+    for date, part in [(d, p) for d in dates for p in (0, 1) if (d, p) != (dates[1], 1)]:
+        schema = arrive(date, part)
+    run_patient_history(spark, args[0], schema, *args[2:], max_files_per_trigger=100)
+    arrive(dates[1], 1)
+    got = run_patient_history(spark, args[0], schema, *args[2:])
+    want = history.scd2_replay_batches(spark, sf0001)
+    assert got.count() == want.count() and got.select(want.columns).exceptAll(want).count() == 0
+
+
 def test_snapshots_in_several_files_give_the_replayed_history(spark, sf0001, scratch):
     for d in landing.snapshot_dates(spark, sf0001):
         rows = landing.extract_patients(spark, sf0001, d).withColumn("extracted_on", F.lit(d))

@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..runtime import workspace
+from .byte_pairs import decode_bytes, encode_bytes
 from .exact_duplicates import exact_duplicates
 from .language import language, learn_languages
 from .language_model import score_texts
@@ -20,6 +21,7 @@ from .packing import pack_documents
 from .repetition import repetition
 from .token_counts import token_count
 from .token_files import read_token_files, write_token_files
+from .whitening import whiten
 
 END_ID = 1
 CONTEXT_TOKENS = 1024
@@ -90,3 +92,17 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with identical text, and the one of each that stays."""
     return exact_duplicates(_documents(spark, data_dir))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on their first four principal components, scaled to variance 1."""
+    return whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def byte_token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document in the vocabulary for many languages, and the checksum of what they decode to."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    docs = _documents(spark, data_dir).select("doc_id", encode_bytes("text", ranks).alias("ids"))
+    return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"),
+                       F.sha2(decode_bytes("ids", ranks), 256).alias("decoded_sha256"))

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..runtime import materialize
 
@@ -120,6 +120,18 @@ def _lines(numbers, matrix: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(numbers, pa.int64()), values.cast(pa.list_(values.type.value_type))], ["line", "total"])
 
 
+def _eigenpairs_in_task(spark: SparkSession, matrix: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`largest_eigenpairs`, worked out by an executor."""
+
+    def solve(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, vectors = largest_eigenpairs(matrix, wanted)
+        if len(values):
+            yield pa.record_batch([pa.array(values), _lines(range(len(values)), vectors.T).column(1)], ["value", "vector"])
+
+    found = spark.range(0, 1, 1, 1).mapInArrow(solve, "value double, vector array<double>").collect()
+    return np.array([r["value"] for r in found]), np.array([r["vector"] for r in found]).reshape(len(found), len(matrix)).T
+
+
 def on_grid(vector: str | Column, steps: int) -> Column:
     """``vector`` in whole steps of ``1 / steps``, rounded down; null if it is null or empty or an entry is null or not finite."""
     vector = F.col(vector) if isinstance(vector, str) else vector
@@ -156,7 +168,7 @@ def whiten(rows: DataFrame, key: str = "vec_id", vector: str = "embedding", comp
         return x.T @ x
 
     covariance = _added(distinct, spread, size, float) / n if n else np.zeros((size, size))
-    values, vectors = largest_eigenpairs(covariance, components)
+    values, vectors = _eigenpairs_in_task(rows.sparkSession, covariance, components)
     whitening = vectors / np.sqrt(values)
     explained = values / np.trace(covariance) if len(values) else values
 

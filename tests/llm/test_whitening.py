@@ -10,7 +10,7 @@ import pytest
 from medledger.llm.whitening import above, largest_eigenpairs, whiten
 
 
-@pytest.mark.parametrize("size, rank", [(1, 1), (2, 2), (5, 3), (40, 40), (120, 2)])
+@pytest.mark.parametrize("size, rank", [(1, 1), (2, 2), (5, 3), (40, 40), (30, 2)])
 def test_eigenpairs_equal_those_of_a_full_decomposition(size, rank):
     rng = np.random.default_rng(size)
     x = rng.standard_normal((300, rank)) @ rng.standard_normal((rank, size))

@@ -20,8 +20,8 @@ import pyarrow.compute as pc
 
 from .arrays import slices
 
-#: Pieces a worker remembers before it starts over; bounds its memory, not the texts.
-REMEMBERED = 1_000_000
+#: Pieces, and characters in them, that a worker remembers before it starts over; bounds its memory, not the texts.
+REMEMBERED, REMEMBERED_CHARS = 1_000_000, 32_000_000
 _PIECES = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 # white space other than blank and line feed in front of one of them: cut only after visible characters
 _IRREGULAR = re.compile("[\t\r\x0b\x0c\x1c-\x1f\x85\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000][ \n]")
@@ -30,8 +30,8 @@ _SAFE = re.compile(r"(?<=\S)(?=[ \n])")
 _UNEVEN = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] |[ \t\r\f\x0b\x1c-\x1f\x{85}\p{Z}]\n|\x00"
 _MARK = "\0"
 _GROUP = 64
-#: Bytes of text cut at once: the more, the fewer pieces to look up.
-_SLICE_BYTES = 8 << 20
+#: Bytes of text cut at once: the more, the fewer pieces to look up, but a worker then needs some 30 times as much memory.
+_SLICE_BYTES = 2 << 20
 
 
 def pieces(text: str) -> list[str]:
@@ -67,10 +67,12 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        pa.default_memory_pool().release_unused()  # what earlier tasks of this worker left behind
         self._forget()
 
     def _forget(self) -> None:
         self.number: dict[str, int] = {"": 0}
+        self.chars = 0
         self.ids = np.zeros(0, np.uint32)
         self.lengths = np.zeros(1, np.int64)
         self.starts = np.zeros(1, np.int64)
@@ -92,6 +94,7 @@ class Encoder:
                 at = np.fromiter(map(itemgetter(0), found.offsets), np.int64, len(ids[-1]))
                 lengths.append(np.diff(np.searchsorted(at, begins)))
         known = len(self.number)
+        self.chars += sum(map(len, new))
         self.number.update(zip(alone + joined, range(known, known + len(new))))
         self.ids, self.lengths = np.concatenate(ids), np.concatenate(lengths)
         self.starts = np.cumsum(self.lengths) - self.lengths
@@ -102,7 +105,7 @@ class Encoder:
         found = cut.flatten().dictionary_encode()
         words = found.dictionary.to_numpy(zero_copy_only=False)
         different = [p[1:] if p[:1] == _MARK else p if p[:1] == "\n" else " " + p for p in words]
-        if len(self.number) > REMEMBERED:
+        if len(self.number) > REMEMBERED or self.chars > REMEMBERED_CHARS:
             self._forget()
         new = set(different).difference(self.number)
         if new:

@@ -203,7 +203,8 @@ def encode_bytes(text: str | Column, ranks: str, pattern: str = PATTERN) -> Colu
     def encode(texts: pa.Array) -> pa.Array:
         return pa.array(_encoded(byte_pairs(ranks, pattern), texts), pa.binary())
 
-    return encode(text)
+    # Declared as not repeatable, so that Spark never encodes a text once for every use of its IDs.
+    return encode.asNondeterministic()(text)
 
 
 def decode_bytes(ids: str | Column, ranks: str) -> Column:

@@ -16,8 +16,10 @@ TOLERANCE = 1e-4
 ROUNDS_PER_STAGE = 3
 #: Power of a value's present share that makes its target share: below 1, small values are lifted.
 FLATTEN = {"source": 0.8, "lang": 0.8, "topic": 1.0}
-#: Tokens of a whole mixture, relative to those there are: as many, so only what exceeds its target share is thinned out.
+#: Tokens of a whole mixture at most, relative to those there are.
 BUDGET = 1.0
+#: How far a mixture's share of any label may be from its target before its budget is lowered.
+NEAR_TARGET = 0.005
 
 
 def text_form(text: str) -> Column:
@@ -73,15 +75,16 @@ def _words(text: str) -> Column:
 
 def sampling_rates(docs: DataFrame, text: str = "text", labels: dict[str, Column] | None = None,
                    targets: dict[str, DataFrame] | None = None, flatten: dict[str, float] = FLATTEN,
-                   budget: float | None = None) -> DataFrame:
+                   budget: float | None = None, near: float = NEAR_TARGET) -> DataFrame:
     """One row per combination of labels, with the ``rate`` at which to sample its documents.
 
     ``labels`` names the marginals; see :func:`default_labels`. ``targets`` has
     a table (value, share) for some of them; the values of any other label have
     their present share to the power that ``flatten`` gives for the label.
     No document is taken twice. ``budget`` is the size of the whole mixture, relative to the tokens
-    of ``docs``; a combination that has fewer tokens than its part of it is taken whole, which
-    lowers no other rate. Without a budget the mixture is the largest one that has all target
+    of ``docs``, at most; a combination that has fewer tokens than its part of it is taken whole, which
+    lowers no other rate. As that leaves shares off their targets, the budget is lowered until all are within
+    ``near``. Labels too rare to matter to any share do not lower it. Without a budget the mixture is the largest one that has all target
     shares exactly, however small the rarest label makes it.
     Null labels are a value of their own, ``(none)``.
     Combinations without words, or with a value that has no target, have no row.
@@ -94,15 +97,36 @@ def sampling_rates(docs: DataFrame, text: str = "text", labels: dict[str, Column
     fitted = rake(cells, shares | (targets or {})).withColumn("rate", F.col("fitted") / F.col("tokens"))
     if budget is None:
         return fitted.select(*labels, (F.col("rate") / F.max("rate").over(Window.partitionBy())).alias("rate"))
-    # all fitted tokens add up to 1
-    wanted = fitted.agg((F.sum("tokens") * budget).alias("wanted"))
-    return fitted.crossJoin(F.broadcast(wanted)).select(
-        *labels, F.least(F.col("rate") * F.col("wanted"), F.lit(1.0)).alias("rate"))
+    scale = _largest_scale(fitted, list(labels), budget, near)
+    return fitted.select(*labels, F.least(F.col("rate") * scale, F.lit(1.0)).alias("rate"))
+
+
+def _largest_scale(fitted: DataFrame, labels: list[str], budget: float, near: float) -> float:
+    """The tokens that a mixture may have, so that taking no document twice leaves each label near its target share."""
+    tokens = fitted.agg(F.sum("tokens")).first()[0]
+    if not tokens:
+        return 0.0
+    scales = [tokens * budget * 0.99 ** i for i in range(400)]
+    values = F.array(*(F.struct(F.lit(c).alias("label"), F.col(c).alias("value")) for c in labels))
+    rows = fitted.select("fitted", "tokens", F.inline(values)).select("*", F.explode(F.lit(scales)).alias("scale"))
+    shares = rows.groupBy("scale", "label", "value").agg(
+        F.sum("fitted").alias("target"), F.sum(F.least(F.col("fitted") * F.col("scale"), "tokens")).alias("taken"))
+    share = F.col("taken") / F.sum("taken").over(Window.partitionBy("scale", "label"))
+    off = shares.select("scale", F.abs(share - F.col("target")).alias("off")).groupBy("scale").agg(F.max("off").alias("off"))
+    return off.where(F.col("off") <= near).agg(F.max("scale")).first()[0] or scales[-1]
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores added while ``rows`` has a column of that name."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def sampled(docs: DataFrame, rates: DataFrame, key: str = "doc_id", text: str = "text",
-            labels: dict[str, Column] | None = None, seed: int = 17) -> DataFrame:
-    """Add a struct ``mixture`` with ``rate`` and ``sampled`` to every row of ``docs``, by the ``rates`` of its labels.
+            labels: dict[str, Column] | None = None, seed: int = 17, into: str = "mixture") -> DataFrame:
+    """Add a struct ``into`` with ``rate`` and ``sampled`` to every row of ``docs``, by the ``rates`` of its labels.
 
     A row is sampled with probability ``rate``, by a hash of key and text, so
     every run takes the same rows, and equal rows together. Labels without a rate are not sampled.
@@ -110,12 +134,13 @@ def sampled(docs: DataFrame, rates: DataFrame, key: str = "doc_id", text: str =
     named = [value.alias(f"mixture_{i}") for i, value in enumerate(_labels(labels or default_labels(text)))]
     known = rates.select(*(F.col(c).alias(f"rate_{i}") for i, c in enumerate(rates.columns[:-1])),
                          F.col("rate").alias("rate_of_labels"))
-    docs_with = docs.select("*", *named)
+    draw = F.pmod(F.xxhash64(F.lit(seed), key, text), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    # Columns of the documents lie in a struct, so that none can clash.
+    rows = docs.select(F.struct("*").alias("doc"), draw.alias("draw"), *named)
     met = [F.col(f"mixture_{i}") == F.col(f"rate_{i}") for i in range(len(named))]
     rate = F.coalesce("rate_of_labels", F.lit(0.0))
-    draw = F.pmod(F.xxhash64(F.lit(seed), key, text), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    return docs_with.join(known, met, "left").select(
-        *docs.columns, F.struct(rate.alias("rate"), (draw < rate).alias("sampled")).alias("mixture"))
+    return rows.join(known, met, "left").select(
+        "doc.*", F.struct(rate.alias("rate"), (F.col("draw") < rate).alias("sampled")).alias(into))
 
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", labels: dict[str, Column] | None = None,
@@ -128,5 +153,6 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", labels
     """
     labels = labels or default_labels(text)
     rates = sampling_rates(docs, text, labels, targets, flatten, budget)
-    return sampled(docs, rates, key, text, labels).select(
-        key, *_labels(labels), _words(text).alias("n_words"), "mixture.rate", "mixture.sampled")
+    into = free_name(docs, "mixture")
+    return sampled(docs, rates, key, text, labels, into=into).select(
+        key, *_labels(labels), _words(text).alias("n_words"), f"{into}.rate", f"{into}.sampled")

@@ -198,6 +198,18 @@ def test_mixture_reaches_its_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_a_mixture_with_a_budget_comes_near_all_targets_whatever_the_columns_are_called(spark):
+    rng = random.Random(2)
+    rows = [(i, "w " * rng.randrange(1, 30), rng.choice("aaaaaaaabbc"), rng.choice("xxxxy"), 0, 0, 0) for i in range(5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, mixture int, rate_0 int, draw int")
+    found = mix_sources(docs, flatten={"source": 0.5, "lang": 0.5}, budget=1.0).toPandas()
+    for label in "source", "lang":
+        words = found.groupby(label).n_words.sum() ** 0.5
+        taken = (found.rate * found.n_words).groupby(found[label]).sum()
+        assert (taken / taken.sum() - words / words.sum()).abs().max() <= 0.005 + 1e-6
+    assert found.rate.max() == 1
+
+
 def test_a_rare_source_does_not_thin_out_the_mixture(spark):
     rows = [(i, "w " * 25, "ab"[i % 4 == 0], "x") for i in range(4000)]
     taken = []

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from medledger.llm.exact_duplicates import exact_duplicates
 from medledger.llm.jobs import END_ID, tokenizer_file
-from medledger.llm.mixing import BUDGET, sampled, sampling_rates
+from medledger.llm.mixing import BUDGET, free_name, sampled, sampling_rates
 from medledger.llm.near_duplicates import near_duplicates
 from medledger.llm.packing import pack_documents
 from medledger.llm.repetition import repetition
@@ -25,9 +25,7 @@ def _decide(docs: DataFrame, decide: Callable[[DataFrame, str], DataFrame]) -> D
 
     Keys may be null or occur twice, so rows are numbered, and stored with their numbers.
     """
-    number = "row"
-    while number in docs.columns:
-        number += "_"
+    number = free_name(docs, "row")
     numbered = materialize(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
     return numbered.join(decide(numbered, number).select(number), number, "left_semi").select(*docs.columns)
 
@@ -47,9 +45,14 @@ def near(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return _decide(docs, lambda rows, number: near_duplicates(rows, key=number, numbered=True).where("kept"))
 
 
+#: How far from its target share a source, language or topic may be: the wider, the more documents stay.
+SHARES_WITHIN = 0.02
+
+
 def mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics come closer to even shares."""
-    return sampled(docs, sampling_rates(docs, budget=BUDGET)).where("mixture.sampled").select(*docs.columns)
+    into = free_name(docs, "mixture")
+    return sampled(docs, sampling_rates(docs, budget=BUDGET, near=SHARES_WITHIN), into=into).where(f"{into}.sampled").select(*docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

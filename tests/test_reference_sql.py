@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from medledger.plans import (approximate, care, claims, history, incremental, matching, models, patients, payments,
+from medledger.plans import (approximate, care, claims, history, incremental, matching, models, patients, payments, submission,
                              reports, transactions, warehouse)
 from medledger.plans.sql import all_sql
 
@@ -14,7 +14,7 @@ from .compare import assert_same_rows, duck
 from .conftest import data_root
 
 JOBS = {}
-for module in (approximate, care, claims, history, incremental, matching, models, patients, payments, reports,
+for module in (approximate, care, claims, history, incremental, matching, models, patients, payments, reports, submission,
                transactions, warehouse):
     for name in dir(module):
         fn = getattr(module, name)

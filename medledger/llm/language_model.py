@@ -1,14 +1,18 @@
 """Scoring texts with a word-pair language model that is spread over the cluster.
 
-The model is a weighted automaton. A state remembers the last word; it has an
-arc for every word seen after it in training and a failure arc to the root,
-which knows single words only. Reading a text once from left to right, each
-token follows its arc, or pays for the failure arc and reads on at the root.
+The model is a weighted automaton with failure arcs. A state remembers the last
+word. It has an arc for every word that followed in training, with the smoothed
+log-probability of that pair, and a failure arc to the root, which knows single
+words only. Reading a text once from left to right, each token takes the arc of the
+current state, or pays for the failure arc and takes the root's. Either way it
+leads to the token's own state, or to the root if training never saw the token.
 
 Neither the texts' words nor the model fit one machine. Texts are dealt into
-blocks, and counts into shards by key range. Each block asks every shard for
-the counts of its own words and pairs, gives its training counts along, and
-gets back what it asked for: exactly the part of the automaton that its texts walk through.
+blocks. Each block lists the arcs and states its texts pass, with its own training
+counts. Spark totals these counts and gives each block the weights of what it
+listed: the part of the automaton that its texts walk through. There is one
+row per distinct arc of a block, so the rows grow as the texts do, and
+no word is too frequent: a row stands for a block, not for an occurrence.
 """
 
 from __future__ import annotations
@@ -17,18 +21,25 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from ..runtime import materialize
 from .arrays import BLANKS, mix, runs, text_bytes
 
-#: Probability mass of a state's own arcs; the rest goes to the failure arc.
-ARC_WEIGHT = 0.3
+#: Taken off the count of every arc; what a state's arcs lose is the weight of its failure arc.
+DISCOUNT = 0.75
 BLOCK_BYTES = 16 << 20
-_END, _START = np.uint64(0x5EED0001), np.uint64(0x5EED0002)
+#: The token that ends a text; its state is also the one in which every text starts.
+_END = np.uint64(0x5EED0001)
 
 
-class _Walk:
-    """The tokens of a block's texts, with the distinct words and pairs they visit, in key order."""
+def _arc_key(states: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(states * np.uint64(3) + words)
+
+
+class _Path:
+    """The tokens of a block's texts, and the distinct states and arcs they pass, in key order."""
 
     def __init__(self, block: pa.Table):
         texts = block.column("text").combine_chunks()
@@ -36,76 +47,53 @@ class _Walk:
         starts, _, words = runs(data, bounds, BLANKS, fold_case=True)
         first = np.searchsorted(starts, bounds)
         self.n_tokens = np.diff(first) + 1
-        self.ends = np.cumsum(self.n_tokens) - 1
-        tokens = np.insert(words, first[1:], _END)
-        before = np.concatenate([[_START], tokens[:-1]])
-        before[before == _END] = _START
-        self.words, self.word_of = np.unique(tokens, return_inverse=True)
-        self.pairs, self.pair_of = np.unique(mix(before * np.uint64(3) + tokens), return_inverse=True)
-
-    def training_counts(self, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        learn = np.repeat(learn, self.n_tokens)
-        return tuple(np.bincount(of[learn], minlength=len(keys))
-                     for of, keys in ((self.word_of, self.words), (self.pair_of, self.pairs)))
+        self.firsts = np.cumsum(self.n_tokens) - self.n_tokens
+        self.tokens = np.insert(words, first[1:], _END)
+        self.before = np.concatenate([[_END], self.tokens[:-1]])
+        self.states, self.state_of = np.unique(self.tokens, return_inverse=True)
+        arcs, self.arc_at, self.arc_of = np.unique(_arc_key(self.before, self.tokens), return_index=True, return_inverse=True)
 
     def by_text(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, self.ends - self.n_tokens + 1)
-
-
-def _questions(shards: int):
-    edges = np.array([min(i * 2**64 // shards, 2**64 - 1) for i in range(shards)], np.uint64)
-
-    def ask(block: pa.Table) -> pa.Table:
-        walk = _Walk(block)
-        rows = []
-        counts = walk.training_counts(block.column("learn").to_numpy())
-        cuts = [np.append(np.searchsorted(keys, edges), len(keys)) for keys in (walk.words, walk.pairs)]
-        for shard in range(shards):
-            own = [slice(c[shard], c[shard + 1]) for c in cuts]
-            rows.append((shard, block.column("block")[0].as_py(), walk.words[own[0]].tobytes(), counts[0][own[0]].tobytes(),
-                         walk.pairs[own[1]].tobytes(), counts[1][own[1]].tobytes()))
-        return pa.table(list(map(pa.array, zip(*rows))),
-                        names=["shard", "block", "words", "word_counts", "pairs", "pair_counts"])
-
-    return ask
-
-
-def _answer(asked: pa.Table) -> pa.Table:
-    """Total the counts of one shard and give every block those of its keys, in its order."""
-    out = {"block": asked.column("block"), "shard": asked.column("shard")}
-    for kind in ("word", "pair"):
-        keys = [np.frombuffer(v.as_py(), np.uint64) for v in asked.column(f"{kind}s")]
-        counts = np.concatenate([np.frombuffer(v.as_py(), np.int64) for v in asked.column(f"{kind}_counts")])
-        found, place = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.zeros(len(found), np.int64)
-        np.add.at(totals, place, counts)
-        ends = np.cumsum([len(k) for k in keys])
-        out[f"{kind}_counts"] = pa.array([totals[place[e - len(k):e]].tobytes() for k, e in zip(keys, ends)])
-        if kind == "word":
-            out["types"] = pa.array(np.full(len(keys), (totals > 0).sum()))
-            out["tokens"] = pa.array(np.full(len(keys), totals.sum()))
-    return pa.table(out).select(["block", "shard", "word_counts", "types", "tokens", "pair_counts"])
-
-
-def _score(block: pa.Table, answers: pa.Table) -> pa.Table:
-    walk = _Walk(block)
-    answers = answers.sort_by("shard")
-    words, pairs = (np.concatenate([np.frombuffer(v.as_py(), np.int64) for v in answers.column(f"{kind}_counts")])
-                    for kind in ("word", "pair"))
-    tokens, types = (sum(answers.column(c).to_pylist()) for c in ("tokens", "types"))
-    seen = words[walk.word_of]
-    root = (seen + 0.5) / (tokens + 0.5 * (types + 1))
-    # the state before each token is the word before it; every text starts in a state of its own,
-    # which was left as often as there were training texts, and so as often as texts ended
-    state = np.concatenate([[0], seen[:-1]])
-    state[walk.ends - walk.n_tokens + 1] = words[np.searchsorted(walk.words, _END)]
-    arc = pairs[walk.pair_of] / np.maximum(state, 1)
-    step = np.where(state > 0, ARC_WEIGHT * arc + (1 - ARC_WEIGHT) * root, root)
-    return pa.table({
-        "key": block.column("key"), "held_out": pa.array(~block.column("learn").to_numpy()),
-        "n_tokens": pa.array(walk.n_tokens), "n_known": pa.array(walk.by_text((seen > 0).astype(np.int64))),
-        "train_tokens": pa.array(np.full(len(walk.ends), tokens, np.int64)),
-        "base_score": pa.array(walk.by_text(np.log10(root))), "score": pa.array(walk.by_text(np.log10(step)))})
+        return np.add.reduceat(values, self.firsts)
+
+
+def _passed(block: pa.Table) -> pa.Table:
+    """A row for every arc of the block's texts with its training count, and one without a word for every state."""
+    path = _Path(block)
+    learn = np.repeat(block.column("learn").to_numpy(), path.n_tokens)
+    counts = np.bincount(path.arc_of[learn], minlength=len(path.arc_at))
+    states = np.concatenate([path.before[path.arc_at], path.states]).view(np.int64)
+    words = pa.concat_arrays([pa.array(path.tokens[path.arc_at].view(np.int64)), pa.nulls(len(path.states), pa.int64())])
+    counts = np.concatenate([counts, np.zeros(len(path.states), np.int64)])
+    number = np.full(len(states), block.column("block")[0].as_py(), np.int64)
+    return pa.table({"block": number, "state": states, "word": words, "n": counts})
+
+
+def _walk(tokens: int, types: int):
+    """Score a block's texts by the automaton whose root has seen ``tokens`` tokens of ``types`` kinds."""
+
+    def score(block: pa.Table, model: pa.Table) -> pa.Table:
+        path = _Path(block)
+        is_state = pc.is_null(model.column("word"))
+        states, arcs = model.filter(is_state), model.filter(pc.invert(is_state))
+        keys = states.column("state").to_numpy().view(np.uint64)
+        seen, n_arcs = (states.column(c).to_numpy()[np.argsort(keys)] for c in ("n", "arcs"))
+        root = (seen + 0.5) / (tokens + 0.5 * (types + 1))
+        failure = np.where(seen > 0, DISCOUNT * n_arcs / np.maximum(seen, 1), 1.0)
+        keys = _arc_key(*(arcs.column(c).to_numpy().view(np.uint64) for c in ("state", "word")))
+        count = arcs.column("n").to_numpy()[np.argsort(keys)]
+        source, target = (np.searchsorted(path.states, v[path.arc_at]) for v in (path.before, path.tokens))
+        # An arc holds the pair's discounted share and what the root adds; without one, failure arc and root are passed.
+        own = np.where(count > 0, (count - DISCOUNT) / np.maximum(seen[source], 1), 0.0)
+        step = np.log10(own + failure[source] * root[target])
+        # The state before a token is the word before it, so the steps of all texts are taken at once.
+        return pa.table({
+            "key": block.column("key"), "held_out": pc.invert(block.column("learn")),
+            "n_tokens": path.n_tokens, "n_known": path.by_text((seen > 0).astype(np.int64)[path.state_of]),
+            "train_tokens": np.full(len(path.firsts), tokens, np.int64),
+            "base_score": path.by_text(np.log10(root)[path.state_of]), "score": path.by_text(step[path.arc_of])})
+
+    return score
 
 
 def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -123,12 +111,18 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"),
                        F.coalesce(learn, F.lit(False)).alias("learn"))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(blocks)))
-    asked = rows.groupBy("block").applyInArrow(
-        _questions(math.ceil(blocks / 2)),
-        "shard long, block long, words binary, word_counts binary, pairs binary, pair_counts binary")
-    answers = asked.groupBy("shard").applyInArrow(
-        _answer, "block long, shard long, word_counts binary, types long, tokens long, pair_counts binary")
+    passed = rows.groupBy("block").applyInArrow(_passed, "block long, state long, word long, n long")
+    arc = Window.partitionBy("state", "word")
+    passed = materialize(passed.select(
+        "block", "state", "word", F.sum("n").over(arc).alias("n"),
+        (F.row_number().over(arc.orderBy("block")) == 1).alias("first")), "passed-arcs")
+    states = materialize(passed.where("first AND n > 0").groupBy("state").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("arcs")), "automaton-states")
+    tokens, types = states.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    model = passed.where("word IS NOT NULL").select("block", "state", "word", "n", F.lit(0).cast("long").alias("arcs"))
+    model = model.unionByName(passed.where("word IS NULL").select("block", "state", "word").join(states, "state", "left").select(
+        "block", "state", "word", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n", "arcs")]))
     key_type = rows.schema["key"].dataType.simpleString()
-    return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _score, f"key {key_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-                "base_score double, score double").withColumnRenamed("key", key)
+    return rows.groupBy("block").cogroup(model.groupBy("block")).applyInArrow(
+        _walk(tokens, types), f"key {key_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+                              "base_score double, score double").withColumnRenamed("key", key)

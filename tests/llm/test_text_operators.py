@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,7 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from medledger.llm import language_model
 from medledger.llm.arrays import BLANKS, runs, text_bytes
 from medledger.llm.encoder import Encoder
 from medledger.llm.language import Parser, language, learn_languages, suffix_automaton
@@ -126,21 +129,50 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert {(r.p.lang_pred, r.p.score) for r in odd.collect()} == {("und", 0.0)}
 
 
-def test_model_scores_and_its_probabilities_add_up(spark):
-    learned = ["a b a", "a B c", None, "b"]
-    asked = ["a", "b", "c", "", "zz"]
-    rows = spark.createDataFrame([(i, t) for i, t in enumerate(learned + asked)], "doc_id int, text string")
+def backoff_model(texts):
+    """Word and pair counts of the texts, and the probability of a token in the state of the one before."""
+    tokens = lambda text: [*(w.lower() for w in words(text)), None]  # bytes fold A-Z only; None is the end
+    one, two = Counter(), Counter()
+    for text in texts:
+        line = tokens(text)
+        one.update(line)
+        two.update(zip([None, *line], line))
+    followers = Counter(state for state, _ in two)
+
+    def probability(state, token):
+        root = (one[token] + 0.5) / (one.total() + 0.5 * (len(one) + 1))
+        if not one[state]:
+            return root
+        return max(two[state, token] - 0.75, 0) / one[state] + 0.75 * followers[state] / one[state] * root
+
+    return tokens, one, probability
+
+
+@pytest.mark.parametrize("block_bytes", [100_000, 16 << 20])
+def test_model_scores_equal_a_plain_backoff_model(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", block_bytes)
+    learned = [*ODD_TEXTS, "a b a", "a B c", "a b a", "b"]
+    asked = [*ODD_TEXTS, "a", "c zz a b", "zz", "b a " * 500]
+    rows = spark.createDataFrame([(i, t, None, "x") for i, t in enumerate(learned + asked)],
+                                 "doc_id int, text string, block string, key string")
+    tokens, one, probability = backoff_model(learned)
+    assert sum(probability(b"a", t) for t in [*one, b"never seen"]) == pytest.approx(1.0)
     got = {r.doc_id: r for r in score_texts(rows, F.col("doc_id") < len(learned)).collect()}
-    assert len(got) == len(rows.collect())
-    assert {r.train_tokens for r in got.values()} == {11}  # seven words and four ends
-    end = got[7]  # the empty text: its end alone
-    assert (end.n_tokens, end.n_known, end.held_out) == (1, 1, True)
-    assert end.base_score == pytest.approx(np.log10((4 + 0.5) / (11 + 0.5 * 5)))
-    assert end.score == pytest.approx(np.log10(0.3 * 1 / 4 + 0.7 * 4.5 / 13.5))
-    first = {"a": (3, 2), "b": (3, 1), "c": (1, 0), "": (4, 1)}  # count, count at a text's start
-    unseen = 0.7 * 0.5 / 13.5
-    assert sum(0.3 * s / 4 + 0.7 * (c + 0.5) / 13.5 for c, s in first.values()) + unseen == pytest.approx(1.0)
+    assert len(got) == len(learned + asked)
+    for i, text in enumerate(learned + asked):
+        line, r = tokens(text), got[i]
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (
+            i >= len(learned), len(line), sum(one[t] > 0 for t in line), one.total())
+        assert r.score == pytest.approx(sum(math.log10(probability(s, t)) for s, t in zip([None, *line], line)))
+        assert r.base_score == pytest.approx(sum(
+            math.log10((one[t] + 0.5) / (one.total() + 0.5 * (len(one) + 1))) for t in line))
+
+
+def test_model_without_rows_or_training_texts(spark):
+    rows = spark.createDataFrame([(1, "a b"), (1, "a b")], "doc_id int, text string")
     assert score_texts(rows.limit(0), F.lit(True)).count() == 0
+    untaught = score_texts(rows, F.lit(None).cast("boolean")).collect()
+    assert [(r.train_tokens, r.n_known, r.score) for r in untaught] == [(0, 0, 0.0)] * 2
 
 
 def test_model_prefers_held_out_text_to_single_words(spark, sf001):

@@ -8,11 +8,11 @@ current state, or pays for the failure arc and takes the root's. Either way it
 leads to the token's own state, or to the root if training never saw the token.
 
 Neither the texts' words nor the model fit one machine. Texts are dealt into
-blocks. Each block lists the arcs and states its texts pass, with its own training
-counts. Spark totals these counts and gives each block the weights of what it
-listed: the part of the automaton that its texts walk through. There is one
-row per distinct arc of a block, so the rows grow as the texts do, and
-no word is too frequent: a row stands for a block, not for an occurrence.
+blocks, and the automaton into shards by key range. Each block lists the states and
+arcs its texts pass, with its own training counts, for the shards that hold
+them, and gets back the totals: the part of the automaton that its texts walk
+through. A shard is only sent what it holds, so there are never more messages than
+distinct arcs in the blocks, and no word is too frequent: a block lists it once.
 """
 
 from __future__ import annotations
@@ -22,22 +22,19 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ..runtime import materialize
 from .arrays import BLANKS, mix, runs, text_bytes
 
-#: Taken off the count of every arc; what a state's arcs lose is the weight of its failure arc.
-DISCOUNT = 0.75
+#: Most that a state's arcs weigh together; a state seen ``RARE`` times has half of it. The rest is on its failure arc.
+ARC_WEIGHT = 0.6
+RARE = 5
 BLOCK_BYTES = 16 << 20
 #: The token that ends a text; its state is also the one in which every text starts.
 _END = np.uint64(0x5EED0001)
 
 
-def _arc_key(states: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(states * np.uint64(3) + words)
-
-
 class _Path:
     """The tokens of a block's texts, and the distinct states and arcs they pass, in key order."""
 
@@ -48,50 +45,73 @@ class _Path:
         first = np.searchsorted(starts, bounds)
         self.n_tokens = np.diff(first) + 1
         self.firsts = np.cumsum(self.n_tokens) - self.n_tokens
-        self.tokens = np.insert(words, first[1:], _END)
-        self.before = np.concatenate([[_END], self.tokens[:-1]])
-        self.states, self.state_of = np.unique(self.tokens, return_inverse=True)
-        arcs, self.arc_at, self.arc_of = np.unique(_arc_key(self.before, self.tokens), return_index=True, return_inverse=True)
+        tokens = np.insert(words, first[1:], _END)
+        self.states, self.state_of = np.unique(tokens, return_inverse=True)
+        before = np.concatenate([[_END], tokens[:-1]])
+        self.arcs, at, self.arc_of = np.unique(mix(before * np.uint64(3) + tokens), return_index=True, return_inverse=True)
+        # An arc leads from the state of the token before to the state of its own token.
+        self.target = self.state_of[at]
+        self.source = np.where(at > 0, self.state_of[at - 1], np.searchsorted(self.states, _END))
 
     def by_text(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, self.firsts)
 
 
-def _passed(block: pa.Table) -> pa.Table:
-    """A row for every arc of the block's texts with its training count, and one without a word for every state."""
-    path = _Path(block)
-    learn = np.repeat(block.column("learn").to_numpy(), path.n_tokens)
-    counts = np.bincount(path.arc_of[learn], minlength=len(path.arc_at))
-    states = np.concatenate([path.before[path.arc_at], path.states]).view(np.int64)
-    words = pa.concat_arrays([pa.array(path.tokens[path.arc_at].view(np.int64)), pa.nulls(len(path.states), pa.int64())])
-    counts = np.concatenate([counts, np.zeros(len(path.states), np.int64)])
-    number = np.full(len(states), block.column("block")[0].as_py(), np.int64)
-    return pa.table({"block": number, "state": states, "word": words, "n": counts})
+def _list_passed(shards: int):
+    edges = np.array([i * 2**64 // shards for i in range(shards)], np.uint64)
+
+    def listed(block: pa.Table) -> pa.Table:
+        """For every shard: the states and arcs of its key range that the block passes, with their training counts."""
+        path = _Path(block)
+        learn = np.repeat(block.column("learn").to_numpy(), path.n_tokens)
+        columns, sent = {}, np.zeros(shards, bool)
+        for kind, keys, of in (("states", path.states, path.state_of), ("arcs", path.arcs, path.arc_of)):
+            counts = np.bincount(of[learn], minlength=len(keys))
+            cuts = np.append(np.searchsorted(keys, edges), len(keys))
+            sent |= np.diff(cuts) > 0
+            for name, values in ((kind, keys), (f"{kind}_n", counts)):
+                columns[name] = [values[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])]
+        number = np.full(shards, block.column("block")[0].as_py(), np.int64)
+        return pa.table({"shard": np.arange(shards), "block": number, **columns}).filter(pa.array(sent))
+
+    return listed
+
+
+def _total(asked: pa.Table) -> pa.Table:
+    """Total the counts of one shard and give every block those of its keys, in its order."""
+    out = {"block": asked.column("block"), "shard": asked.column("shard")}
+    for kind in ("states", "arcs"):
+        keys = [np.frombuffer(v.as_py(), np.uint64) for v in asked.column(kind)]
+        counts = np.concatenate([np.frombuffer(v.as_py(), np.int64) for v in asked.column(f"{kind}_n")])
+        found, place = np.unique(np.concatenate(keys), return_inverse=True)
+        totals = np.zeros(len(found), np.int64)
+        np.add.at(totals, place, counts)
+        ends = np.cumsum([len(k) for k in keys])
+        out[f"{kind}_n"] = pa.array([totals[place[e - len(k):e]].tobytes() for k, e in zip(keys, ends)])
+        if kind == "states":
+            out["types"], out["tokens"] = (np.full(len(keys), n) for n in ((totals > 0).sum(), totals.sum()))
+    return pa.table(out)
 
 
 def _walk(tokens: int, types: int):
     """Score a block's texts by the automaton whose root has seen ``tokens`` tokens of ``types`` kinds."""
 
-    def score(block: pa.Table, model: pa.Table) -> pa.Table:
-        path = _Path(block)
-        is_state = pc.is_null(model.column("word"))
-        states, arcs = model.filter(is_state), model.filter(pc.invert(is_state))
-        keys = states.column("state").to_numpy().view(np.uint64)
-        seen, n_arcs = (states.column(c).to_numpy()[np.argsort(keys)] for c in ("n", "arcs"))
+    def score(block: pa.Table, totals: pa.Table) -> pa.Table:
+        path, totals = _Path(block), totals.sort_by("shard")
+        seen, followed = (np.concatenate([np.frombuffer(v.as_py(), np.int64) for v in totals.column(c)])
+                          for c in ("states_n", "arcs_n"))
         root = (seen + 0.5) / (tokens + 0.5 * (types + 1))
-        failure = np.where(seen > 0, DISCOUNT * n_arcs / np.maximum(seen, 1), 1.0)
-        keys = _arc_key(*(arcs.column(c).to_numpy().view(np.uint64) for c in ("state", "word")))
-        count = arcs.column("n").to_numpy()[np.argsort(keys)]
-        source, target = (np.searchsorted(path.states, v[path.arc_at]) for v in (path.before, path.tokens))
-        # An arc holds the pair's discounted share and what the root adds; without one, failure arc and root are passed.
-        own = np.where(count > 0, (count - DISCOUNT) / np.maximum(seen[source], 1), 0.0)
-        step = np.log10(own + failure[source] * root[target])
-        # The state before a token is the word before it, so the steps of all texts are taken at once.
+        own = ARC_WEIGHT * seen / (seen + RARE)
+        failure = 1 - own  # all of it where training never saw the word: that state is the root
+        # An arc weighs the pair's share and what the root adds to it; without one, failure arc and root arc are passed.
+        share = followed / np.maximum(seen[path.source], 1)
+        arc = np.log10(own[path.source] * share + failure[path.source] * root[path.target])
+        # The state before a token is that of the word before it, so the steps of all texts are taken at once.
         return pa.table({
             "key": block.column("key"), "held_out": pc.invert(block.column("learn")),
             "n_tokens": path.n_tokens, "n_known": path.by_text((seen > 0).astype(np.int64)[path.state_of]),
             "train_tokens": np.full(len(path.firsts), tokens, np.int64),
-            "base_score": path.by_text(np.log10(root)[path.state_of]), "score": path.by_text(step[path.arc_of])})
+            "base_score": path.by_text(np.log10(root)[path.state_of]), "score": path.by_text(arc[path.arc_of])})
 
     return score
 
@@ -111,18 +131,14 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"),
                        F.coalesce(learn, F.lit(False)).alias("learn"))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(blocks)))
-    passed = rows.groupBy("block").applyInArrow(_passed, "block long, state long, word long, n long")
-    arc = Window.partitionBy("state", "word")
-    passed = materialize(passed.select(
-        "block", "state", "word", F.sum("n").over(arc).alias("n"),
-        (F.row_number().over(arc.orderBy("block")) == 1).alias("first")), "passed-arcs")
-    states = materialize(passed.where("first AND n > 0").groupBy("state").agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("arcs")), "automaton-states")
-    tokens, types = states.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    model = passed.where("word IS NOT NULL").select("block", "state", "word", "n", F.lit(0).cast("long").alias("arcs"))
-    model = model.unionByName(passed.where("word IS NULL").select("block", "state", "word").join(states, "state", "left").select(
-        "block", "state", "word", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n", "arcs")]))
+    asked = rows.groupBy("block").applyInArrow(
+        _list_passed(math.ceil(blocks / 2)),
+        "shard long, block long, states binary, states_n binary, arcs binary, arcs_n binary")
+    totals = materialize(asked.groupBy("shard").applyInArrow(
+        _total, "block long, shard long, states_n binary, types long, tokens long, arcs_n binary"), "automaton-weights")
+    by_shard = totals.groupBy("shard").agg(F.max("tokens").alias("tokens"), F.max("types").alias("types"))
+    tokens, types = by_shard.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "types")]).first()
     key_type = rows.schema["key"].dataType.simpleString()
-    return rows.groupBy("block").cogroup(model.groupBy("block")).applyInArrow(
+    return rows.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
         _walk(tokens, types), f"key {key_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                               "base_score double, score double").withColumnRenamed("key", key)

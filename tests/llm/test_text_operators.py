@@ -137,13 +137,13 @@ def backoff_model(texts):
         line = tokens(text)
         one.update(line)
         two.update(zip([None, *line], line))
-    followers = Counter(state for state, _ in two)
 
     def probability(state, token):
         root = (one[token] + 0.5) / (one.total() + 0.5 * (len(one) + 1))
         if not one[state]:
             return root
-        return max(two[state, token] - 0.75, 0) / one[state] + 0.75 * followers[state] / one[state] * root
+        own = 0.6 * one[state] / (one[state] + 5)
+        return own * two[state, token] / one[state] + (1 - own) * root
 
     return tokens, one, probability
 

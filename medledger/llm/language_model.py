@@ -30,7 +30,7 @@ from .arrays import BLANKS, mix, runs, text_bytes
 #: Most that a state's arcs weigh together; a state seen ``RARE`` times has half of it. The rest is on its failure arc.
 ARC_WEIGHT = 0.6
 RARE = 5
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: The token that ends a text; its state is also the one in which every text starts.
 _END = np.uint64(0x5EED0001)
 
@@ -48,10 +48,18 @@ class _Path:
         tokens = np.insert(words, first[1:], _END)
         self.states, self.state_of = np.unique(tokens, return_inverse=True)
         before = np.concatenate([[_END], tokens[:-1]])
-        self.arcs, at, self.arc_of = np.unique(mix(before * np.uint64(3) + tokens), return_index=True, return_inverse=True)
-        # An arc leads from the state of the token before to the state of its own token.
-        self.target = self.state_of[at]
-        self.source = np.where(at > 0, self.state_of[at - 1], np.searchsorted(self.states, _END))
+        del words, tokens, starts
+        before *= np.uint64(3)
+        before += self.states[self.state_of]
+        self.arcs, self.arc_of = np.unique(mix(before), return_inverse=True)
+
+    def ends_of_arcs(self) -> tuple[np.ndarray, np.ndarray]:
+        """For every arc the state of the token before and that of its own token."""
+        source, target = np.empty((2, len(self.arcs)), np.int64)
+        target[self.arc_of] = self.state_of
+        source[self.arc_of[1:]] = self.state_of[:-1]
+        source[self.arc_of[0]] = np.searchsorted(self.states, _END)
+        return source, target
 
     def by_text(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, self.firsts)
@@ -104,8 +112,9 @@ def _walk(tokens: int, types: int):
         own = ARC_WEIGHT * seen / (seen + RARE)
         failure = 1 - own  # all of it where training never saw the word: that state is the root
         # An arc weighs the pair's share and what the root adds to it; without one, failure arc and root arc are passed.
-        share = followed / np.maximum(seen[path.source], 1)
-        arc = np.log10(own[path.source] * share + failure[path.source] * root[path.target])
+        source, target = path.ends_of_arcs()
+        share = followed / np.maximum(seen[source], 1)
+        arc = np.log10(own[source] * share + failure[source] * root[target])
         # The state before a token is that of the word before it, so the steps of all texts are taken at once.
         return pa.table({
             "key": block.column("key"), "held_out": pc.invert(block.column("learn")),
@@ -132,7 +141,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
                        F.coalesce(learn, F.lit(False)).alias("learn"))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(blocks)))
     asked = rows.groupBy("block").applyInArrow(
-        _list_passed(math.ceil(blocks / 2)),
+        _list_passed(math.ceil(blocks / 4)),
         "shard long, block long, states binary, states_n binary, arcs binary, arcs_n binary")
     totals = materialize(asked.groupBy("shard").applyInArrow(
         _total, "block long, shard long, states_n binary, types long, tokens long, arcs_n binary"), "automaton-weights")

@@ -148,7 +148,7 @@ def backoff_model(texts):
     return tokens, one, probability
 
 
-@pytest.mark.parametrize("block_bytes", [100_000, 16 << 20])
+@pytest.mark.parametrize("block_bytes", [100_000, 8 << 20])
 def test_model_scores_equal_a_plain_backoff_model(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", block_bytes)
     learned = [*ODD_TEXTS, "a b a", "a B c", "a b a", "b"]

@@ -19,7 +19,7 @@ import logging
 import sys
 
 JOB_MODULES = ["patients", "transactions", "claims", "history", "warehouse", "reports", "approximate",
-               "matching", "models", "incremental", "payments", "care"]
+               "matching", "models", "incremental", "payments", "care", "submission", "statements"]
 
 
 def jobs() -> dict:

@@ -8,7 +8,8 @@ from medledger.__main__ import jobs, main
 def test_lists_every_job(capsys):
     assert main(["list"]) == 0
     listed = capsys.readouterr().out.split()
-    assert {"warehouse_full_run", "denial_rate_by_payor", "stream_transaction_state"} <= set(listed)
+    assert {"warehouse_full_run", "denial_rate_by_payor", "stream_transaction_state", "submit_missing_claims",
+            "patient_statements"} <= set(listed)
     assert set(listed) == set(jobs())
 
 

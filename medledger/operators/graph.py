@@ -16,22 +16,25 @@ import logging
 from pyspark.sql import DataFrame, functions as F
 
 from ..runtime import materialize
-from .joins import BROADCAST_ROWS
 
 log = logging.getLogger("medledger")
 
 LINKS_PER_FILE = 1_000_000
 
+# Up to so many links, the smallest neighbours are sent to every task. Each step sends them
+# through the driver, so this stays a few megabytes however large the graph is.
+BROADCAST_ROWS = 20_000
+
 
 def _stars(links: DataFrame, rows: int) -> DataFrame:
     """One large-star and one small-star step over ``rows`` links ``(a, b)`` with ``a > b``."""
-    # the smallest neighbours are at most as many as the links; while few, they go to the links
-    held = F.broadcast if rows <= BROADCAST_ROWS // 2 else lambda lookup: lookup
+    # the smallest neighbours are at most as many as the ends of the links; while few, they go to the links
+    how = "broadcast" if rows <= BROADCAST_ROWS else "merge"
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    large = both.where("b > a").join(held(smallest), "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    large = both.where("b > a").join(smallest.hint(how), "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     smallest = large.groupBy("a").agg(F.min("b").alias("m"))
-    small = large.join(held(smallest), "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    small = large.join(smallest.hint(how), "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return small.union(smallest.select("a", F.col("m").alias("b"))).distinct()
 
 

@@ -19,6 +19,9 @@ from .history import full_history
 from .patients import patient_transform
 
 
+SIZES_BROADCAST = 100_000
+
+
 def _ssn9(c="SSN"):
     d = digits_only(c)
     return F.when(F.length(d) == 9, d)
@@ -41,9 +44,13 @@ def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         nodes.select(F.col(PATIENT_KEY).alias("node"), F.concat(F.lit("P:"), F.col("PhoneNumber")).alias("attr"))
     ).where(F.col("attr").isNotNull())
     labels = connected_components(nodes.select(F.col(PATIENT_KEY).alias("node")), edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    out = lookup_join(labels, sizes, "label", "label")
-    return out.select(F.col("node").alias(PATIENT_KEY), F.col("label").alias("cluster_id"), "cluster_size")
+    # read by the count, the frequent keys and the join
+    labels = materialize(labels, "patient-clusters")
+    # most patients are alone in their cluster; the sizes of the others are broadcast only while few
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size")).where("cluster_size > 1")
+    out = lookup_join(labels, sizes, "label", "label", broadcast_rows=SIZES_BROADCAST)
+    return out.select(F.col("node").alias(PATIENT_KEY), F.col("label").alias("cluster_id"),
+                      F.coalesce("cluster_size", F.lit(1).cast("long")).alias("cluster_size"))
 
 
 # ---------------------------------------------------------------------------

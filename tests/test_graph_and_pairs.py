@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from medledger.operators import graph
+from medledger.operators import graph, pairs
 from medledger.operators.graph import connected_components, link_components
 from medledger.operators.pairs import shared_value_pairs, sorted_neighbourhood
 from pyspark.sql import functions as F
@@ -71,3 +71,9 @@ def test_components_do_not_depend_on_how_links_are_joined(spark, monkeypatch):
     monkeypatch.setattr(graph, "BROADCAST_ROWS", 0)
     found = {r.node: r.label for r in graph.link_components(links).collect()}
     assert found == {i: i % 3 for i in range(33)} | {100: 100, 101: 100, 102: 100}
+
+
+def test_many_links_are_joined_without_sending_them_through_the_driver(spark):
+    links = spark.createDataFrame([(2, 1), (3, 2)], "a long, b long")
+    plan = graph._stars(links, 50_000)._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=merge" in plan and "strategy=broadcast" not in plan

@@ -57,13 +57,21 @@ def csv_fields(line: Column) -> Column:
         inner = F.regexp_replace(F.substring(t, F.lit(2), F.length(t) - 2), '""', '"')
         return F.when(quoted, inner).otherwise(t)
 
-    return F.transform(raw, unquote)
+    # Most lines have no quote, and then every comma separates two fields.
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",")).otherwise(F.transform(raw, unquote))
 
 
 def is_claim_file_name(name: Column) -> Column:
     return (F.instr(name, "/") == 0) & name.endswith(".csv")
 
 
+def file_status() -> Column:
+    """Load status of a file from its ``file_name`` and ``header`` fields."""
+    return (F.when(~is_claim_file_name(F.col("file_name")), F.lit("ignored"))
+            .when(F.coalesce(F.array_contains("header", "PatientID"), F.lit(False)), F.lit("loaded"))
+            .otherwise(F.lit("skipped")))
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: name, landing time, header fields and load status.
 
@@ -74,11 +82,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     headers = lines.where(F.col("line_no") == 1).select(
         "file_name", csv_fields(clean_line(F.col("line"))).alias("header"))
     headers = headers.dropDuplicates(["file_name"])
-    out = files.join(headers, "file_name", "left")
-    status = (F.when(~is_claim_file_name(F.col("file_name")), F.lit("ignored"))
-              .when(F.coalesce(F.array_contains("header", "PatientID"), F.lit(False)), F.lit("loaded"))
-              .otherwise(F.lit("skipped")))
-    return out.withColumn("status", status)
+    return files.join(headers, "file_name", "left").withColumn("status", file_status())
 
 
 def parse_claim_lines(lines: DataFrame, keep_file_modified: bool = False, files: DataFrame | None = None) -> DataFrame:
@@ -91,7 +95,11 @@ def parse_claim_lines(lines: DataFrame, keep_file_modified: bool = False, files:
     files = file_headers(lines) if files is None else files
     files = files.where(F.col("status") == "loaded").select(
         "file_name", "header", F.col("file_modified").alias("__ml_fm"))
-    data = lines.where(F.col("line_no") > 1).join(files, "file_name")
+    return claim_fields(lines.where(F.col("line_no") > 1).join(files, "file_name"), keep_file_modified)
+
+
+def claim_fields(data: DataFrame, keep_file_modified: bool = False) -> DataFrame:
+    """The claim fields of data lines that carry the ``header`` fields of their file."""
     data = data.withColumn("__ml_f", csv_fields(clean_line(F.col("line"))))
     cols = [F.col("file_name"), F.col("line_no").cast("int").alias("line_no")]
     for name in CLAIM_FIELDS:

@@ -12,14 +12,11 @@ from .common import MAX_FILE_AGE
 log = logging.getLogger("medledger")
 
 
-def _as_lines(files: DataFrame) -> DataFrame:
-    """Whole-file rows (``value`` plus file metadata) as claim-folder lines."""
-    text = F.regexp_replace("value", r"\n\z", "")
-    return files.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_modified"),
-        F.posexplode(F.when(F.length("value") > 0, F.split(text, "\n")).otherwise(F.array())).alias("pos", "line"),
-    ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "file_modified")
+def _files(batch: DataFrame) -> DataFrame:
+    """One row per file that has a line: name, lines, header fields and load status."""
+    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
+    files = batch.where(F.length("value") > 0).select(F.col("_metadata.file_name").alias("file_name"), lines.alias("lines"))
+    return files.withColumn("header", C.csv_fields(C.clean_line(F.col("lines")[0]))).withColumn("status", C.file_status())
 
 
 def run_claims_folder(spark: SparkSession, folder: str, out_dir: str, files_dir: str, checkpoint: str,
@@ -28,21 +25,24 @@ def run_claims_folder(spark: SparkSession, folder: str, out_dir: str, files_dir:
 
     Files are picked up oldest first; each micro-batch reads whole files
     and applies the batch loader's rules (skipped and ignored files are
-    logged). Loaded lines go to ``out_dir/batch=<id>`` and every processed
+    logged). A file arrives as one row, so its header goes with its lines and
+    nothing is joined or shuffled. Loaded lines go to ``out_dir/batch=<id>`` and every processed
     file, with its status and line count, to ``files_dir/batch=<id>``;
     rewriting a batch's folder makes a replayed batch harmless. The stream
     checkpoint records the files already read, so a restart continues with
     new files only. Returns the loaded claim lines.
     """
     def load(batch: DataFrame, batch_id: int) -> None:
-        lines = _as_lines(batch).persist()
-        report = C.report_files(lines)
-        for r in report.where(F.col("status") != "loaded").collect():
+        files = _files(batch)
+        loaded = F.col("status") == "loaded"
+        data_lines = F.when(loaded, F.size("lines") - 1).otherwise(0).cast("long").alias("data_lines")
+        files.select("file_name", "status", data_lines, F.lit(batch_id).alias("batch_id")).write.mode(
+            "overwrite").parquet(f"{files_dir}/batch={batch_id}")
+        for r in spark.read.parquet(f"{files_dir}/batch={batch_id}").where(~loaded).collect():
             log.warning("claims file %s %s", r["file_name"], r["status"])
-        C.parse_claim_lines(lines).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
-        report.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{files_dir}/batch={batch_id}")
-        lines.unpersist()
+        lines = files.where(loaded).select("file_name", "header", F.posexplode("lines").alias("pos", "line"))
+        lines = lines.where("pos > 0").withColumn("line_no", F.col("pos") + 1)
+        C.claim_fields(lines).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
     stream = (spark.readStream.format("text").option("wholetext", True)
               .option("maxFilesPerTrigger", max_files_per_trigger).option("maxFileAge", MAX_FILE_AGE)

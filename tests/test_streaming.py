@@ -139,3 +139,26 @@ def test_daily_totals_follow_replaced_versions_across_batches(spark, sf0001, scr
                                      money_sum("PaidAmount").alias("paid"))
     key = lambda df: {(r[0], r[1]): tuple(r) for r in df.collect()}
     assert key(got) == key(want)
+
+
+def test_claim_files_are_loaded_without_joining_lines_to_headers(spark, scratch, monkeypatch):
+    """The claim files are made up for the test."""
+    from medledger.streaming.claims import run_claims_folder
+    os.makedirs(f"{scratch}/drop")
+    texts = {"hospital_a_1.csv": 'PatientID,ClaimID,Notes\nP1,C1,"late, twice"\nP2,,\n', "hospital_b_1.csv": "ClaimID,PatientID\nC9,P9",
+             "payors.csv": "Name\nX\n", "notes.txt": "PatientID\n1\n", "empty.csv": ""}
+    for name, text in texts.items():
+        with open(f"{scratch}/drop/{name}", "w") as f:
+            f.write(text)
+
+    def join(*_, **__):
+        raise AssertionError("a join for every batch")
+
+    monkeypatch.setattr(type(spark.range(1)), "join", join)
+    got = run_claims_folder(spark, *[f"{scratch}/{d}" for d in ("drop", "claims", "files", "ck")], max_files_per_trigger=2)
+    rows = sorted(tuple(r) for r in got.select("file_name", "line_no", "PatientID", "ClaimID", F.coalesce("Notes", F.lit("-"))).fillna("-").collect())
+    assert rows == [("hospital_a_1.csv", 2, "P1", "C1", "late, twice"), ("hospital_a_1.csv", 3, "P2", "-", "-"),
+                    ("hospital_b_1.csv", 2, "P9", "C9", "-")]
+    files = {r["file_name"]: (r["status"], r["data_lines"]) for r in spark.read.parquet(f"{scratch}/files").collect()}
+    assert files == {"hospital_a_1.csv": ("loaded", 2), "hospital_b_1.csv": ("loaded", 1), "payors.csv": ("skipped", 0),
+                     "notes.txt": ("ignored", 0)}

@@ -7,9 +7,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..operators.upsert import merge_current
 from ..runtime import read_text, workspace, write_text
-from ..sinks.store import current_version, write_and_publish
+from ..sinks.store import current_version
+from ..sinks.transactions import CurrentTransactions
 from ..sources import landing
 from ..streaming import transactions as stream_tx
 
@@ -27,8 +27,8 @@ def upsert_run(spark: SparkSession, data_dir: str, table_dir: str, cutoff: dt.da
     """One incremental run: merge the extract rows modified after the stored cutoff and at
     or before ``cutoff`` into the stored current-transactions table.
 
-    The filter on ``ModifiedDate`` is pushed into both scans. The merged table
-    is written as a new version and published only after the write
+    The filter on ``ModifiedDate`` is pushed into both scans. The rows read join
+    the table, without writing the rest of it again, only after their write
     succeeded; then the cutoff reached is stored. A run stopped before
     publishing leaves the previous table in place, and repeating a run
     re-merges rows already present, which changes nothing.
@@ -40,12 +40,11 @@ def upsert_run(spark: SparkSession, data_dir: str, table_dir: str, cutoff: dt.da
     if prev is not None:
         cond = cond & (F.col("ModifiedDate") > F.lit(prev))
     rows = landing.raw_transactions(spark, data_dir, cond)
-    cur = current_version(spark, table_dir)
-    merged = merge_current(spark.read.parquet(cur) if cur else None, rows)
-    path = write_and_publish(merged, table_dir, tag=f"{cutoff.isoformat()}")
+    table = CurrentTransactions(spark, table_dir)
+    table.upsert(rows, cutoff.isoformat())
     write_text(spark, marker, max(cutoff, prev or cutoff).isoformat())
-    log.info("upsert through %s published at %s", cutoff, path)
-    return spark.read.parquet(path)
+    log.info("upsert through %s published in %s", cutoff, table_dir)
+    return table.read()
 
 
 def half_year_cutoffs(spark: SparkSession, data_dir: str) -> list[dt.date]:
@@ -60,12 +59,14 @@ def half_year_cutoffs(spark: SparkSession, data_dir: str) -> list[dt.date]:
 def transaction_upsert_merge(spark: SparkSession, data_dir: str, cutoffs: list[dt.date] | None = None,
                              table_dir: str | None = None) -> DataFrame:
     """The stored current-transactions table after incremental runs at ``cutoffs``
-    (half-year ends by default); equals the current versions of the whole extract."""
+    (half-year ends by default); equals the current versions of the whole extract.
+    After the last run the table is stored merged."""
     table_dir = table_dir or workspace(spark, "current-transactions")
-    out = None
     for c in cutoffs or half_year_cutoffs(spark, data_dir):
-        out = upsert_run(spark, data_dir, table_dir, c)
-    return out
+        upsert_run(spark, data_dir, table_dir, c)
+    table = CurrentTransactions(spark, table_dir)
+    table.compact()
+    return table.read()
 
 
 def stream_transaction_state(spark: SparkSession, data_dir: str) -> DataFrame:

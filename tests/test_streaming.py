@@ -162,3 +162,22 @@ def test_claim_files_are_loaded_without_joining_lines_to_headers(spark, scratch,
     files = {r["file_name"]: (r["status"], r["data_lines"]) for r in spark.read.parquet(f"{scratch}/files").collect()}
     assert files == {"hospital_a_1.csv": ("loaded", 2), "hospital_b_1.csv": ("loaded", 1), "payors.csv": ("skipped", 0),
                      "notes.txt": ("ignored", 0)}
+
+
+def test_an_upsert_writes_its_own_rows_only(spark, sf0001, scratch):
+    from medledger.sinks.transactions import CONTENTS, CurrentTransactions
+    rows = landing.raw_transactions(spark, sf0001)
+    table = CurrentTransactions(spark, f"{scratch}/t")
+    table.upsert(rows, "all")
+    one = table.read().limit(1).select(*TRANSACTION_COLUMNS, "source").withColumns(
+        {"ModifiedDate": F.lit("2099-01-01").cast("date"), "PaidAmount": F.lit(7.0)})
+    one = spark.createDataFrame(one.collect(), one.schema)
+    before = table.read().count()
+    table.upsert(one, "one")
+    with open(f"{scratch}/t/{CONTENTS}") as f:
+        assert spark.read.parquet(f"{scratch}/t/{f.read().split()[-1]}").count() == 1
+    for _ in range(2):
+        got = table.read()
+        assert got.count() == before and got.columns == CURRENT_COLUMNS
+        assert [r["PaidAmount"] for r in got.where("ModifiedDate = '2099-01-01'").collect()] == [7.0]
+        table.compact()

@@ -77,3 +77,10 @@ def test_many_links_are_joined_without_sending_them_through_the_driver(spark):
     links = spark.createDataFrame([(2, 1), (3, 2)], "a long, b long")
     plan = graph._stars(links, 50_000)._jdf.queryExecution().optimizedPlan().toString()
     assert "strategy=merge" in plan and "strategy=broadcast" not in plan
+
+
+def test_neighbours_meet_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "BLOCK", 4)
+    df = spark.range(1, 31).select(F.format_string("%02d", "id").alias("id"), F.col("id").alias("k"))
+    got = sorted(tuple(r) for r in sorted_neighbourhood(df, "id", F.col("k"), window=3).collect())
+    assert got == [(f"{i:02d}", f"{i + d:02d}") for i in range(1, 31) for d in (1, 2, 3) if i + d <= 30]

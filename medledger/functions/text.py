@@ -16,8 +16,11 @@ def strip(c) -> Column:
     """Remove leading and trailing white space, Unicode spaces, tabs and line breaks included.
 
     ``trim`` only removes the ASCII space, so it would keep tabs and newlines.
+    Text that begins and ends with a visible ASCII character, as nearly all does, needs no pattern search.
     """
-    return F.regexp_replace(_col(c), _STRIP, "")
+    c = _col(c)
+    bare = [F.substring(c, at, 1).between("!", "~") for at in (1, -1)]
+    return F.when(bare[0] & bare[1], c).otherwise(F.regexp_replace(c, _STRIP, ""))
 
 
 def title_case(c) -> Column:
@@ -25,10 +28,11 @@ def title_case(c) -> Column:
 
     A word starts after any non-letter (``o'BRIEN`` -> ``O'Brien``,
     ``3rd`` -> ``3Rd``); everything that is not a letter is kept as is.
-    ``initcap`` alone only starts words after spaces.
+    ``initcap`` alone only starts words after spaces, which is enough for text of ASCII letters and spaces.
     """
     runs = F.regexp_extract_all(_col(c), F.lit(r"\p{L}+|\P{L}+"), 0)
-    return F.when(_col(c).isNull(), F.lit(None).cast("string")).otherwise(
+    return F.when(_col(c).isNull(), F.lit(None).cast("string")).when(
+        _col(c).rlike(r"\A[A-Za-z ]*+\z"), F.initcap(_col(c))).otherwise(
         F.array_join(F.transform(runs, lambda x: F.initcap(x)), ""))
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from medledger.functions import text
 from medledger.functions import (coverage_ratio, email_is_valid, iso_date, payment_status, stable_uuid,
                                  strip, title_case, us_phone, weekday_name, age_in_365_day_years)
 from medledger.operators import cleanse, quality
@@ -116,3 +117,11 @@ def test_random_transaction_keys_are_unique(spark):
     df = spark.createDataFrame([("s", "1"), ("s", "1"), ("s", "2")], "source string, TransactionID string")
     keys = [r["TransactionKey"] for r in generate_transaction_keys(df, random=True).collect()]
     assert len(set(keys)) == 3 and all(len(k) == 36 for k in keys)
+
+
+def test_strip_and_title_case_agree_on_plain_and_odd_text(spark):
+    texts = ["", " ", "a", " a", "a\t", " mary ANN ", "mary  ANN", "o'BRIEN", "3rd st", "éVA", "x\u0085", "~!", "a\n b\n", None]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", text.strip("t"), text.title_case("t")).collect()
+    title = ["", " ", "A", " A", "A\t", " Mary Ann ", "Mary  Ann", "O'Brien", "3Rd St", "Éva", "X\u0085", "~!", "A\n B\n", None]
+    assert [r[1] for r in got] == [None if t is None else t.strip() for t in texts]
+    assert [r[2] for r in got] == title

@@ -10,9 +10,12 @@ up from then on.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
+from collections.abc import Iterator
 from operator import itemgetter
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,9 @@ import pyarrow.compute as pc
 
 from .arrays import slices
 
+if TYPE_CHECKING:
+    from tokenizers import Encoding
+
 #: Pieces, and characters in them, that a worker remembers before it starts over; bounds its memory, not the texts.
 REMEMBERED, REMEMBERED_CHARS = 1_000_000, 32_000_000
 _PIECES = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
@@ -29,7 +35,7 @@ _SAFE = re.compile(r"(?<=\S)(?=[ \n])")
 # texts in which a blank follows other white space, a line feed follows any but line feeds, or that hold the mark
 _UNEVEN = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] |[ \t\r\f\x0b\x1c-\x1f\x{85}\p{Z}]\n|\x00"
 _MARK = "\0"
-_GROUP = 64
+_GROUP, _CALL = 64, 128  # pieces joined for the library, and joined pieces in a call
 #: Bytes of text cut at once: the more, the fewer pieces to look up, but a worker then needs some 30 times as much memory.
 _SLICE_BYTES = 2 << 20
 
@@ -71,21 +77,23 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[str, int] = {"": 0}
+        self.number: dict[str, int] = {_MARK: 0}  # by the form that _cut gives a piece; the first one is empty
         self.chars = 0
         self.ids = np.zeros(0, np.uint32)
         self.lengths = np.zeros(1, np.int64)
         self.starts = np.zeros(1, np.int64)
 
-    def _learn(self, new: set[str]) -> None:
+    def _learn(self, new: list[str]) -> None:
         """Encode pieces not met before, joined where the next one brings its own white space."""
-        # a piece that ends in white space or begins with a word could merge with its neighbour
-        alone = [p for p in new if p[0] not in " \n" or p[-1].isspace()]
-        joined = list(new.difference(alone))
-        groups = [[p] for p in alone] + [joined[i:i + _GROUP] for i in range(0, len(joined), _GROUP)]
+        alone, joined = {}, {}
+        for cut in new:
+            piece = cut[1:] if cut[:1] == _MARK else cut if cut[:1] == "\n" else " " + cut
+            # a piece that ends in white space or begins with a word could merge with its neighbour
+            (alone if piece[0] not in " \n" or piece[-1].isspace() else joined)[cut] = piece
+        together = list(joined.values())
+        groups = [[p] for p in alone.values()] + [together[i:i + _GROUP] for i in range(0, len(together), _GROUP)]
         ids, lengths = [self.ids], [self.lengths]
-        for group, found in zip(groups, self.tokenizer.encode_batch(["".join(g) for g in groups],
-                                                                    add_special_tokens=False)):
+        for group, found in zip(groups, self._encoded(groups)):
             ids.append(np.array(found.ids, np.uint32))
             if len(group) == 1:
                 lengths.append(np.array([len(ids[-1])]))
@@ -95,22 +103,28 @@ class Encoder:
                 lengths.append(np.diff(np.searchsorted(at, begins)))
         known = len(self.number)
         self.chars += sum(map(len, new))
-        self.number.update(zip(alone + joined, range(known, known + len(new))))
+        self.number.update(zip([*alone, *joined], range(known, known + len(new))))
         self.ids, self.lengths = np.concatenate(ids), np.concatenate(lengths)
         self.starts = np.cumsum(self.lengths) - self.lengths
 
+    def _encoded(self, groups: list[list[str]]) -> Iterator[Encoding]:
+        """What the library gives for each group; its results are large, so only a few are held at once."""
+        for i in range(0, len(groups), _CALL):
+            yield from self.tokenizer.encode_batch(["".join(g) for g in groups[i:i + _CALL]], add_special_tokens=False)
+
     def _numbers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of every piece of every text, and how many pieces each text has."""
         cut = _cut(pc.fill_null(texts, "").cast(pa.large_string()))
         found = cut.flatten().dictionary_encode()
         words = found.dictionary.to_numpy(zero_copy_only=False)
-        different = [p[1:] if p[:1] == _MARK else p if p[:1] == "\n" else " " + p for p in words]
         if len(self.number) > REMEMBERED or self.chars > REMEMBERED_CHARS:
             self._forget()
-        new = set(different).difference(self.number)
-        if new:
+        numbers = np.fromiter(map(self.number.get, words, itertools.repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(numbers < 0)
+        if len(missing):
+            new = words[missing].tolist()
             self._learn(new)
-        numbers = np.fromiter(map(self.number.__getitem__, different), np.int64, len(different))
+            numbers[missing] = np.fromiter(map(self.number.__getitem__, new), np.int64, len(new))
         return numbers[found.indices.to_numpy()], cut.value_lengths().to_numpy()
 
     def count(self, texts: pa.Array) -> np.ndarray:

@@ -22,15 +22,20 @@ from .encoder import closed_ids, encoder
 
 BLOCK = ("part long, block long, before long, n_ids long, counts binary, ranked binary, "
          "control binary, data binary")
+#: IDs below this, as those of any usual vocabulary, are counted without sorting them.
+_COUNTED = 1 << 20
 _WIDTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 
 def encode_ids(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """Ranked IDs, control bytes and data bytes of ``ids``."""
-    found, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(found), np.uint32)
-    rank[order] = np.arange(len(found))
+    if ids.max(initial=0) < _COUNTED:
+        found, place, counts = np.arange(_COUNTED), ids, np.bincount(ids)
+    else:
+        found, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    order = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
+    rank = np.empty(len(counts), np.uint32)
+    rank[order] = np.arange(len(order))
     ranks = rank[place].astype("<u4")
     width = 1 + (ranks > 0xFF) + (ranks > 0xFFFF).astype(int) + (ranks > 0xFFFFFF)
     data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) < width[:, None]]

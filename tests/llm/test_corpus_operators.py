@@ -8,14 +8,16 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from medledger.llm import near_duplicates as near
+from medledger.llm import near_duplicates as near, token_files
 from medledger.llm.chat import format_chats, read_chats
+from medledger.llm.encoder import Encoder
 from medledger.llm.exact_duplicates import exact_duplicates
 from medledger.llm.mixing import mix_sources
 from medledger.llm.packing import pack, pack_documents
@@ -78,6 +80,29 @@ def test_id_coding_round_trip(some, many):
         assert np.array_equal(decode_ids(*encode_ids(ids), len(ids)), ids)
 
 
+def test_ids_are_stored_alike_whether_counted_or_sorted(monkeypatch):
+    ids = np.array([7, 3, 7, 0, 70_000, 3, 9], np.uint32)
+    counted = encode_ids(ids)
+    monkeypatch.setattr(token_files, "_COUNTED", 0)
+    assert encode_ids(ids) == counted
+
+
+def test_only_a_few_texts_are_with_the_tokenizer_at_once():
+    encoder, calls = Encoder(WORDS), []
+
+    class Watched:
+        def encode_batch(self, texts, **options):
+            calls.append(len(texts))
+            return plain.encode_batch(texts, **options)
+
+    plain, encoder.tokenizer = encoder.tokenizer, Watched()
+    texts = [" ".join(f"w{i}x{j}" for j in range(20)) for i in range(1500)]
+    for _ in range(2):
+        ids, counts = encoder.encode(pa.array(texts))
+        assert ids.tolist() == [i for t in texts for i in plain.encode(t, add_special_tokens=False).ids]
+    assert len(calls) > 1 and max(calls) <= 128
+
+
 def test_token_files_round_trip_in_key_order(spark, tmp_path):
     texts = ["b a", None, "", "long text " * 400, "b a"]
     rows = spark.createDataFrame([(9 - i, t) for i, t in enumerate(texts)], "doc_id int, text string")

@@ -44,8 +44,13 @@ def source_from_filename(name, rules=SOURCE_RULES) -> Column:
 
 
 def clean_line(line: Column) -> Column:
-    """Drop a leading byte-order mark and a trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), "\r$", "")
+    """Drop a leading byte-order mark and a trailing carriage return.
+
+    A line that begins and ends with a printable ASCII character, as nearly all do, needs no pattern search.
+    """
+    bare = [F.substring(line, at, 1).between(" ", "~") for at in (1, -1)]
+    return F.when(bare[0] & bare[1], line).otherwise(
+        F.regexp_replace(F.regexp_replace(line, "^﻿", ""), "\r$", ""))
 
 
 def csv_fields(line: Column) -> Column:
@@ -54,7 +59,7 @@ def csv_fields(line: Column) -> Column:
 
     def unquote(t):
         quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
-        inner = F.regexp_replace(F.substring(t, F.lit(2), F.length(t) - 2), '""', '"')
+        inner = F.replace(F.substring(t, F.lit(2), F.length(t) - 2), F.lit('""'), F.lit('"'))
         return F.when(quoted, inner).otherwise(t)
 
     # Most lines have no quote, and then every comma separates two fields.
@@ -100,13 +105,15 @@ def parse_claim_lines(lines: DataFrame, keep_file_modified: bool = False, files:
 
 def claim_fields(data: DataFrame, keep_file_modified: bool = False) -> DataFrame:
     """The claim fields of data lines that carry the ``header`` fields of their file."""
-    data = data.withColumn("__ml_f", csv_fields(clean_line(F.col("line"))))
+    # In steps, so that each is worked out once a line, although the next one refers to it several times. With the
+    # search for all positions in one expression, the code that Spark generates is too long for Java to compile.
+    data = data.withColumn("line", clean_line(F.col("line"))).withColumn("__ml_f", csv_fields(F.col("line")))
+    data = data.withColumn("__ml_at", F.array(*[
+        F.nullif(F.array_position("header", name).cast("int"), F.lit(0)) for name in CLAIM_FIELDS]))
     cols = [F.col("file_name"), F.col("line_no").cast("int").alias("line_no")]
-    for name in CLAIM_FIELDS:
-        pos = F.array_position("header", name).cast("int")
-        v = F.when(pos > 0, F.try_element_at("__ml_f", pos))
-        cols.append(F.when(v.isNull() | (v == "") | (v == "NA"), F.lit(None).cast("string"))
-                    .otherwise(v).alias(name))
+    for i, name in enumerate(CLAIM_FIELDS):
+        v = F.try_element_at("__ml_f", F.col("__ml_at")[i])
+        cols.append(F.when(~v.isin("", "NA"), v).alias(name))
     cols.append(source_from_filename("file_name").alias("source"))
     if keep_file_modified:
         cols.append(F.col("__ml_fm").alias("file_modified"))

@@ -8,6 +8,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from medledger.constants import CLAIM_FIELDS
+from medledger.functions import iso_date
 from medledger.sources import claims as C
 
 T0 = dt.datetime(2024, 1, 1, 10, 0, 0)
@@ -112,3 +114,18 @@ def test_clean_and_quarantined_lines_make_up_all_claims(spark, odd, scratch):
     clean, bad = (spark.read.parquet(f"{scratch}/{part}") for part in ("clean", "quarantine"))
     assert clean.unionByName(bad.drop("rules")).exceptAll(claims.claims_folder_ingest(spark, odd)).isEmpty()
     assert clean.count() + bad.count() == claims.claims_folder_ingest(spark, odd).count()
+
+
+def test_each_field_is_searched_once_in_a_header_and_odd_line_ends_are_cleaned(spark):
+    # lines made up for the test
+    lines = ["﻿Notes,PatientID,ClaimID,ServiceDate", '"said ""no"", twice",P1,NA,2024-01-02\r', " x ,,C2", "é,P3,C3, 2024-01-03 \r"]
+    rows = spark.createDataFrame([("hospital_a.csv", i, t, None) for i, t in enumerate(lines, 1)],
+                                 "file_name string, line_no int, line string, file_modified timestamp_ntz")
+    parsed = C.parse_claim_lines(rows)
+    got = parsed.orderBy("line_no").select("Notes", "PatientID", "ClaimID", "ServiceDate", "PaidDate").collect()
+    assert [tuple(r) for r in got] == [('said "no", twice', "P1", None, "2024-01-02", None), (" x ", None, "C2", None, None),
+                                       ("é", "P3", "C3", " 2024-01-03 ", None)]
+    assert [str(d[0]) for d in parsed.orderBy("line_no").select(iso_date("ServiceDate")).collect()] == [
+        "2024-01-02", "None", "2024-01-03"]
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("array_position(") <= 2 * len(CLAIM_FIELDS)

@@ -10,12 +10,11 @@ def _col(c):
 def iso_date(c) -> Column:
     """Parse text as a ``yyyy-MM-dd`` date after trimming; anything else becomes null.
 
-    Date values pass through unchanged. Only text that does not begin and end with a digit has to be trimmed.
+    Date values pass through unchanged. One search finds the date between its white space and a plain
+    cast reads it: short enough for Java to compile the code that Spark generates for several dates of a row.
     """
-    c = _col(c).cast("string")
-    bare = [F.substring(c, at, 1).between("0", "9") for at in (1, -1)]
-    s = F.when(bare[0] & bare[1], c).otherwise(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
-    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
+    found = F.regexp_extract(_col(c).cast("string"), r"(?U)\A\s*+([0-9]{4}-[0-9]{2}-[0-9]{2})\s*+\z", 1)
+    return found.try_cast("date")
 
 
 def weekday_name(c) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,3 +130,21 @@ def test_each_field_is_searched_once_in_a_header_and_odd_line_ends_are_cleaned(s
         "2024-01-02", "None", "2024-01-03"]
     plan = parsed._jdf.queryExecution().optimizedPlan().toString()
     assert 0 < plan.count("array_position(") <= 2 * len(CLAIM_FIELDS)
+
+
+def test_java_compiles_the_code_that_reads_claim_dates(lines, scratch, capsys):
+    from medledger.functions import comparison_form, unified_id
+    lines.write.parquet(f"{scratch}/lines")
+    claims = C.parse_claim_lines(lines.sparkSession.read.parquet(f"{scratch}/lines"))
+    claims = claims.withColumn("patient", unified_id("source", "PatientID")).withColumns(
+        {"ServiceDate": iso_date("ServiceDate"), "PaidDate": iso_date("PaidDate")})
+    capsys.readouterr()
+    # An adaptive plan has no code to show before it runs.
+    lines.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        claims.withColumn("patient", comparison_form("patient")).explain("codegen")
+    finally:
+        lines.sparkSession.conf.unset("spark.sql.adaptive.enabled")
+    # Java runs methods above 8,000 bytes uncompiled.
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000

@@ -190,14 +190,14 @@ class WarehouseRun:
     def _done(self, table: str) -> bool:
         return path_exists(self.spark, f"{self.table_path(table)}/_SUCCESS")
 
-    def _write(self, table: str, df: DataFrame) -> DataFrame:
+    def _write(self, table: str, df: DataFrame, counted: DataFrame | None) -> DataFrame:
         path = self.table_path(table)
         if self._done(table):
             self.resumed.append(table)
             log.info("%s already written by run %s; kept", table, self.run_id)
         else:
             part, cluster = TABLE_LAYOUT[table]
-            load_table(df, path, partition_col=part, cluster_cols=cluster)
+            load_table(df, path, partition_col=part, cluster_cols=cluster, counted=counted)
         return read_back(self.spark, path, df)
 
     def _note_deliveries(self) -> None:
@@ -238,22 +238,25 @@ class WarehouseRun:
         self._note_deliveries()
         counts = {}
 
-        def step(table, df):
-            written = self._write(table, df)
+        def step(table, df, counted=None):
+            written = self._write(table, df, counted)
             counts[table] = written.count()
             log.info("stage %s ready: %d rows", table, counts[table])
             if fail_after is not None and len(counts) >= fail_after and len(counts) < len(TABLE_LAYOUT):
                 raise RuntimeError(f"run {self.run_id} stopped after {table}")
             return written
 
-        history = step("dim_patients", self.history())
+        # What is stored already, or adds keys to stored rows, is not stored again for the load.
+        history = self.history()
+        history = step("dim_patients", history, history)
         tx = materialize(transform_transactions(current_in_range(sources.transactions())), "transactions")
         providers = step("dim_providers", dims.dim_providers(tx))
         procedures = step("dim_procedures", dims.dim_procedures(tx, sources.procedure_codes()))
         dates = step("dim_date", dims.dim_date(tx))
-        ft = step("fact_transactions", facts.fact_transactions(tx, history, providers, procedures, dates))
+        ft = step("fact_transactions", facts.fact_transactions(tx, history, providers, procedures, dates), tx)
         claims = claim_files.ingest(sources.claim_lines(), required=False)
-        fc = step("fact_claims", facts.fact_claims(claims, history, dates))
+        fc = facts.fact_claims(claims, history, dates)
+        fc = step("fact_claims", fc, fc)
         report = ri_report(integrity_checks(ft, fc, history, providers, procedures, dates))
         for r in report.collect():
             log.info("integrity %s.%s -> %s: %s missing", r["fact_table"], r["fact_key"], r["dim_table"],

@@ -38,7 +38,7 @@ def coerce_for_load(df: DataFrame, partition_col: str | None = None, schema=None
 def load_table(df: DataFrame, path: str, partition_col: str | None = None,
                cluster_cols: list[str] | None = None, mode: str = "overwrite",
                fmt: str = "parquet", grain: str = "day", options: dict | None = None,
-               rows_per_file: int = ROWS_PER_FILE) -> None:
+               rows_per_file: int = ROWS_PER_FILE, counted: DataFrame | None = None) -> None:
     """Write ``df`` to ``path``.
 
     ``partition_col`` makes one folder per value, null included (``grain``
@@ -48,28 +48,34 @@ def load_table(df: DataFrame, path: str, partition_col: str | None = None,
     once and stored; its rows are counted per partition value, and a value
     gets one task for every ``rows_per_file`` rows. So most days are one sorted
     file, and a day with a large share of the rows is still split.
+    ``counted`` is a frame that is cheap to read and has as many rows per partition value, such as the
+    stored rows that ``df`` adds columns to. The rows are then counted there, and ``df`` is not stored first.
     ``mode`` is ``overwrite`` (replace) or ``append``. Errors propagate: a
     failed write fails the job.
     """
-    out = df
     part = None
     if partition_col is not None:
         if grain == "day":
             part = partition_col
         elif grain in ("month", "year"):
             part = f"{partition_col}_{grain}"
-            out = out.withColumn(part, F.date_trunc(grain, F.col(partition_col)).cast("date"))
         else:
             raise ValueError("grain must be day, month or year")
     cluster = list(cluster_cols or [])
+    out = df
     if part:
-        out = materialize(out, "load")
+        if counted is None:
+            counted = out = materialize(df, "load")
+        value = F.col(partition_col) if grain == "day" else F.date_trunc(grain, F.col(partition_col)).cast("date")
         files = F.ceil(F.count(F.lit(1)) / rows_per_file).cast("int").alias(_FILES)
         # One row per partition value, as many as the table has folders.
-        days = out.groupBy(F.col(part).alias(_DAY)).agg(files)
-        out = out.join(F.broadcast(days), out[part].eqNullSafe(days[_DAY]))
+        days = counted.groupBy(value.alias(_DAY)).agg(files)
+        out = out.withColumn(part, value)
+        out = out.join(F.broadcast(days), out[part].eqNullSafe(days[_DAY]), "left")
+        # Nearly every value has one file, and its rows need no number.
+        file = F.when(F.col(_FILES) > 1, F.pmod(F.xxhash64(*df.columns), F.col(_FILES))).otherwise(F.lit(0))
         tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = (out.repartition(tasks, part, F.pmod(F.xxhash64(*df.columns), F.col(_FILES)))
+        out = (out.repartition(tasks, part, file)
                .drop(_DAY, _FILES).sortWithinPartitions(part, *cluster))
     elif cluster:
         out = out.repartitionByRange(*cluster).sortWithinPartitions(*cluster)

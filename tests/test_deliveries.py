@@ -138,3 +138,19 @@ def test_large_days_are_split_and_small_ones_are_one_file(spark, scratch):
              for d in os.listdir(f"{scratch}/t") if "=" in d}
     assert files.pop("day=2024-01-01") > 1 and set(files.values()) == {1}
     assert spark.read.parquet(f"{scratch}/t").count() == 1000
+
+
+def test_rows_counted_elsewhere_are_not_stored_before_the_load(spark, scratch, monkeypatch):
+    from medledger.sinks import tables
+    monkeypatch.setattr(tables, "materialize", lambda *_: pytest.fail("stored again"))
+    spark.range(1000).selectExpr("id", "if(id < 900, date'2024-01-01', if(id < 990, date'2024-01-02', null)) day").write.parquet(f"{scratch}/in")
+    stored = spark.read.parquet(f"{scratch}/in")
+    rows = stored.withColumn("claim", F.col("id").cast("string"))
+    # A day that was not counted is loaded all the same.
+    counted = stored.where("day IS NULL OR day = date'2024-01-01'")
+    for grain, name in (("day", "day"), ("month", "day_month")):
+        tables.load_table(rows, f"{scratch}/{grain}", "day", ["claim"], grain=grain, rows_per_file=200, counted=counted)
+        back = spark.read.parquet(f"{scratch}/{grain}")
+        assert sorted(r["id"] for r in back.collect()) == list(range(1000))
+        first = f"{scratch}/{grain}/{name}=2024-01-01"
+        assert len([f for f in os.listdir(first) if f.endswith(".parquet")]) > 1

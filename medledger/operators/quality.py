@@ -39,23 +39,26 @@ def referential_integrity(checks: list[tuple[str, DataFrame, str, str, DataFrame
 
     Each fact is scanned once, whatever the number of its keys: its key columns
     become (check, value) rows, counted per value in every task before anything
-    is shuffled, so a hot key costs nothing extra. All dimensions are then met in one join.
+    is shuffled, so a hot key costs nothing extra. All dimensions are then met in one join; one that
+    several keys refer to is scanned once as well.
     """
     spark = checks[0][1].sparkSession
     facts: dict[int, tuple[DataFrame, list]] = {}
-    keys, names = [], []
+    dims: dict[tuple[int, str], tuple[DataFrame, list]] = {}
+    names = []
     for i, (fact_table, fact, fact_key, dim_table, dim, dim_key) in enumerate(checks):
         possible = fact_key in fact.columns and dim is not None and dim_key in dim.columns
         names.append((i, fact_table, fact_key, dim_table, possible))
         if possible:
             pair = F.struct(F.lit(i).alias("check"), F.col(fact_key).cast("long").alias("value"))
             facts.setdefault(id(fact), (fact, []))[1].append(pair)
-            keys.append(dim.select(F.lit(i).alias("check"), F.col(dim_key).cast("long").alias("value"),
-                                   F.lit(True).alias("known")))
+            dims.setdefault((id(dim), dim_key), (dim, []))[1].append(F.lit(i))
     names = spark.createDataFrame(names, "check int, fact_table string, fact_key string, dim_table string, possible boolean")
-    if not keys:
+    if not dims:
         return names.select("fact_table", "fact_key", "dim_table", F.lit(None).cast("long").alias("missing"))
     values = [fact.select(F.inline(F.array(*pairs))) for fact, pairs in facts.values()]
+    keys = [dim.select(F.explode(F.array(*ids)).alias("check"), F.col(key).cast("long").alias("value"),
+                       F.lit(True).alias("known")) for (_, key), (dim, ids) in dims.items()]
     counted = reduce(DataFrame.union, values).groupBy("check", "value").agg(F.count(F.lit(1)).alias("n"))
     unmet = counted.join(reduce(DataFrame.union, keys).distinct(), ["check", "value"], "left").where("known IS NULL")
     missing = unmet.groupBy("check").agg(F.sum("n").alias("missing"))

@@ -125,3 +125,12 @@ def test_strip_and_title_case_agree_on_plain_and_odd_text(spark):
     title = ["", " ", "A", " A", "A\t", " Mary Ann ", "Mary  Ann", "O'Brien", "3Rd St", "Éva", "X\u0085", "~!", "A\n B\n", None]
     assert [r[1] for r in got] == [None if t is None else t.strip() for t in texts]
     assert [r[2] for r in got] == title
+
+
+def test_dimension_that_several_keys_refer_to_is_scanned_once(spark, scratch):
+    spark.range(1, 4).write.parquet(f"{scratch}/days")
+    days = spark.read.parquet(f"{scratch}/days")
+    fact = spark.createDataFrame([(1, 9), (None, 2), (3, 3), (8, 8)], "served long, paid long")
+    report = quality.referential_integrity([("f", fact, "served", "days", days, "id"), ("f", fact, "paid", "days", days, "id")])
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+    assert {r["fact_key"]: r["missing"] for r in report.collect()} == {"served": 2, "paid": 2}

@@ -252,10 +252,12 @@ class WarehouseRun:
         tx = materialize(transform_transactions(current_in_range(sources.transactions())), "transactions")
         providers = step("dim_providers", dims.dim_providers(tx))
         procedures = step("dim_procedures", dims.dim_procedures(tx, sources.procedure_codes()))
-        dates = step("dim_date", dims.dim_date(tx))
-        ft = step("fact_transactions", facts.fact_transactions(tx, history, providers, procedures, dates), tx)
+        # The facts look dates up in one small file rather than in a folder per day.
+        days = materialize(dims.dim_date(tx), "dates")
+        dates = step("dim_date", days, days)
+        ft = step("fact_transactions", facts.fact_transactions(tx, history, providers, procedures, days), tx)
         claims = claim_files.ingest(sources.claim_lines(), required=False)
-        fc = facts.fact_claims(claims, history, dates)
+        fc = facts.fact_claims(claims, history, days)
         fc = step("fact_claims", fc, fc)
         report = ri_report(integrity_checks(ft, fc, history, providers, procedures, dates))
         for r in report.collect():
